@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from maskspark.functions import signing
 from maskspark.functions.timecols import epoch_seconds
+from maskspark.session import stage
 from maskspark.operators.sequence import with_neighbors, with_run_ids
 
 FRESHNESS_SECONDS = 300
@@ -84,12 +85,12 @@ def nonce_decisions(units: DataFrame) -> DataFrame:
     sequential fold, which runs per cluster rather than per pair.
     """
     ttl = NONCE_TTL_SECONDS
-    u = (units.withColumn("_sec", epoch_seconds("received_at"))
+    u = (stage(units).withColumn("_sec", epoch_seconds("received_at"))
          .withColumn("_bucket", F.floor(F.col("_sec") / F.lit(86400.0)).cast("long")))
     order = ["_sec", "delivery_id", "pos"]
     u = with_neighbors(u, ["client_id", "nonce"], "_bucket", order, ["_sec"])
     u = u.withColumn("_starts", F.col("prev__sec").isNull() | (F.col("_sec") - F.col("prev__sec") >= ttl))
-    u = with_run_ids(u, ["client_id", "nonce"], "_bucket", order, "_starts", "_cluster")
+    u = stage(with_run_ids(u, ["client_id", "nonce"], "_bucket", order, "_starts", "_cluster"))
     # A cluster of one use (the common case) needs no fold.
     sizes = u.groupBy("client_id", "nonce", "_cluster").agg(F.count(F.lit(1)).alias("_n"))
     u = u.join(sizes, ["client_id", "nonce", "_cluster"])

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from maskspark.operators import verify
 from maskspark.operators.instructions import decode_message_payload
 from maskspark.sources.envelopes import decode_envelope, message_units
+from maskspark.session import stage
 from maskspark.sources.tables import read_table
 
 
 def decoded_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode_envelope(message_units(read_table(spark, base_dir, "envelopes")))
+    """Decoded message units of the delivery table, staged once per job."""
+    return stage(decode_envelope(message_units(read_table(spark, base_dir, "envelopes"))))
 
 
 def verified_units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def ingest_units(spark: SparkSession, base_dir: str) -> DataFrame:
            .withColumn("verdict", F.lit("rejected")).withColumn("reason", F.lit("malformed")))
     cols = ["delivery_id", "pos", "received_at", "client_id", "message_id", "message_type", "payload",
             "verdict", "reason"]
-    units = checked.select(*cols).unionByName(bad.select(*cols))
+    units = stage(checked.select(*cols).unionByName(bad.select(*cols)))
     accepted = F.col("verdict") == "accepted"
     is_instruction = accepted & (F.col("message_type") == "runtime_instruction")
     instruction_id = F.when(is_instruction, F.coalesce(

@@ -31,6 +31,7 @@ from maskspark.operators import epochs as ep
 from maskspark.operators import instructions as ins
 from maskspark.operators import rules as rl
 from maskspark.operators.intervals import point_in_interval_join
+from maskspark.session import stage
 from maskspark.sources.tables import read_table
 
 DEFAULT_BLOCK_STATUS = 503
@@ -40,7 +41,7 @@ REPLAY_COLUMNS = ["request_id", "outcome", "response_status", "headers", "body",
 
 def replay_epochs(store: DataFrame) -> DataFrame:
     """Compiled epochs of the store dump, honouring when each version was written."""
-    return ep.compiled_epochs(ep.epoch_members(ins.active_intervals(store)))
+    return stage(ep.compiled_epochs(ep.epoch_members(ins.active_intervals(store))))
 
 
 def with_epoch(requests: DataFrame, epochs: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def replay_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True)
     store = read_table(spark, base_dir, "instruction_store")
     windows = None
     if with_breaker:
-        windows = breaker.open_windows(read_table(spark, base_dir, "breaker_events"), with_resets=True)
+        windows = stage(breaker.open_windows(read_table(spark, base_dir, "breaker_events"), with_resets=True))
     return decide(read_table(spark, base_dir, "requests"), replay_epochs(store), windows)
 
 

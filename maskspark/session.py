@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for all date arithmetic, adaptive query
 # execution so that small sides are broadcast only after their runtime size is
@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -54,15 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session has none (local runs, tests) a fresh local folder is
     created and registered.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        if current:
+            sc.setCheckpointDir(current)
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="maskspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -75,3 +78,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=name + "-", dir=local_root)
     import uuid
     return f"{base}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise an intermediate result that several branches of a job reuse.
+
+    The rows are written once to the reliable checkpoint folder (so lost
+    executors do not force a recomputation from the raw tables) and the
+    lineage is cut; later branches read the staged rows instead of
+    re-parsing the inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
