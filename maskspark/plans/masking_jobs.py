@@ -15,6 +15,7 @@ from maskspark.functions.patterns import delimited_to_java
 from maskspark.operators import instructions as ins
 from maskspark.operators import masking, rules as rl
 from maskspark.plans.instruction_jobs import default_store_moment
+from maskspark.session import stage
 from maskspark.sources.tables import read_table
 
 PROFILE_KEEP = ("profile_id", "client_id", "updated_at")
@@ -54,9 +55,9 @@ def literal_rules(spec: list[tuple[str, str, str]], mask_char: str = "X", separa
 
 def client_rules_at(store: DataFrame, as_of: int) -> DataFrame:
     """Resolved rule list per client at ``as_of``: client_id, rules, rules_json."""
-    active = ins.active_at(store, as_of)
+    active = stage(ins.active_at(store, as_of))
     resolved = rl.resolve(active, ["client_id"])
-    return resolved.withColumn("rules_json", rl.rules_json(F.col("rules")))
+    return stage(resolved.withColumn("rules_json", rl.rules_json(F.col("rules"))))
 
 
 def mask_profiles(profiles: DataFrame, client_rules: DataFrame, profile: str = "code") -> DataFrame:

@@ -41,7 +41,8 @@ REPLAY_COLUMNS = ["request_id", "outcome", "response_status", "headers", "body",
 
 def replay_epochs(store: DataFrame) -> DataFrame:
     """Compiled epochs of the store dump, honouring when each version was written."""
-    return stage(ep.compiled_epochs(ep.epoch_members(ins.active_intervals(store))))
+    members = stage(ep.epoch_members(stage(ins.active_intervals(store))))
+    return stage(ep.compiled_epochs(members))
 
 
 def with_epoch(requests: DataFrame, epochs: DataFrame) -> DataFrame:
