@@ -27,8 +27,12 @@ _MAP = "map<string,string>"
 
 
 def accepted_extraction_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted extraction-request units: delivery_id, pos, client_id, extraction_id, extraction_type, payload."""
-    units = ingest_units(spark, base_dir).where(F.col("routed_to") == "extraction")
+    return accepted_extraction_of(ingest_units(spark, base_dir))
+
+
+def accepted_extraction_of(units: DataFrame) -> DataFrame:
+    """Accepted extraction-request units: delivery_id, pos, client_id, extraction_id, extraction_type, targets."""
+    units = units.where(F.col("routed_to") == "extraction")
     m = F.from_json("payload", _MAP, STRICT_JSON)
     return units.select(
         "delivery_id", "pos", "client_id", "received_at",
@@ -109,14 +113,18 @@ def locate(guarded: DataFrame, files: DataFrame) -> DataFrame:
                       F.col("_d.source_code").alias("source_code"))
 
 
-def _pipeline(spark: SparkSession, base_dir: str):
-    files = read_table(spark, base_dir, "source_files")
-    requests = stage(accepted_extraction_units(spark, base_dir))
+def pipeline_of(requests: DataFrame, files: DataFrame):
+    """(requests, guarded targets, found symbols), each staged once."""
+    requests = stage(requests)
     guarded = stage(guard(expand_targets(requests), files))
     found = stage(locate(guarded, files))
     return requests, guarded, found
 
 
+def _pipeline(spark: SparkSession, base_dir: str):
+    return pipeline_of(accepted_extraction_units(spark, base_dir), read_table(spark, base_dir, "source_files"))
+
+
 def symbol_locate(spark: SparkSession, base_dir: str) -> DataFrame:
     _, _, found = _pipeline(spark, base_dir)
     return found.select("delivery_id", "pos", "target_pos", "file_path", "symbol_name", "symbol_type",

@@ -99,15 +99,14 @@ def dispatch_rejects(dispatched: DataFrame) -> DataFrame:
     return dispatched.where(F.col("route") == "unknown_type")
 
 
-def ingest_units(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every unit with its verdict, reason and destination (internal columns kept)."""
-    dec = decoded_units(spark, base_dir)
-    checked = verify.verdicts(dec.where(~F.col("malformed")), read_table(spark, base_dir, "connections"))
+def ingest_frame(dec: DataFrame, connections: DataFrame) -> DataFrame:
+    """Verdict, reason and destination of decoded units (malformed ones included)."""
+    checked = verify.verdicts(dec.where(~F.col("malformed")), connections)
     bad = (dec.where(F.col("malformed"))
            .withColumn("verdict", F.lit("rejected")).withColumn("reason", F.lit("malformed")))
     cols = ["delivery_id", "pos", "received_at", "client_id", "message_id", "message_type", "payload",
             "verdict", "reason"]
-    units = stage(checked.select(*cols).unionByName(bad.select(*cols)))
+    units = checked.select(*cols).unionByName(bad.select(*cols))
     accepted = F.col("verdict") == "accepted"
     is_instruction = accepted & (F.col("message_type") == "runtime_instruction")
     instruction_id = F.when(is_instruction, F.coalesce(
@@ -116,17 +115,28 @@ def ingest_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return units.withColumn("instruction_id", instruction_id).withColumn("routed_to", routed)
 
 
+def ingest_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unit with its verdict, reason and destination (internal columns kept)."""
+    return stage(ingest_frame(decoded_units(spark, base_dir), read_table(spark, base_dir, "connections")))
+
+
+INGEST_COLUMNS = ["delivery_id", "pos", "client_id", "message_id", "message_type", "verdict", "reason",
+                  "instruction_id", "routed_to"]
+
+
 def instruction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole ingress job: one row per unit with verdict, reason and destination."""
-    return ingest_units(spark, base_dir).select(
-        "delivery_id", "pos", "client_id", "message_id", "message_type", "verdict", "reason",
-        "instruction_id", "routed_to")
+    return ingest_units(spark, base_dir).select(*INGEST_COLUMNS)
 
 
-def accepted_instructions(spark: SparkSession, base_dir: str) -> DataFrame:
+def accepted_instructions_of(units: DataFrame) -> DataFrame:
     """Accepted runtime-instruction units with their decoded instruction ``inst``."""
-    units = ingest_units(spark, base_dir).where(F.col("routed_to") == "instruction")
-    return units.withColumn("inst", decode_message_payload(F.col("payload")))
+    return (units.where(F.col("routed_to") == "instruction")
+            .withColumn("inst", decode_message_payload(F.col("payload"))))
+
+
+def accepted_instructions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accepted_instructions_of(ingest_units(spark, base_dir))
 
 
 def poll_feed_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
