@@ -314,3 +314,79 @@ def walk_keys(text: str | None) -> list[str]:
 def json_keys_udf(texts: pd.Series) -> pd.Series:
     """Vectorised :func:`walk_keys`."""
     return texts.map(walk_keys)
+
+
+LEAK_TYPE = T.ArrayType(T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("value_hash", T.StringType()),
+]))
+
+BELOW_DEPTH_LIMIT = "below_depth_limit"
+LIST_SCALAR_UNDER_MATCHED_KEY = "list_scalar_under_matched_key"
+
+
+def _pointer_part(key: str) -> str:
+    return key.replace("~", "~0").replace("/", "~1")
+
+
+def _value_hash(value) -> str:
+    return hashlib.sha256(php_text(value).encode("utf-8", "surrogatepass")).hexdigest()[:16]
+
+
+def find_leaks(text: str | None, rules: RuleSet) -> list[tuple]:
+    """Values a rule names that the walk of :func:`mask_document` leaves visible.
+
+    Two kinds, each with the JSON-pointer path of the value, its key, the
+    rank of the naming rule and a hash of the visible text (never the text):
+
+    * ``below_depth_limit``: a non-null scalar whose own key matches a rule
+      but which sits in a container deeper than the walk reaches;
+    * ``list_scalar_under_matched_key``: a non-null scalar item of a list
+      whose key matches a rule while the item's index matches none, so the
+      list is walked but the item is kept.
+    """
+    value = decode(text)
+    if value is None or not rules.rules:
+        return []
+    found: list[tuple] = []
+
+    def visit(node, depth: int, path: str, parent_rule):
+        items = node.items() if isinstance(node, dict) else ((str(i), v) for i, v in enumerate(node))
+        for key, child in items:
+            child_path = path + "/" + _pointer_part(key)
+            rule = rules.first_match(key)
+            if isinstance(child, (dict, list)):
+                visit(child, depth + 1, child_path, rule)
+                continue
+            if child is None:
+                continue
+            if depth > MAX_DEPTH and rule is not None:
+                found.append((BELOW_DEPTH_LIMIT, child_path, key, rule[0], _value_hash(child)))
+            elif rule is None and parent_rule is not None and isinstance(node, list):
+                kind = BELOW_DEPTH_LIMIT if depth > MAX_DEPTH else LIST_SCALAR_UNDER_MATCHED_KEY
+                found.append((kind, child_path, key, parent_rule[0], _value_hash(child)))
+
+    try:
+        visit(value, 0, "", None)
+    except RecursionError:
+        return []
+    return found
+
+
+@pandas_udf(LEAK_TYPE)
+def find_leaks_udf(texts: pd.Series, rules_json: pd.Series) -> pd.Series:
+    """Vectorised :func:`find_leaks` with the rule list given per row as JSON text."""
+    compiled: dict[str, RuleSet] = {}
+    out = []
+    for text, rj in zip(texts, rules_json):
+        if rj is None:
+            out.append([])
+            continue
+        rs = compiled.get(rj)
+        if rs is None:
+            rs = compiled[rj] = RuleSet(json.loads(rj))
+        out.append([dict(zip(("kind", "path", "key", "rank", "value_hash"), leak)) for leak in find_leaks(text, rs)])
+    return pd.Series(out)

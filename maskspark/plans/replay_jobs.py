@@ -131,6 +131,26 @@ def request_block_phase(spark: SparkSession, base_dir: str) -> DataFrame:
                     "response_status")
 
 
+def route_block_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First blocking route per request among its client's instructions in force at floor(ts).
+
+    The breaker is not consulted and no body is touched: this is the route
+    decision alone.  Order: priority, instruction id, block position, route
+    position.  Unblocked rows (also rows without instructions) get
+    ``blocked = false`` and null status and instruction id.
+    """
+    store = read_table(spark, base_dir, "instruction_store")
+    req = with_epoch(read_table(spark, base_dir, "requests").select("request_id", "client_id", "ts", "method", "path"),
+                     replay_epochs(store))
+    route = F.when(F.col("_active"), rl.first_route(F.col("routes"), F.col("method"), F.col("path")))
+    req = req.withColumn("_route", route)
+    blocked = F.col("_route").isNotNull()
+    return req.select("request_id", blocked.alias("blocked"),
+                      F.when(blocked, F.coalesce(F.col("_route.response_status"), F.lit(DEFAULT_BLOCK_STATUS)))
+                      .cast("int").alias("response_status"),
+                      F.col("_route.instruction_id").alias("instruction_id"))
+
+
 def _phase_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     d = replay_frame(spark, base_dir, with_breaker=False)
     return d.where(F.col("outcome") == "applied")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,33 @@ def apply_job_conf(spark: SparkSession) -> None:
     """Session settings the jobs need for correct results.
 
     Only settings that change results are forced here (time zone and map key
-    policy); tuning settings are left to whoever built the session.
+    policy); tuning settings are left to whoever built the session.  The
+    package is also shipped to the executors so that its vectorised UDFs can
+    be unpickled there.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package as a Python file of the session's context (once per context).
+
+    This is what ``--py-files`` does on submission: executors put the zip on
+    their path, whatever folder the application was started from.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="maskspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "maskspark"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
