@@ -96,6 +96,15 @@ def ack_flags(spark: SparkSession, base_dir: str) -> DataFrame:
                     "first_ack_at"))
 
 
+# Reference SQL (DuckDB dialect) of the acknowledgement flags.
+ACK_FLAGS_SQL = """
+SELECT s.client_id, s.instruction_id, a.first_ack_at IS NOT NULL AS acknowledged, a.first_ack_at
+FROM (SELECT DISTINCT client_id, instruction_id FROM instruction_store) s
+LEFT JOIN (SELECT client_id, instruction_id, min(acked_at) AS first_ack_at FROM acks GROUP BY client_id, instruction_id) a
+  ON s.client_id = a.client_id AND s.instruction_id = a.instruction_id
+"""
+
+
 def default_store_moment(store: DataFrame) -> int:
     """Latest write time of the store in whole seconds (the moment of the dump)."""
     return store.agg(F.max(epoch_seconds("written_at"))).first()[0]
@@ -163,6 +172,16 @@ def current_connections(connections: DataFrame) -> DataFrame:
     return newest.select("client_id", *[F.col("_r." + c).alias(c) for c in cols])
 
 
+# Reference SQL (DuckDB dialect) of the current connection; rows with the same
+# newest created_at are told apart by the greatest token.
+CURRENT_CONNECTION_SQL = """
+SELECT client_id, channel_type, poll_url, poll_interval_seconds, created_at, connected_at
+FROM connections
+QUALIFY row_number() OVER (PARTITION BY client_id
+                           ORDER BY created_at DESC, token DESC, connected_at DESC NULLS LAST) = 1
+"""
+
+
 def current_connection(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_connections(read_table(spark, base_dir, "connections"))
 

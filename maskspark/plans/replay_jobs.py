@@ -172,6 +172,13 @@ def primary_instruction_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return _phase_frame(spark, base_dir).select("request_id", F.col("primary_type").alias("type"))
 
 
+# Reference SQL (DuckDB dialect) of the content-type gate.
+CONTENT_TYPE_GATE_SQL = """
+SELECT request_id, content_type, coalesce(strpos(content_type, 'application/json') > 0, false) AS maskable
+FROM requests
+"""
+
+
 def content_type_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each response's content type asks for JSON masking (exact, case-sensitive)."""
     req = read_table(spark, base_dir, "requests")

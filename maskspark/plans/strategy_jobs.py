@@ -65,3 +65,36 @@ def php_string_cast(spark: SparkSession, base_dir: str) -> DataFrame:
         masks.php_text("balance", schema["balance"]).alias("balance_text"),
         masks.php_text("is_vip", schema["is_vip"]).alias("is_vip_text"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what each strategy job returns with default parameters; the
+# test suite compares the jobs with it.
+MASK_PARTIAL_LAST4_SQL = """
+SELECT profile_id, card_number,
+       'XXXX-XXXX-' || CASE WHEN length(d) >= 4 THEN right(d, 4) ELSE lpad(d, 4, 'X') END AS masked
+FROM (SELECT profile_id, card_number, regexp_replace(card_number, '[^0-9]', '', 'g') AS d
+      FROM profiles WHERE card_number IS NOT NULL)
+"""
+
+MASK_EMAIL_DOMAIN_ONLY_SQL = """
+SELECT profile_id, email,
+       CASE WHEN strpos(email, '@') = 0 THEN '****' ELSE '****' || substr(email, strpos(email, '@')) END AS masked
+FROM profiles WHERE email IS NOT NULL
+"""
+
+MASK_LAST4_ONLY_SQL = """
+SELECT profile_id, phone,
+       CASE WHEN length(d) <= 4 THEN d ELSE repeat('X', length(d) - 4) || right(d, 4) END AS masked
+FROM (SELECT profile_id, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS d
+      FROM profiles WHERE phone IS NOT NULL)
+"""
+
+MASK_FULL_REDACT_SQL = """
+SELECT profile_id, ssn, '[REDACTED]' AS masked FROM profiles WHERE ssn IS NOT NULL
+"""
+
+MASK_HASH_STABLE_SQL = """
+SELECT profile_id, full_name, substr(sha256(full_name), 1, 16) AS masked
+FROM profiles WHERE full_name IS NOT NULL
+"""
