@@ -82,19 +82,15 @@ def _scalars(m: Column) -> list[Column]:
     ]
 
 
-def decode_message_payload(payload: Column) -> Column:
-    """Instruction struct from the payload of a ``runtime_instruction`` message.
-
-    Over ``rules`` in list order: ``pii_mask`` adds each ``config.key_patterns``
-    item as a mask rule (its own rule_id, else the enclosing rule's);
-    ``route_block`` appends its config; ``header_inject`` merges
-    ``config.headers`` with a later name replacing an earlier one exactly.
-    """
-    m = _obj(payload)
-    rules = F.transform(_obj_list(_get(m, "rules")), lambda r: F.struct(
+def _message_rules(m: Column) -> Column:
+    """Typed rule list of a parsed message payload map."""
+    return F.transform(_obj_list(_get(m, "rules")), lambda r: F.struct(
         F.coalesce(_get(r, "rule_type"), F.lit("")).alias("rule_type"),
         F.coalesce(_get(r, "rule_id"), F.lit("")).alias("rule_id"),
         _obj(_get(r, "config")).alias("config")))
+
+
+def _message_instruction(m: Column, rules: Column) -> Column:
     mask_rules = F.flatten(F.transform(
         F.filter(rules, lambda r: r["rule_type"] == "pii_mask"),
         lambda r: F.coalesce(F.transform(_obj_list(_get(r["config"], "key_patterns")),
@@ -113,12 +109,45 @@ def decode_message_payload(payload: Column) -> Column:
         F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers")))
 
 
-def decode_stored_value(value: Column) -> Column:
-    """Instruction struct from a stored JSON value; null when it is not an object."""
-    is_object = F.startswith(F.schema_of_variant(F.try_parse_json(value)), F.lit("OBJECT"))
-    m = F.when(is_object, _obj(value))
-    mask_rules = F.transform(_obj_list(_get(m, "mask_rules")), lambda r: _mask_rule(r))
-    route_blocks = F.transform(_obj_list(_get(m, "route_blocks")), _route_block)
+def decode_message_payload(payload: Column) -> Column:
+    """Instruction struct from the payload of a ``runtime_instruction`` message.
+
+    Over ``rules`` in list order: ``pii_mask`` adds each ``config.key_patterns``
+    item as a mask rule (its own rule_id, else the enclosing rule's);
+    ``route_block`` appends its config; ``header_inject`` merges
+    ``config.headers`` with a later name replacing an earlier one exactly.
+    As one expression the payload is parsed once per use; on tables prefer
+    :func:`with_message_payload`, which parses it once per row.
+    """
+    m = _obj(payload)
+    return _message_instruction(m, _message_rules(m))
+
+
+def _computed_once(df: DataFrame, out: str, value: Column) -> DataFrame:
+    """Add ``out`` = ``value`` as the output of a one-row generator.
+
+    Filters and projections on a generated column stay above the generator,
+    so the optimizer cannot copy the (costly) decode into every predicate and
+    consumer that uses the column: it is evaluated once per row.
+    """
+    return df.withColumn(out, F.explode(F.array(value)))
+
+
+def with_message_payload(df: DataFrame, payload: str, out: str = "inst") -> DataFrame:
+    """Add ``out`` = :func:`decode_message_payload` of column ``payload``, parsing it once per row.
+
+    The parsed map and the typed rule list are separate projections, which
+    the optimizer keeps apart because each is used several times.
+    """
+    staged = df.withColumn("_pm_map", _obj(F.col(payload)))
+    staged = staged.withColumn("_pm_rules", _message_rules(F.col("_pm_map")))
+    return (_computed_once(staged, out, _message_instruction(F.col("_pm_map"), F.col("_pm_rules")))
+            .drop("_pm_map", "_pm_rules"))
+
+
+def _stored_instruction(m: Column, mask_items: Column, block_items: Column) -> Column:
+    mask_rules = F.transform(mask_items, lambda r: _mask_rule(r))
+    route_blocks = F.transform(block_items, _route_block)
     headers = _obj(_get(m, "inject_headers"))
     return F.when(m.isNotNull(), F.struct(
         *_scalars(m),
@@ -127,6 +156,30 @@ def decode_stored_value(value: Column) -> Column:
         F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers")))
 
 
+def _stored_map(value: Column) -> Column:
+    is_object = F.startswith(F.schema_of_variant(F.try_parse_json(value)), F.lit("OBJECT"))
+    return F.when(is_object, _obj(value))
+
+
+def decode_stored_value(value: Column) -> Column:
+    """Instruction struct from a stored JSON value; null when it is not an object.
+
+    As one expression the value is parsed once per use; on tables prefer
+    :func:`with_stored_value`.
+    """
+    m = _stored_map(value)
+    return _stored_instruction(m, _obj_list(_get(m, "mask_rules")), _obj_list(_get(m, "route_blocks")))
+
+
+def with_stored_value(df: DataFrame, value: str, out: str = "inst") -> DataFrame:
+    """Add ``out`` = :func:`decode_stored_value` of column ``value``, parsing it once per row."""
+    staged = df.withColumn("_sv_map", _stored_map(F.col(value)))
+    staged = (staged.withColumn("_sv_mask", _obj_list(_get(F.col("_sv_map"), "mask_rules")))
+              .withColumn("_sv_blocks", _obj_list(_get(F.col("_sv_map"), "route_blocks"))))
+    return (_computed_once(staged, out, _stored_instruction(F.col("_sv_map"), F.col("_sv_mask"), F.col("_sv_blocks")))
+            .drop("_sv_map", "_sv_mask", "_sv_blocks"))
+
+
 # ---------------------------------------------------------------------------
 # The keyed store dump
 # ---------------------------------------------------------------------------
@@ -142,9 +195,8 @@ def latest_store_rows(store: DataFrame, as_of_seconds: Column | int | None = Non
         rows = rows.where(F.col("written_at") <= F.timestamp_seconds(F.lit(as_of_seconds)))
     latest = (rows.groupBy("client_id", "instruction_id")
               .agg(F.max_by(F.struct("written_at", "value"), F.struct("written_at", "value")).alias("_r")))
-    return (latest.select("client_id", "instruction_id", F.col("_r.written_at").alias("written_at"),
-                          F.col("_r.value").alias("value"))
-            .withColumn("inst", decode_stored_value(F.col("value"))))
+    return with_stored_value(latest.select("client_id", "instruction_id", F.col("_r.written_at").alias("written_at"),
+                                           F.col("_r.value").alias("value")), "value")
 
 
 def store_versions(store: DataFrame) -> DataFrame:
@@ -160,8 +212,7 @@ def store_versions(store: DataFrame) -> DataFrame:
     from maskspark.functions.timecols import epoch_seconds_ceil
     rows = rows.withColumn("from_sec", epoch_seconds_ceil("written_at"))
     w = Window.partitionBy("client_id", "instruction_id").orderBy("written_at")
-    return (rows.withColumn("until_sec", F.lead("from_sec").over(w))
-            .withColumn("inst", decode_stored_value(F.col("value"))))
+    return with_stored_value(rows.withColumn("until_sec", F.lead("from_sec").over(w)), "value")
 
 
 def active_intervals(store: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskspark.operators import verify
-from maskspark.operators.instructions import decode_message_payload
+from maskspark.operators.instructions import with_message_payload
 from maskspark.sources.envelopes import decode_envelope, message_units
 from maskspark.session import stage
 from maskspark.sources.tables import read_table
@@ -131,8 +131,7 @@ def instruction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def accepted_instructions_of(units: DataFrame) -> DataFrame:
     """Accepted runtime-instruction units with their decoded instruction ``inst``."""
-    return (units.where(F.col("routed_to") == "instruction")
-            .withColumn("inst", decode_message_payload(F.col("payload"))))
+    return with_message_payload(units.where(F.col("routed_to") == "instruction"), "payload")
 
 
 def accepted_instructions(spark: SparkSession, base_dir: str) -> DataFrame:

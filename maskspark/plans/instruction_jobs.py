@@ -158,10 +158,10 @@ def _canonical_inst(inst) -> F.Column:
 def instruction_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Serialise each readable stored instruction and read it back; ``equal`` checks the law."""
     latest = ins.latest_store_rows(read_table(spark, base_dir, "instruction_store")).where(F.col("inst").isNotNull())
-    again = ins.decode_stored_value(ins.serialize_instruction(F.col("inst")))
-    return latest.select("client_id", "instruction_id",
-                         F.coalesce(_canonical_inst(F.col("inst")) == _canonical_inst(again),
-                                    F.lit(False)).alias("equal"))
+    again = ins.with_stored_value(latest.withColumn("_text", ins.serialize_instruction(F.col("inst"))), "_text", "_again")
+    return again.select("client_id", "instruction_id",
+                        F.coalesce(_canonical_inst(F.col("inst")) == _canonical_inst(F.col("_again")),
+                                   F.lit(False)).alias("equal"))
 
 
 def current_connections(connections: DataFrame) -> DataFrame:

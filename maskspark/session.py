@@ -104,13 +104,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the session's file system remove a path this run created when the JVM stops."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise an intermediate result that several branches of a job reuse.
 
-    The rows are written once to the reliable checkpoint folder (so lost
-    executors do not force a recomputation from the raw tables) and the
-    lineage is cut; later branches read the staged rows instead of
-    re-parsing the inputs.
+    The rows are computed once and written as a Parquet table below the
+    checkpoint root (the shared folder on a cluster), then read back: the
+    lineage is cut, lost executors re-read the staged files instead of
+    recomputing from the raw tables, and later branches get column pruning
+    and filter pushdown on the staged rows.  The table is removed when the
+    application ends.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    _delete_on_exit(spark, path)
+    return spark.read.parquet(path)
