@@ -78,16 +78,17 @@ def nonce_decisions(units: DataFrame) -> DataFrame:
     """Greedy fixed-window replay decision per (client_id, nonce).
 
     Input rows: delivery_id, pos, client_id, nonce, received_at.  Output adds
-    ``nonce_accepted``.  Uses of one pair are ordered by (received second,
-    delivery_id, pos).  A use whose predecessor lies 300 s or more before it
+    ``nonce_accepted``.  Uses of one pair are ordered by (received_at,
+    delivery_id, pos) and compared in whole seconds.  A use whose predecessor lies 300 s or more before it
     starts a *cluster* and is accepted, since no accepted use can fall inside
     its window; clusters are independent and only their inner uses need the
     sequential fold, which runs per cluster rather than per pair.
     """
     ttl = NONCE_TTL_SECONDS
     u = (stage(units).withColumn("_sec", epoch_seconds("received_at"))
+         .withColumn("_us", F.unix_micros("received_at"))
          .withColumn("_bucket", F.floor(F.col("_sec") / F.lit(86400.0)).cast("long")))
-    order = ["_sec", "delivery_id", "pos"]
+    order = ["_us", "delivery_id", "pos"]
     u = with_neighbors(u, ["client_id", "nonce"], "_bucket", order, ["_sec"])
     u = u.withColumn("_starts", F.col("prev__sec").isNull() | (F.col("_sec") - F.col("prev__sec") >= ttl))
     u = stage(with_run_ids(u, ["client_id", "nonce"], "_bucket", order, "_starts", "_cluster"))
@@ -97,7 +98,7 @@ def nonce_decisions(units: DataFrame) -> DataFrame:
     single = u.where(F.col("_n") == 1).withColumn("nonce_accepted", F.lit(True))
     multi = u.where(F.col("_n") > 1)
     folded = (multi.groupBy("client_id", "nonce", "_cluster")
-              .agg(F.array_sort(F.collect_list(F.struct(*order))).alias("_uses"))
+              .agg(F.array_sort(F.collect_list(F.struct(*order, "_sec"))).alias("_uses"))
               .select("client_id", "nonce", F.explode(F.expr(f"""
                   aggregate(_uses,
                             named_struct('last', cast(null as bigint),

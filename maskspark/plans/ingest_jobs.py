@@ -158,3 +158,41 @@ def poll_failed_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return (ingest_units(spark, base_dir).where(F.col("verdict") != "accepted")
             .join(poll_ids, "delivery_id", "left_semi")
             .select("delivery_id", "pos", "client_id", "message_id", "reason"))
+
+
+def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
+    """instruction_id column of an audit table written earlier, or None when there is none yet."""
+    try:
+        return spark.read.parquet(path).select("instruction_id")
+    except Exception:
+        return None
+
+
+def write_sinks(units: DataFrame, acks: DataFrame, quarantine_path: str, store_path: str,
+                audit_path: str) -> None:
+    """Persist the sinks of verified units (columns of :func:`ingest_frame`).
+
+    * quarantine: every rejected or malformed unit with its reason (replaced);
+    * store: newest accepted body per (client_id, instruction_id) (replaced
+      whole, so the last write wins);
+    * audit: one row per instruction id, appended only for ids the table does
+      not hold yet (first write wins), partitioned by receipt date.
+    """
+    from maskspark.plans import instruction_jobs
+    spark = units.sparkSession
+    units.where(F.col("routed_to") == "quarantine").select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
+        quarantine_path)
+    accepted = accepted_instructions_of(units)
+    instruction_jobs.store_merge(accepted).write.mode("overwrite").parquet(store_path)
+    audit = instruction_jobs.audit_log(accepted, acks).withColumn("received_date", F.to_date("received_at"))
+    known = _existing_ids(spark, audit_path)
+    if known is not None:
+        audit = audit.join(known, "instruction_id", "left_anti")
+    audit.write.mode("append").partitionBy("received_date").parquet(audit_path)
+
+
+def write_ingest(spark: SparkSession, base_dir: str, quarantine_path: str, store_path: str,
+                 audit_path: str) -> None:
+    """Run the whole ingress job and persist its quarantine, store and audit sinks."""
+    write_sinks(ingest_units(spark, base_dir), read_table(spark, base_dir, "acks"), quarantine_path, store_path,
+                audit_path)

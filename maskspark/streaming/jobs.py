@@ -24,9 +24,11 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from maskspark.operators import breaker, verify
+from maskspark.streaming import nonce_state
 from maskspark.plans import extraction_jobs, ingest_jobs, instruction_jobs, replay_jobs
 from maskspark.session import scratch_path, stage
 from maskspark.sources.envelopes import decode_envelope, message_units
@@ -35,15 +37,21 @@ from maskspark.sources.tables import read_table, table_path
 CLIENT_BUCKETS = 16
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """An input table read as a file stream."""
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table read as a file stream (new files of the table arrive as new rows).
+
+    ``max_files_per_trigger`` limits how many files one micro-batch takes.
+    """
     schema = read_table(spark, base_dir, name).schema
     path = table_path(base_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         # A table stored as one file: stream the folder, restricted to that file.
-        return (spark.readStream.schema(schema).option("pathGlobFilter", os.path.basename(path))
-                .parquet(os.path.dirname(path)))
-    return spark.readStream.schema(schema).parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
@@ -112,80 +120,159 @@ def _decoded(batch: DataFrame) -> DataFrame:
     return decode_envelope(message_units(batch))
 
 
-def stream_instruction_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Streaming ingress: verdicts per unit, with store, audit and quarantine sinks per batch."""
-    work_dir = work_dir or scratch_path(spark, "stream-ingest")
-    connections = stage(read_table(spark, base_dir, "connections"))
-    acks = stage(read_table(spark, base_dir, "acks"))
-
-    def store(units: DataFrame) -> DataFrame:
-        merged = instruction_jobs.store_merge(ingest_jobs.accepted_instructions_of(units))
-        return merged.withColumn("_bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)).cast("int"))
-
-    def audit(units: DataFrame) -> DataFrame:
-        log = instruction_jobs.audit_log(ingest_jobs.accepted_instructions_of(units), acks)
-        return log.withColumn("_bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)).cast("int"))
+def _row_checks(units: DataFrame, connections: DataFrame) -> DataFrame:
+    """Checks of a unit that need no other unit: version, time, client and signature.
 
-    def quarantine(units: DataFrame) -> DataFrame:
-        return units.where(F.col("routed_to") == "quarantine").select(*ingest_jobs.INGEST_COLUMNS, "_bucket")
+    Malformed units keep null check columns.
+    """
+    good = verify.with_signature(verify.with_client_check(verify.with_freshness_check(
+        verify.with_protocol_check(units.where(~F.col("malformed")))), connections))
+    bad = units.where(F.col("malformed"))
+    cols = ["delivery_id", "pos", "received_at", "client_id", "message_id", "message_type", "nonce", "payload",
+            "malformed"]
+    checks = ["version_ok", "fresh_ok", "client_ok", "signature_ok"]
+    return good.select(*cols, *checks).unionByName(
+        bad.select(*cols, *[F.lit(None).cast("boolean").alias(c) for c in checks]))
+
+
+def _append_batches(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Write every micro-batch of ``stream`` to its own ``_batch`` partition of ``path``.
+
+    The batch is computed once (staged) and then written; a batch that runs
+    again after a restart replaces exactly its own partition, so no row is
+    written twice.
+    """
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = stage(batch.withColumn("_batch", F.lit(batch_id).cast("long")), "batch")
+        _overwrite_partitions(rows, path, ["_batch"])
 
-    result = run_keyed(spark, stream_table(spark, base_dir, "envelopes"), _decoded,
-                       lambda rows: ingest_jobs.ingest_frame(rows, connections), work_dir,
-                       sinks={"store": store, "audit": audit, "quarantine": quarantine})
-    return _read_result(spark, result, ingest_jobs.INGEST_COLUMNS)
+    (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def stream_nonce_dedup(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Nonce decisions maintained from the message stream, ordered by receipt time."""
-    work_dir = work_dir or scratch_path(spark, "stream-nonce")
-    connections = stage(read_table(spark, base_dir, "connections"))
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table a stream appended to, or an empty one when no batch wrote rows yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema + ", _batch long")
 
-    def recompute(rows: DataFrame) -> DataFrame:
-        u = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(
-            rows.where(~F.col("malformed")))), connections)
-        pre = u.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
-            "delivery_id", "pos", "client_id", "nonce", "received_at")
-        return verify.nonce_decisions(pre).withColumnRenamed("nonce_accepted", "accepted")
 
-    result = run_keyed(spark, stream_table(spark, base_dir, "envelopes"), _decoded, recompute, work_dir)
-    return _read_result(spark, result, ["delivery_id", "pos", "client_id", "nonce", "accepted"])
+UNIT_SCHEMA = ("delivery_id long, pos int, received_at timestamp, client_id string, message_id string, "
+               "message_type string, nonce string, payload string, malformed boolean, version_ok boolean, "
+               "fresh_ok boolean, client_ok boolean, signature_ok boolean")
 
 
-def stream_store_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Live instruction store from the message stream: latest receipt per (client, id) wins."""
-    work_dir = work_dir or scratch_path(spark, "stream-store")
-    connections = stage(read_table(spark, base_dir, "connections"))
+def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay: str = "1 day",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the two ingress streams over ``envelopes`` and return the verified units.
 
-    def recompute(rows: DataFrame) -> DataFrame:
-        units = ingest_jobs.ingest_frame(rows, connections)
-        merged = instruction_jobs.store_merge(ingest_jobs.accepted_instructions_of(units))
-        return merged.select("client_id", "instruction_id", "received_at",
-                             F.col("inst.priority").alias("priority"),
-                             F.col("inst.effective_at").alias("effective_at"),
-                             F.col("inst.expires_at").alias("expires_at"),
-                             F.size("inst.mask_rules").alias("n_mask_rules"), "versions")
+    1. *units*: every message unit with its row-local checks, appended per
+       micro-batch (``{work_dir}/units``);
+    2. *decisions*: the replay decisions of units that pass the first three
+       checks, from keyed nonce state (``{work_dir}/decisions``, one row per
+       decision change).
 
-    result = run_keyed(spark, stream_table(spark, base_dir, "envelopes"), _decoded, recompute, work_dir)
-    return _read_result(spark, result, ["client_id", "instruction_id", "received_at", "priority", "effective_at",
-                                        "expires_at", "n_mask_rules", "versions"])
+    Both resume from their checkpoints.  The verified units are the units
+    joined with the last decision of each, with verdict, reason and route as
+    :func:`maskspark.plans.ingest_jobs.ingest_frame` gives them.
+    """
+    connections = stage(read_table(spark, base_dir, "connections"), "connections")
+    units_path, decisions_path = f"{work_dir}/units", f"{work_dir}/decisions"
+    checked = _row_checks(_decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)), connections)
+    _append_batches(checked, units_path, f"{work_dir}/checkpoint-units")
+
+    pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
+    pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
+    pre = pre.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
+        "delivery_id", "pos", "client_id", "nonce", "received_at")
+    _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), decisions_path,
+                    f"{work_dir}/checkpoint-decisions")
+
+    units = _read_or_empty(spark, units_path, UNIT_SCHEMA).drop("_batch")
+    decisions = nonce_state.latest_decisions(_read_or_empty(spark, decisions_path, nonce_state.DECISION_SCHEMA))
+    return verified_from_parts(units, decisions.select("delivery_id", "pos", F.col("accepted").alias("nonce_ok")))
+
+
+def verified_from_parts(units: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Verdict, reason and route of units from their row-local checks and replay decisions."""
+    u = units.join(decisions, ["delivery_id", "pos"], "left")
+    reason = (F.when(F.col("malformed"), F.lit("malformed"))
+              .when(~F.col("version_ok"), F.lit("version"))
+              .when(~F.col("fresh_ok"), F.lit("stale"))
+              .when(~F.col("client_ok"), F.lit("client"))
+              .when(~F.coalesce(F.col("nonce_ok"), F.lit(False)), F.lit("replay"))
+              .when(~F.col("signature_ok"), F.lit("signature")))
+    accepted = reason.isNull()
+    is_instruction = accepted & (F.col("message_type") == "runtime_instruction")
+    instruction_id = F.when(is_instruction, F.coalesce(
+        F.try_element_at(F.from_json("payload", "map<string,string>"), F.lit("instruction_id")), F.lit("")))
+    return (u.withColumn("reason", reason)
+            .withColumn("verdict", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")))
+            .withColumn("instruction_id", instruction_id)
+            .withColumn("routed_to", F.when(~accepted, F.lit("quarantine")).otherwise(verify.route_of("message_type"))))
+
+
+def stream_instruction_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                              max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming ingress: verdicts per unit, then the quarantine, store and audit tables.
+
+    After the streams have taken in all available deliveries, the sinks are
+    written from the verified units: quarantine and store replaced, audit
+    appended for new instruction ids only.
+    """
+    work_dir = work_dir or scratch_path(spark, "stream-ingest")
+    verified = stage(ingest_streams(spark, base_dir, work_dir, max_delay, max_files_per_trigger), "verified")
+    ingest_jobs.write_sinks(verified, read_table(spark, base_dir, "acks"), f"{work_dir}/quarantine",
+                            f"{work_dir}/store", f"{work_dir}/audit")
+    return verified.select(*ingest_jobs.INGEST_COLUMNS)
 
 
-def stream_extraction_dispatch(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Accepted extraction requests from the message stream, run and logged per client bucket."""
+def stream_nonce_dedup(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                       max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay decisions over the message stream from keyed nonce state (last decision per unit)."""
+    work_dir = work_dir or scratch_path(spark, "stream-nonce")
+    connections = stage(read_table(spark, base_dir, "connections"), "connections")
+    pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
+    pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
+    pre = pre.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
+        "delivery_id", "pos", "client_id", "nonce", "received_at")
+    path = f"{work_dir}/decisions"
+    _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), path, f"{work_dir}/checkpoint")
+    return nonce_state.latest_decisions(_read_or_empty(spark, path, nonce_state.DECISION_SCHEMA))
+
+
+def stream_store_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                        max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live instruction store from the message stream: latest receipt per (client, id) wins.
+
+    The ingress streams give the accepted instructions; the store table is
+    rewritten from them whole, so a message that arrives in a later batch
+    than a newer one never overrides it.
+    """
+    work_dir = work_dir or scratch_path(spark, "stream-store")
+    verified = ingest_streams(spark, base_dir, work_dir, max_delay, max_files_per_trigger)
+    merged = instruction_jobs.store_merge(ingest_jobs.accepted_instructions_of(verified))
+    out = merged.select("client_id", "instruction_id", "received_at",
+                        F.col("inst.priority").alias("priority"),
+                        F.col("inst.effective_at").alias("effective_at"),
+                        F.col("inst.expires_at").alias("expires_at"),
+                        F.size("inst.mask_rules").alias("n_mask_rules"), "versions")
+    out.write.mode("overwrite").parquet(f"{work_dir}/store")
+    return spark.read.parquet(f"{work_dir}/store")
+
+
+def stream_extraction_dispatch(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                               max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accepted extraction requests from the message stream, run by the extraction job and logged."""
     work_dir = work_dir or scratch_path(spark, "stream-extraction")
-    connections = stage(read_table(spark, base_dir, "connections"))
+    verified = ingest_streams(spark, base_dir, work_dir, max_delay, max_files_per_trigger)
     files = read_table(spark, base_dir, "source_files")
-
-    def recompute(rows: DataFrame) -> DataFrame:
-        units = ingest_jobs.ingest_frame(rows, connections)
-        requests, _, found = extraction_jobs.pipeline_of(extraction_jobs.accepted_extraction_of(units), files)
-        packed = extraction_jobs.pack_results(requests, found)
-        return extraction_jobs.log_of(packed).join(requests.select("delivery_id", "pos", "client_id"),
-                                                   ["delivery_id", "pos"])
-
-    result = run_keyed(spark, stream_table(spark, base_dir, "envelopes"), _decoded, recompute, work_dir)
-    return _read_result(spark, result, ["delivery_id", "pos", "extraction_id", "extraction_type", "status",
-                                        "result_count", "error_message"])
+    requests, _, found = extraction_jobs.pipeline_of(extraction_jobs.accepted_extraction_of(verified), files)
+    log = extraction_jobs.log_of(extraction_jobs.pack_results(requests, found))
+    log.write.mode("overwrite").parquet(f"{work_dir}/extraction_log")
+    return spark.read.parquet(f"{work_dir}/extraction_log").select(
+        "delivery_id", "pos", "extraction_id", "extraction_type", "status", "result_count", "error_message")
 
 
 # ---------------------------------------------------------------------------

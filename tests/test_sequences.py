@@ -11,7 +11,7 @@ T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 def _nonce_brute(rows):
     out, last = {}, {}
-    for d, p, c, n, ts in sorted(rows, key=lambda r: (int(r[4].timestamp()), r[0], r[1])):
+    for d, p, c, n, ts in sorted(rows, key=lambda r: (r[4], r[0], r[1])):
         sec = int((ts - datetime(1970, 1, 1, tzinfo=timezone.utc)).total_seconds() // 1)
         key = (c, n)
         ok = key not in last or sec - last[key] >= 300
@@ -29,6 +29,15 @@ def test_nonce_fixed_window_example(spark):
     assert [got[i] for i in range(6)] == [True, False, False, True, False, False]
 
 
+def test_nonce_uses_in_one_second_follow_exact_time(spark):
+    # The later delivery id arrived earlier within the same second, so it is the accepted one.
+    rows = [(1, 0, "C1", "n1", T0 + timedelta(seconds=10, microseconds=900_000)),
+            (2, 0, "C1", "n1", T0 + timedelta(seconds=10, microseconds=100_000))]
+    df = spark.createDataFrame(rows, "delivery_id long, pos int, client_id string, nonce string, received_at timestamp")
+    got = {r.delivery_id: r.nonce_accepted for r in nonce_decisions(df).collect()}
+    assert got == {1: False, 2: True}
+
+
 def test_nonce_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
