@@ -109,3 +109,27 @@ SELECT client_id, CAST(day_start AS DATE) AS day,
 FROM d GROUP BY client_id, day_start
 HAVING sum(epoch_us(least(window_end, day_start + INTERVAL 1 DAY)) - epoch_us(greatest(window_start, day_start))) > 0
 """
+
+BREAKER_GATE_SQL = """
+WITH w AS (""" + BREAKER_WINDOWS_WITH_RESET_SQL + """)
+SELECT r.request_id, r.client_id,
+       EXISTS (SELECT 1 FROM w WHERE w.client_id = r.client_id AND w.window_start <= r.ts AND r.ts < w.window_end)
+         AS bypassed
+FROM requests r
+"""
+
+# State at the default moment: the latest event time of the table.
+BREAKER_STATE_AT_SQL = """
+WITH w AS (""" + BREAKER_WINDOWS_WITH_RESET_SQL + """),
+a AS (SELECT max(ts) AS as_of FROM breaker_events),
+o AS (SELECT w.client_id, w.window_start FROM w, a WHERE w.window_start <= a.as_of AND a.as_of < w.window_end),
+t AS (
+  SELECT o.client_id, max(e.ts) AS tripped_at, first(e.reason ORDER BY e.ts DESC, e.event_id DESC) AS reason
+  FROM o JOIN breaker_events e ON e.client_id = o.client_id AND e.kind = 'trip' AND e.ts >= o.window_start, a
+  WHERE e.ts <= a.as_of
+  GROUP BY o.client_id)
+SELECT c.client_id, CASE WHEN o.client_id IS NULL THEN 'closed' ELSE 'open' END AS state, t.tripped_at, t.reason
+FROM (SELECT DISTINCT client_id FROM breaker_events) c
+LEFT JOIN o ON o.client_id = c.client_id
+LEFT JOIN t ON t.client_id = c.client_id
+"""
