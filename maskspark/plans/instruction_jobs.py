@@ -124,6 +124,19 @@ def active_instructions_at(spark: SparkSession, base_dir: str, as_of: int | None
                       F.size("inst.route_blocks").alias("n_route_blocks"))
 
 
+# Reference SQL (DuckDB dialect) of the stale entries: the latest row per pair
+# (same instant: greatest value) whose value is null or not a JSON object.
+STALE_INSTRUCTION_IDS_SQL = """
+SELECT client_id, instruction_id,
+       CASE WHEN value IS NULL THEN 'missing' ELSE 'unparsable' END AS reason
+FROM (SELECT client_id, instruction_id, value FROM instruction_store
+      QUALIFY row_number() OVER (PARTITION BY client_id, instruction_id
+                                 ORDER BY written_at DESC, value DESC NULLS LAST) = 1)
+WHERE value IS NULL
+   OR NOT coalesce(CASE WHEN json_valid(value) THEN json_type(try_cast(value AS JSON)) = 'OBJECT' END, false)
+"""
+
+
 def stale_instruction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return ins.stale_ids(read_table(spark, base_dir, "instruction_store"))
 
