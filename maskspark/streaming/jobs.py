@@ -1,41 +1,37 @@
 """Structured Streaming forms of the ingest, breaker, extraction and replay jobs.
 
-Keyed jobs (nonce decisions, verdicts, store merge, breaker windows) must give
-the same final answer whatever the micro-batch split and arrival order, and
-decisions follow event time, not arrival.  They are maintained per client
-bucket with ``foreachBatch``:
-
-1. each micro-batch is unpacked and its rows are written to a *bronze* table
-   partitioned by (client bucket, batch id); rewriting a batch id replaces
-   exactly its own partitions, so a batch replayed after a restart is never
-   counted twice;
-2. only the client buckets the batch touched are recomputed from bronze with
-   the batch job, and their result partitions are replaced.
-
-The bronze table is the job's state (on the shared checkpoint folder), the
-stream checkpoint records progress, and a restart resumes from both.  Row-wise
-jobs (request replay) need no state: each batch is computed against the fixed
-rule and breaker tables and written to its own batch partition.
+Decisions that depend on other rows are kept in keyed state, so that a
+micro-batch only touches the keys it carries:
+
+* replay decisions per (client, nonce) (:mod:`maskspark.streaming.nonce_state`);
+* breaker windows per client (:mod:`maskspark.streaming.breaker_state`).
+
+Both follow event time, not arrival: state keeps the rows the watermark has
+not passed, so rows that arrive out of order (within the watermark delay)
+revise earlier output, and each batch appends only what changed.  The final
+tables are read from those appends (last decision per unit, windows per
+emission).  Every sink writes a micro-batch to its own ``_batch`` partition,
+which a batch run again after a restart replaces, and the stream checkpoints
+record progress and state, so a stop and restart counts no row twice.
+
+Row-wise jobs (request replay) need no state: each batch is computed against
+the fixed rule and breaker tables.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskspark.operators import breaker, verify
-from maskspark.streaming import nonce_state
 from maskspark.plans import extraction_jobs, ingest_jobs, instruction_jobs, replay_jobs
 from maskspark.session import scratch_path, stage
 from maskspark.sources.envelopes import decode_envelope, message_units
 from maskspark.sources.tables import read_table, table_path
-
-CLIENT_BUCKETS = 16
-
+from maskspark.streaming import breaker_state, nonce_state
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,57 +55,22 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
      .partitionBy(*cols).parquet(path))
 
 
-def run_keyed(spark: SparkSession, source: DataFrame, prepare: Callable[[DataFrame], DataFrame],
-              recompute: Callable[[DataFrame], DataFrame], work_dir: str,
-              sinks: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> str:
-    """Maintain ``recompute(all rows of touched client buckets)`` from a stream.
-
-    ``prepare`` turns a micro-batch into rows with a ``client_id``; the
-    result path holds the latest result per bucket.  ``sinks`` maps extra
-    output names to functions of the bucket's recomputed result.
-    Returns the result path.
-    """
-    bronze, result = f"{work_dir}/bronze", f"{work_dir}/result"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = (prepare(batch)
-                .withColumn("_bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)).cast("int"))
-                .withColumn("_batch", F.lit(batch_id).cast("long")))
-        _overwrite_partitions(rows, bronze, ["_bucket", "_batch"])
-        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        state = batch.sparkSession.read.parquet(bronze).where(F.col("_bucket").isin(touched)).drop("_batch")
-        out = stage(recompute(state.drop("_bucket")).withColumn(
-            "_bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)).cast("int")))
-        _overwrite_partitions(out, result, ["_bucket"])
-        for name, make in (sinks or {}).items():
-            _overwrite_partitions(make(out), f"{work_dir}/{name}", ["_bucket"])
-
-    query = (source.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return result
-
-
-def _read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
 # ---------------------------------------------------------------------------
 # Breaker
 # ---------------------------------------------------------------------------
 
-def stream_breaker_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Open windows (resets honoured) maintained from the breaker event stream."""
+def stream_breaker_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None,
+                           max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Open windows (resets honoured) from the breaker event stream with keyed state per client.
+
+    Each micro-batch appends the windows its clients' state emitted; the
+    current windows are read from those emissions.
+    """
     work_dir = work_dir or scratch_path(spark, "stream-breaker")
-    cols = ["event_id", "client_id", "ts", "kind", "reason"]
-    result = run_keyed(spark, stream_table(spark, base_dir, "breaker_events"),
-                       lambda b: b.select(*cols),
-                       lambda rows: breaker.open_windows(rows, with_resets=True).drop("reason"),
-                       work_dir)
-    return _read_result(spark, result, ["client_id", "window_start", "window_end", "trips"])
+    events = stream_table(spark, base_dir, "breaker_events", max_files_per_trigger)
+    path = f"{work_dir}/windows"
+    _append_batches(breaker_state.stateful_windows(events, max_delay=max_delay), path, f"{work_dir}/checkpoint")
+    return breaker_state.current_windows(_read_or_empty(spark, path, breaker_state.WINDOW_SCHEMA))
 
 
 # ---------------------------------------------------------------------------

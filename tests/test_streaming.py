@@ -68,3 +68,34 @@ def test_stream_ingest_resumes_after_restart(spark, split_tables, tmp_path):
     _same(again, ingest_jobs.instruction_ingest(spark, src))
     store = spark.read.parquet(os.path.join(work, "store"))
     assert store.count() == store.select("client_id", "instruction_id").distinct().count()
+
+
+def test_stream_breaker_windows_equal_batch_out_of_order_with_restart(spark, data_root, tmp_path):
+    from maskspark.plans import breaker_jobs
+    src = os.path.join(data_root, "odd")
+    events = spark.read.parquet(f"{src}/breaker_events.parquet")
+    ranked = events.withColumn("_part", F.ntile(PARTS).over(Window.orderBy(F.col("ts").desc())))
+    parts = [ranked.where(F.col("_part") == i + 1).drop("_part") for i in range(PARTS)]
+    folder = str(tmp_path / "tables" / "breaker_events.parquet")
+    work = str(tmp_path / "work")
+    _write_parts(parts, folder, range(2))
+    sj.stream_breaker_windows(spark, str(tmp_path / "tables"), work, max_delay="30 days",
+                              max_files_per_trigger=1).count()
+    _write_parts(parts, folder, range(2, PARTS))
+    got = sj.stream_breaker_windows(spark, str(tmp_path / "tables"), work, max_delay="30 days",
+                                    max_files_per_trigger=1)
+    _same(got, breaker_jobs.breaker_windows_with_reset(spark, src))
+
+
+def test_stream_breaker_windows_with_short_delay_compacts_state(spark, data_root, tmp_path):
+    # In time order a one-hour watermark delay loses nothing, and state is folded away as it goes.
+    from maskspark.plans import breaker_jobs
+    src = os.path.join(data_root, "odd")
+    events = spark.read.parquet(f"{src}/breaker_events.parquet")
+    ranked = events.withColumn("_part", F.ntile(PARTS).over(Window.orderBy("ts")))
+    parts = [ranked.where(F.col("_part") == i + 1).drop("_part") for i in range(PARTS)]
+    folder = str(tmp_path / "tables" / "breaker_events.parquet")
+    _write_parts(parts, folder, range(PARTS))
+    got = sj.stream_breaker_windows(spark, str(tmp_path / "tables"), str(tmp_path / "work"), max_delay="1 hour",
+                                    max_files_per_trigger=1)
+    _same(got, breaker_jobs.breaker_windows_with_reset(spark, src))
