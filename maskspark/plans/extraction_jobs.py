@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from maskspark.functions.symbols import declarations_udf
 from maskspark.plans.ingest_jobs import ingest_units
 from maskspark.sources.envelopes import STRICT_JSON
-from maskspark.session import stage
+from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 SUPPORTED_KINDS = ("class", "method", "function")
@@ -142,11 +142,20 @@ def pack_results(requests: DataFrame, found: DataFrame) -> DataFrame:
             .withColumn("result_count", F.size("results").cast("int")))
 
 
-def extraction_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Requests that yielded results, with results in target order and status 'complete'."""
-    requests, _, found = _pipeline(spark, base_dir)
-    packed = pack_results(requests, found).where(F.col("result_count") > 0)
-    return packed.select("delivery_id", "pos", "extraction_id", "client_id", "result_count", "results")
+def extraction_job(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Requests that yielded results, with results in target order.
+
+    Appends the extraction log (status per request) and the rejected targets
+    with their reason below ``output_dir`` (a new folder per run when not
+    given).
+    """
+    requests, guarded, found = _pipeline(spark, base_dir)
+    packed = stage(pack_results(requests, found), "packed")
+    out = output_root(spark, "extraction", output_dir)
+    log_of(packed).write.mode("append").parquet(f"{out}/log")
+    rejects_of(requests, guarded, found).write.mode("append").parquet(f"{out}/rejects")
+    return (packed.where(F.col("result_count") > 0)
+            .select("delivery_id", "pos", "extraction_id", "client_id", "result_count", "results"))
 
 
 def log_of(packed: DataFrame) -> DataFrame:

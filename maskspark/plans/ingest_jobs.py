@@ -9,14 +9,13 @@ instruction store and the append-only audit log.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskspark.operators import verify
 from maskspark.operators.instructions import with_message_payload
 from maskspark.sources.envelopes import decode_envelope, message_units
-from maskspark.session import stage
+from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 
@@ -89,10 +88,17 @@ def envelope_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
     return verified_units(spark, base_dir).select("delivery_id", "pos", "client_id", "nonce", "verdict", "reason")
 
 
-def message_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted units with their destination; see :func:`dispatch_rejects` for the reject table."""
+def message_dispatch(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Accepted units with their destination; unknown-type units are appended to the reject table.
+
+    The reject table is ``{output_dir}/rejects`` (a new folder per run when
+    not given).
+    """
     acc = verified_units(spark, base_dir).where(F.col("verdict") == "accepted")
-    return acc.select("delivery_id", "pos", "message_type", verify.route_of("message_type").alias("route"))
+    dispatched = stage(acc.select("delivery_id", "pos", "client_id", "message_id", "message_type",
+                                  verify.route_of("message_type").alias("route")), "dispatch")
+    dispatch_rejects(dispatched).write.mode("append").parquet(f"{output_root(spark, 'dispatch', output_dir)}/rejects")
+    return dispatched.select("delivery_id", "pos", "message_type", "route")
 
 
 def dispatch_rejects(dispatched: DataFrame) -> DataFrame:
@@ -125,9 +131,16 @@ INGEST_COLUMNS = ["delivery_id", "pos", "client_id", "message_id", "message_type
                   "instruction_id", "routed_to"]
 
 
-def instruction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole ingress job: one row per unit with verdict, reason and destination."""
-    return ingest_units(spark, base_dir).select(*INGEST_COLUMNS)
+def instruction_ingest(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole ingress job: one row per unit with verdict, reason and destination.
+
+    Writes the quarantine table, upserts the instruction store and appends
+    the audit log below ``output_dir`` (a new folder per run when not given).
+    """
+    units = ingest_units(spark, base_dir)
+    out = output_root(spark, "ingest", output_dir)
+    write_sinks(units, read_table(spark, base_dir, "acks"), f"{out}/quarantine", f"{out}/store", f"{out}/audit")
+    return units.select(*INGEST_COLUMNS)
 
 
 def accepted_instructions_of(units: DataFrame) -> DataFrame:
@@ -139,8 +152,14 @@ def accepted_instructions(spark: SparkSession, base_dir: str) -> DataFrame:
     return accepted_instructions_of(ingest_units(spark, base_dir))
 
 
-def poll_feed_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per poll delivery: list length, items accepted and items failed."""
+def poll_feed_unpack(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per poll delivery: list length, items accepted and items failed.
+
+    Each failed item is logged with its reason to ``{output_dir}/failed_items``
+    (a new folder per run when not given).
+    """
+    poll_failed_items(spark, base_dir).write.mode("append").parquet(
+        f"{output_root(spark, 'poll-feed', output_dir)}/failed_items")
     deliveries = read_table(spark, base_dir, "envelopes").where(F.col("channel") == "poll")
     units = (ingest_units(spark, base_dir)
              .groupBy("delivery_id")
@@ -161,35 +180,22 @@ def poll_failed_items(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("delivery_id", "pos", "client_id", "message_id", "reason"))
 
 
-def _existing_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    """instruction_id column of an audit table written earlier, or None when there is none yet."""
-    try:
-        return spark.read.parquet(path).select("instruction_id")
-    except AnalysisException:
-        return None
-
-
 def write_sinks(units: DataFrame, acks: DataFrame, quarantine_path: str, store_path: str,
                 audit_path: str) -> None:
     """Persist the sinks of verified units (columns of :func:`ingest_frame`).
 
     * quarantine: every rejected or malformed unit with its reason (replaced);
-    * store: newest accepted body per (client_id, instruction_id) (replaced
-      whole, so the last write wins);
+    * store: newest accepted body per (client_id, instruction_id), merged
+      into the stored table so that the last write wins;
     * audit: one row per instruction id, appended only for ids the table does
       not hold yet (first write wins), partitioned by receipt date.
     """
     from maskspark.plans import instruction_jobs
-    spark = units.sparkSession
     units.where(F.col("routed_to") == "quarantine").select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
         quarantine_path)
     accepted = accepted_instructions_of(units)
-    instruction_jobs.store_merge(accepted).write.mode("overwrite").parquet(store_path)
-    audit = instruction_jobs.audit_log(accepted, acks).withColumn("received_date", F.to_date("received_at"))
-    known = _existing_ids(spark, audit_path)
-    if known is not None:
-        audit = audit.join(known, "instruction_id", "left_anti")
-    audit.write.mode("append").partitionBy("received_date").parquet(audit_path)
+    instruction_jobs.upsert_store(instruction_jobs.store_merge(accepted), store_path)
+    instruction_jobs.append_audit(instruction_jobs.audit_log(accepted, acks), audit_path)
 
 
 def write_ingest(spark: SparkSession, base_dir: str, quarantine_path: str, store_path: str,

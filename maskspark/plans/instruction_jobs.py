@@ -8,12 +8,14 @@ wins and unreadable values make an entry stale.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskspark.functions.timecols import epoch_seconds
 from maskspark.operators import instructions as ins
 from maskspark.plans.ingest_jobs import accepted_instructions
+from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 
@@ -51,9 +53,49 @@ def store_merge(accepted: DataFrame) -> DataFrame:
                     F.col("_k.inst").alias("inst"), "versions"))
 
 
-def instruction_store_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The store as it stands after all accepted deliveries (last write wins)."""
-    merged = store_merge(accepted_instructions(spark, base_dir))
+def upsert_store(merged: DataFrame, store_path: str) -> DataFrame:
+    """Merge newest bodies per (client_id, instruction_id) into the stored table and return it.
+
+    A key of ``merged`` replaces the stored row unless that row was received
+    later; keys not in ``merged`` stay.  The merged table is staged before it
+    replaces the old one, which it was computed from.
+    """
+    spark = merged.sparkSession
+    try:
+        existing = spark.read.parquet(store_path).select(*merged.columns)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        both = existing.withColumn("_new", F.lit(0)).unionByName(merged.withColumn("_new", F.lit(1)))
+        merged = stage(both.groupBy("client_id", "instruction_id")
+                       .agg(F.max_by(F.struct(*[c for c in merged.columns if c not in ("client_id", "instruction_id")]),
+                                     F.struct("received_at", "_new")).alias("_r"))
+                       .select("client_id", "instruction_id", "_r.*"), "store")
+    merged.write.mode("overwrite").parquet(store_path)
+    return spark.read.parquet(store_path)
+
+
+def append_audit(audit: DataFrame, audit_path: str) -> None:
+    """Append audit rows for instruction ids the table does not hold yet, partitioned by receipt date."""
+    spark = audit.sparkSession
+    rows = audit.withColumn("received_date", F.to_date("received_at"))
+    try:
+        known = spark.read.parquet(audit_path).select("instruction_id")
+        rows = rows.join(known, "instruction_id", "left_anti")
+    except AnalysisException:
+        pass
+    rows.write.mode("append").partitionBy("received_date").parquet(audit_path)
+
+
+def instruction_store_upsert(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The store as it stands after all accepted deliveries (last write wins).
+
+    The newest bodies are merged into the stored instruction table
+    ``{output_dir}/store`` (a new folder per run when not given), which is
+    returned.
+    """
+    merged = upsert_store(store_merge(accepted_instructions(spark, base_dir)),
+                          f"{output_root(spark, 'store', output_dir)}/store")
     return merged.select("client_id", "instruction_id", "received_at",
                          F.col("inst.priority").alias("priority"),
                          F.col("inst.effective_at").alias("effective_at"),
@@ -82,8 +124,15 @@ def audit_log(accepted: DataFrame, acks: DataFrame) -> DataFrame:
                     "resend", "acknowledged", "payload_hash"))
 
 
-def instruction_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit_log(accepted_instructions(spark, base_dir), read_table(spark, base_dir, "acks"))
+def instruction_audit_log(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Audit rows of this run's deliveries; new ids are appended to ``{output_dir}/audit``.
+
+    The audit table is partitioned by receipt date and never rewrites an id it
+    holds (a new folder per run when ``output_dir`` is not given).
+    """
+    audit = stage(audit_log(accepted_instructions(spark, base_dir), read_table(spark, base_dir, "acks")), "audit")
+    append_audit(audit, f"{output_root(spark, 'audit', output_dir)}/audit")
+    return audit
 
 
 def ack_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,10 +249,13 @@ def current_connection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def connection_snapshot(spark: SparkSession, base_dir: str, snapshot_path: str | None = None) -> DataFrame:
-    """Current connection per client; with ``snapshot_path`` the snapshot table is replaced whole."""
+    """Current connection per client, replacing the snapshot table whole (never appending).
+
+    Without ``snapshot_path`` the table is written to a new folder of this run.
+    """
     current = current_connection(spark, base_dir)
     if snapshot_path is None:
-        return current
+        snapshot_path = f"{output_root(spark, 'connection-snapshot')}/connections"
     current.write.mode("overwrite").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path)
 

@@ -15,7 +15,7 @@ from maskspark.functions.patterns import delimited_to_java
 from maskspark.operators import instructions as ins
 from maskspark.operators import masking, rules as rl
 from maskspark.plans.instruction_jobs import default_store_moment
-from maskspark.session import stage
+from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 PROFILE_KEEP = ("profile_id", "client_id", "updated_at")
@@ -74,16 +74,17 @@ def mask_profiles_table(spark: SparkSession, base_dir: str, as_of: int | None =
                         output_path: str | None = None, profile: str = "code") -> DataFrame:
     """Whole masking job: every profile row masked with its client's rules at ``as_of``.
 
-    ``as_of`` defaults to the time of the store dump.  With ``output_path`` the
-    masked table is written (replacing an earlier output) and read back; the
-    source table is never modified.
+    ``as_of`` defaults to the time of the store dump.  The masked table is
+    written to ``output_path`` (replacing an earlier output; a new folder of
+    this run when not given) and read back; the source table is never
+    modified.
     """
     store = read_table(spark, base_dir, "instruction_store")
     if as_of is None:
         as_of = default_store_moment(store)
     masked = mask_profiles(read_table(spark, base_dir, "profiles"), client_rules_at(store, as_of), profile)
     if output_path is None:
-        return masked
+        output_path = f"{output_root(spark, 'masked-profiles')}/profiles"
     masked.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
 

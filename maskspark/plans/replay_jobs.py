@@ -31,7 +31,7 @@ from maskspark.operators import epochs as ep
 from maskspark.operators import instructions as ins
 from maskspark.operators import rules as rl
 from maskspark.operators.intervals import point_in_interval_join
-from maskspark.session import stage
+from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 DEFAULT_BLOCK_STATUS = 503
@@ -39,6 +39,12 @@ JSON_CONTENT_TYPE = "application/json"
 REPLAY_COLUMNS = ["request_id", "outcome", "response_status", "headers", "body", "telemetry"]
 
 
+def replay_output(d: DataFrame) -> DataFrame:
+    """The response columns of replayed rows."""
+    return d.select("request_id", "outcome", "response_status", F.col("out_headers").alias("headers"),
+                    F.col("out_body").alias("body"), "telemetry")
+
+
 def replay_epochs(store: DataFrame) -> DataFrame:
     """Compiled epochs of the store dump, honouring when each version was written."""
     members = stage(ep.epoch_members(stage(ins.active_intervals(store))))
@@ -102,23 +108,23 @@ def replay_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True)
     return decide(read_table(spark, base_dir, "requests"), replay_epochs(store), windows)
 
 
-def request_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole replay: outcome, status, response headers, (masked) body and telemetry flag per row."""
-    d = replay_frame(spark, base_dir)
-    return d.select("request_id", "outcome", "response_status", F.col("out_headers").alias("headers"),
-                    F.col("out_body").alias("body"), "telemetry")
+def request_replay(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whole replay: outcome, status, response headers, (masked) body and telemetry flag per row.
+
+    Writes the replayed response table (replaced), appends the telemetry rows
+    and records the mask failures below ``output_dir`` (a new folder per run
+    when not given), and returns the response table.
+    """
+    out = output_root(spark, "request-replay", output_dir)
+    write_replay(spark, base_dir, f"{out}/responses", f"{out}/telemetry", f"{out}/mask_failures")
+    return spark.read.parquet(f"{out}/responses")
 
 
 def write_replay(spark: SparkSession, base_dir: str, responses_path: str, telemetry_path: str,
                  failures_path: str) -> None:
     """Persist the replay: responses (overwrite), telemetry (append), mask failures (append)."""
-    d = replay_frame(spark, base_dir)
-    from maskspark.session import scratch_path
-    staged = scratch_path(spark, "replay")
-    d.write.mode("overwrite").parquet(staged)
-    d = spark.read.parquet(staged)
-    d.select("request_id", "outcome", "response_status", F.col("out_headers").alias("headers"),
-             F.col("out_body").alias("body"), "telemetry").write.mode("overwrite").parquet(responses_path)
+    d = stage(replay_frame(spark, base_dir), "replay")
+    replay_output(d).write.mode("overwrite").parquet(responses_path)
     telemetry_of(d).write.mode("append").parquet(telemetry_path)
     failures_of(d).write.mode("append").parquet(failures_path)
 
@@ -202,9 +208,15 @@ def telemetry_of(d: DataFrame) -> DataFrame:
                     F.col("ts").alias("applied_at")))
 
 
-def telemetry_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One telemetry row per blocked or applied request."""
-    return telemetry_of(replay_frame(spark, base_dir))
+def telemetry_rows(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One telemetry row per blocked or applied request, appended to the telemetry table.
+
+    The table is ``{output_dir}/telemetry`` (a new folder per run when not
+    given); the rows of this run are returned.
+    """
+    rows = stage(telemetry_of(replay_frame(spark, base_dir)), "telemetry")
+    rows.write.mode("append").parquet(f"{output_root(spark, 'telemetry', output_dir)}/telemetry")
+    return rows
 
 
 def failures_of(d: DataFrame) -> DataFrame:

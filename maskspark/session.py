@@ -127,3 +127,14 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     _delete_on_exit(spark, path)
     return spark.read.parquet(path)
+
+
+def output_root(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """Folder a job writes its tables to: ``output_dir`` when given, else a new one for this run.
+
+    The new folder lies below the checkpoint root (the shared folder on a
+    cluster) and is kept after the run.
+    """
+    if output_dir:
+        return output_dir.rstrip("/")
+    return scratch_path(spark, job)
