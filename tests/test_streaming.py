@@ -99,3 +99,25 @@ def test_stream_breaker_windows_with_short_delay_compacts_state(spark, data_root
     got = sj.stream_breaker_windows(spark, str(tmp_path / "tables"), str(tmp_path / "work"), max_delay="1 hour",
                                     max_files_per_trigger=1)
     _same(got, breaker_jobs.breaker_windows_with_reset(spark, src))
+
+
+def test_stream_request_replay_equals_batch_after_restart(spark, data_root, tmp_path):
+    from maskspark.plans import replay_jobs
+    src = os.path.join(data_root, "odd")
+    base = tmp_path / "tables"
+    base.mkdir()
+    for name in ("instruction_store", "breaker_events"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(str(base / f"{name}.parquet"))
+    requests = spark.read.parquet(f"{src}/requests.parquet")
+    ranked = requests.withColumn("_part", F.ntile(2).over(Window.orderBy(F.col("logged_at").desc())))
+    folder = str(base / "requests.parquet")
+    work = str(tmp_path / "work")
+    ranked.where("_part = 1").drop("_part").coalesce(1).write.parquet(folder)
+    sj.stream_request_replay(spark, str(base), work).count()
+    ranked.where("_part = 2").drop("_part").coalesce(1).write.mode("append").parquet(folder)
+    got = sj.stream_request_replay(spark, str(base), work)
+    want = replay_jobs.request_replay(spark, src, str(tmp_path / "batch"))
+    # Maps cannot take part in set operations: compare them as sorted entry lists.
+    sortable = [F.array_sort(F.map_entries("headers")).alias("headers")]
+    rest = ["request_id", "outcome", "response_status", "body", "telemetry"]
+    _same(got.select(*rest, *sortable), want.select(*rest, *sortable))
