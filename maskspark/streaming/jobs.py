@@ -21,6 +21,7 @@ the fixed rule and breaker tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,16 +97,20 @@ def _row_checks(units: DataFrame, connections: DataFrame) -> DataFrame:
         bad.select(*cols, *[F.lit(None).cast("boolean").alias(c) for c in checks]))
 
 
-def _append_batches(stream: DataFrame, path: str, checkpoint: str) -> None:
+def _append_batches(stream: DataFrame, path: str, checkpoint: str,
+                    then: Callable[[DataFrame], None] | None = None) -> None:
     """Write every micro-batch of ``stream`` to its own ``_batch`` partition of ``path``.
 
     The batch is computed once (staged) and then written; a batch that runs
     again after a restart replaces exactly its own partition, so no row is
-    written twice.
+    written twice.  ``then`` gets the staged rows of each batch (with
+    ``_batch``) for further sinks, which must be idempotent in the same way.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = stage(batch.withColumn("_batch", F.lit(batch_id).cast("long")), "batch")
         _overwrite_partitions(rows, path, ["_batch"])
+        if then is not None:
+            then(rows)
 
     (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -124,8 +129,16 @@ UNIT_SCHEMA = ("delivery_id long, pos int, received_at timestamp, client_id stri
                "fresh_ok boolean, client_ok boolean, signature_ok boolean")
 
 
+ROW_LOCAL_REASONS = ("malformed", "version", "stale", "client")
+
+
+def _quarantine_changes(verified: DataFrame, stream: str) -> DataFrame:
+    return verified.select(*ingest_jobs.INGEST_COLUMNS, (F.col("routed_to") == "quarantine").alias("rejected"),
+                           F.lit(stream).alias("_stream"), "_batch")
+
+
 def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay: str = "1 day",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, acks: DataFrame | None = None) -> DataFrame:
     """Run the two ingress streams over ``envelopes`` and return the verified units.
 
     1. *units*: every message unit with its row-local checks, appended per
@@ -137,24 +150,59 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
     Both resume from their checkpoints.  The verified units are the units
     joined with the last decision of each, with verdict, reason and route as
     :func:`maskspark.plans.ingest_jobs.ingest_frame` gives them.
+
+    With ``acks`` the sinks are written per micro-batch as well: units that
+    fail a row-local check go to the quarantine table from the first stream
+    (their verdict is final); for units whose replay decision changed, the
+    second stream appends their verdict to the quarantine table, merges
+    accepted instructions into the store (last receipt wins) and appends new
+    instruction ids to the audit log.  :func:`quarantine_table` reads the
+    current quarantine.
     """
     connections = stage(read_table(spark, base_dir, "connections"), "connections")
     units_path, decisions_path = f"{work_dir}/units", f"{work_dir}/decisions"
+    quarantine_path = f"{work_dir}/quarantine"
+
+    def unit_sinks(rows: DataFrame) -> None:
+        verified = verified_from_parts(rows, rows.select("delivery_id", "pos").limit(0)
+                                       .withColumn("nonce_ok", F.lit(None).cast("boolean")))
+        final = verified.where(F.col("reason").isin(*ROW_LOCAL_REASONS))
+        _overwrite_partitions(_quarantine_changes(final, "units"), quarantine_path, ["_stream", "_batch"])
+
+    def decision_sinks(rows: DataFrame) -> None:
+        units = spark.read.parquet(units_path).drop("_batch")
+        changed = units.join(rows.select("delivery_id", "pos"), ["delivery_id", "pos"], "left_semi")
+        verified = stage(verified_from_parts(changed, rows.select("delivery_id", "pos", "_batch",
+                                                                  F.col("accepted").alias("nonce_ok"))), "verdicts")
+        _overwrite_partitions(_quarantine_changes(verified, "decisions"), quarantine_path, ["_stream", "_batch"])
+        accepted = ingest_jobs.accepted_instructions_of(verified)
+        instruction_jobs.upsert_store(instruction_jobs.store_merge(accepted), f"{work_dir}/store")
+        instruction_jobs.append_audit(instruction_jobs.audit_log(accepted, acks), f"{work_dir}/audit")
+
     checked = _row_checks(_decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)), connections)
-    _append_batches(checked, units_path, f"{work_dir}/checkpoint-units")
+    _append_batches(checked, units_path, f"{work_dir}/checkpoint-units", unit_sinks if acks is not None else None)
 
     pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
     pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
     pre = pre.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
         "delivery_id", "pos", "client_id", "nonce", "received_at")
     _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), decisions_path,
-                    f"{work_dir}/checkpoint-decisions")
+                    f"{work_dir}/checkpoint-decisions", decision_sinks if acks is not None else None)
 
     units = _read_or_empty(spark, units_path, UNIT_SCHEMA).drop("_batch")
     decisions = nonce_state.latest_decisions(_read_or_empty(spark, decisions_path, nonce_state.DECISION_SCHEMA))
     return verified_from_parts(units, decisions.select("delivery_id", "pos", F.col("accepted").alias("nonce_ok")))
 
 
+def quarantine_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current quarantine of a streaming ingress: the last verdict per unit, where it is a rejection."""
+    changes = spark.read.parquet(f"{work_dir}/quarantine")
+    latest = (changes.groupBy("delivery_id", "pos")
+              .agg(F.max_by(F.struct(*[c for c in ingest_jobs.INGEST_COLUMNS if c not in ("delivery_id", "pos")],
+                                     "rejected"), F.struct("_stream", "_batch")).alias("_q")))
+    return latest.where(F.col("_q.rejected")).select("delivery_id", "pos", "_q.*").drop("rejected")
+
+
 def verified_from_parts(units: DataFrame, decisions: DataFrame) -> DataFrame:
     """Verdict, reason and route of units from their row-local checks and replay decisions."""
     u = units.join(decisions, ["delivery_id", "pos"], "left")
@@ -176,16 +224,14 @@ def verified_from_parts(units: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def stream_instruction_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                               max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming ingress: verdicts per unit, then the quarantine, store and audit tables.
+    """Streaming ingress: verdict per unit; quarantine, store and audit written per micro-batch.
 
-    After the streams have taken in all available deliveries, the sinks are
-    written from the verified units: quarantine and store replaced, audit
-    appended for new instruction ids only.
+    The tables lie below ``work_dir``: ``quarantine`` (verdict changes, read
+    with :func:`quarantine_table`), ``store`` and ``audit``.
     """
     work_dir = work_dir or scratch_path(spark, "stream-ingest")
-    verified = stage(ingest_streams(spark, base_dir, work_dir, max_delay, max_files_per_trigger), "verified")
-    ingest_jobs.write_sinks(verified, read_table(spark, base_dir, "acks"), f"{work_dir}/quarantine",
-                            f"{work_dir}/store", f"{work_dir}/audit")
+    verified = ingest_streams(spark, base_dir, work_dir, max_delay, max_files_per_trigger,
+                              acks=read_table(spark, base_dir, "acks"))
     return verified.select(*ingest_jobs.INGEST_COLUMNS)
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from maskspark.plans import ingest_jobs
+from maskspark.plans import ingest_jobs, instruction_jobs
 from maskspark.streaming import jobs as sj
 
 PARTS = 4
@@ -65,9 +65,16 @@ def test_stream_ingest_resumes_after_restart(spark, split_tables, tmp_path):
     # Stop, more deliveries arrive, the stream starts again from its checkpoints.
     _write_parts(parts, str(base / "envelopes.parquet"), range(2, PARTS))
     again = sj.stream_instruction_ingest(spark, str(base), work, max_delay="30 days", max_files_per_trigger=1)
-    _same(again, ingest_jobs.instruction_ingest(spark, src))
+    batch = ingest_jobs.instruction_ingest(spark, src, str(tmp_path / "batch"))
+    _same(again, batch)
+    _same(sj.quarantine_table(spark, work), batch.where("routed_to = 'quarantine'"))
     store = spark.read.parquet(os.path.join(work, "store"))
     assert store.count() == store.select("client_id", "instruction_id").distinct().count()
+    _same(store.select("client_id", "instruction_id", "received_at"),
+          instruction_jobs.instruction_store_upsert(spark, src, str(tmp_path / "batch-store"))
+          .select("client_id", "instruction_id", "received_at"))
+    audit = spark.read.parquet(os.path.join(work, "audit"))
+    assert audit.count() == audit.select("instruction_id").distinct().count()
 
 
 def test_stream_breaker_windows_equal_batch_out_of_order_with_restart(spark, data_root, tmp_path):
