@@ -203,3 +203,44 @@ def write_ingest(spark: SparkSession, base_dir: str, quarantine_path: str, store
     """Run the whole ingress job and persist its quarantine, store and audit sinks."""
     write_sinks(ingest_units(spark, base_dir), read_table(spark, base_dir, "acks"), quarantine_path, store_path,
                 audit_path)
+
+
+def nonce_reuse(pre: DataFrame) -> DataFrame:
+    """Per (client_id, nonce) used more than once: uses, accepted uses and the gaps between uses.
+
+    ``pre``: delivery_id, pos, client_id, nonce, received_at of units that
+    pass the version, time and client checks.  Gaps are seconds between
+    consecutive uses in receipt order, found in windows keyed by (client,
+    nonce, day) with the day edges repaired, so a much reused pair is not
+    ordered in one task.
+    """
+    from maskspark.functions.timecols import SECONDS_PER_DAY, epoch_seconds
+    from maskspark.operators.sequence import with_neighbors
+    decided = verify.nonce_decisions(pre)
+    u = (decided.withColumn("_us", F.unix_micros("received_at"))
+         .withColumn("_bucket", F.floor(epoch_seconds("received_at") / F.lit(float(SECONDS_PER_DAY))).cast("long")))
+    u = with_neighbors(u, ["client_id", "nonce"], "_bucket", ["_us", "delivery_id", "pos"], ["_us"])
+    gap = (F.col("_us") - F.col("prev__us")) / F.lit(1_000_000.0)
+    return (u.groupBy("client_id", "nonce")
+            .agg(F.count(F.lit(1)).alias("uses"),
+                 F.sum(F.col("nonce_accepted").cast("int")).cast("bigint").alias("accepted"),
+                 F.min("received_at").alias("first_received_at"),
+                 F.max("received_at").alias("last_received_at"),
+                 F.min(gap).alias("min_gap_seconds"),
+                 F.max(gap).alias("max_gap_seconds"))
+            .where(F.col("uses") > 1)
+            .withColumn("replays", F.col("uses") - F.col("accepted")))
+
+
+def nonce_reuse_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nonces used more than once per client, with accepted uses, replays and the gaps between uses.
+
+    Short gaps with rejected uses point at replays; uses far apart that are
+    all accepted point at a client that reuses nonces.
+    """
+    units = decoded_units(spark, base_dir).where(~F.col("malformed"))
+    units = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(units)),
+                                     read_table(spark, base_dir, "connections"))
+    pre = units.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
+        "delivery_id", "pos", "client_id", "nonce", "received_at")
+    return nonce_reuse(pre)
