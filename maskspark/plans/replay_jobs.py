@@ -123,7 +123,10 @@ def request_replay(spark: SparkSession, base_dir: str, output_dir: str | None =
 def write_replay(spark: SparkSession, base_dir: str, responses_path: str, telemetry_path: str,
                  failures_path: str) -> None:
     """Persist the replay: responses (overwrite), telemetry (append), mask failures (append)."""
-    d = stage(replay_frame(spark, base_dir), "replay")
+    # Stage only what the three outputs read, not the rule arrays each row joined.
+    d = stage(replay_frame(spark, base_dir).select(
+        "request_id", "client_id", "ts", "method", "path", "latency_ms", "body", "outcome", "response_status",
+        "out_headers", "out_body", "telemetry", "mask_failed", "primary_type"), "replay")
     replay_output(d).write.mode("overwrite").parquet(responses_path)
     telemetry_of(d).write.mode("append").parquet(telemetry_path)
     failures_of(d).write.mode("append").parquet(failures_path)
