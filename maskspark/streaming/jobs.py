@@ -98,17 +98,18 @@ def _row_checks(units: DataFrame, connections: DataFrame) -> DataFrame:
 
 
 def _append_batches(stream: DataFrame, path: str, checkpoint: str,
-                    then: Callable[[DataFrame], None] | None = None) -> None:
+                    then: Callable[[DataFrame], None] | None = None, partitions: tuple[str, ...] = ()) -> None:
     """Write every micro-batch of ``stream`` to its own ``_batch`` partition of ``path``.
 
     The batch is computed once (staged) and then written; a batch that runs
     again after a restart replaces exactly its own partition, so no row is
-    written twice.  ``then`` gets the staged rows of each batch (with
-    ``_batch``) for further sinks, which must be idempotent in the same way.
+    written twice.  ``partitions`` are further partition columns in front of
+    ``_batch``.  ``then`` gets the staged rows of each batch (with ``_batch``)
+    for further sinks, which must be idempotent in the same way.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = stage(batch.withColumn("_batch", F.lit(batch_id).cast("long")), "batch")
-        _overwrite_partitions(rows, path, ["_batch"])
+        _overwrite_partitions(rows, path, [*partitions, "_batch"])
         if then is not None:
             then(rows)
 
@@ -170,7 +171,12 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
         _overwrite_partitions(_quarantine_changes(final, "units"), quarantine_path, ["_stream", "_batch"])
 
     def decision_sinks(rows: DataFrame) -> None:
-        units = spark.read.parquet(units_path).drop("_batch")
+        # Changed decisions belong to uses the watermark has not passed: only their receipt dates are read.
+        first_us = rows.agg(F.min("received_us")).first()[0]
+        if first_us is None:
+            return
+        units = spark.read.parquet(units_path).where(
+            F.col("received_date") >= F.to_date(F.timestamp_micros(F.lit(first_us)))).drop("_batch", "received_date")
         changed = units.join(rows.select("delivery_id", "pos"), ["delivery_id", "pos"], "left_semi")
         verified = stage(verified_from_parts(changed, rows.select("delivery_id", "pos", "_batch",
                                                                   F.col("accepted").alias("nonce_ok"))), "verdicts")
@@ -180,7 +186,9 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
         instruction_jobs.append_audit(instruction_jobs.audit_log(accepted, acks), f"{work_dir}/audit")
 
     checked = _row_checks(_decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)), connections)
-    _append_batches(checked, units_path, f"{work_dir}/checkpoint-units", unit_sinks if acks is not None else None)
+    checked = checked.withColumn("received_date", F.to_date("received_at"))
+    _append_batches(checked, units_path, f"{work_dir}/checkpoint-units", unit_sinks if acks is not None else None,
+                    partitions=("received_date",))
 
     pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
     pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
@@ -189,7 +197,7 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
     _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), decisions_path,
                     f"{work_dir}/checkpoint-decisions", decision_sinks if acks is not None else None)
 
-    units = _read_or_empty(spark, units_path, UNIT_SCHEMA).drop("_batch")
+    units = _read_or_empty(spark, units_path, UNIT_SCHEMA + ", received_date date").drop("_batch", "received_date")
     decisions = nonce_state.latest_decisions(_read_or_empty(spark, decisions_path, nonce_state.DECISION_SCHEMA))
     return verified_from_parts(units, decisions.select("delivery_id", "pos", F.col("accepted").alias("nonce_ok")))
 

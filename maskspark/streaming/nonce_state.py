@@ -40,7 +40,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from maskspark.functions.timecols import epoch_seconds
 from maskspark.operators.verify import NONCE_TTL_SECONDS
 
-DECISION_SCHEMA = "delivery_id long, pos int, client_id string, nonce string, accepted boolean"
+DECISION_SCHEMA = "delivery_id long, pos int, client_id string, nonce string, accepted boolean, received_us long"
 STATE_SCHEMA = ("carry long, us array<long>, secs array<long>, dids array<long>, poss array<int>, "
                 "acc array<boolean>")
 
@@ -72,7 +72,7 @@ def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
                            pdf["pos"].tolist()))
     uses = sorted(set(kept) | set(new))
     decisions, _ = fold(carry, uses)
-    changed = [(d, p, a) for (_, _, d, p), a in zip(uses, decisions) if before.get((d, p)) != a]
+    changed = [(d, p, a, us) for (us, _, d, p), a in zip(uses, decisions) if before.get((d, p)) != a]
 
     # Fold away the uses the watermark has passed; keep the rest with their decisions.
     watermark_ms = state.getCurrentWatermarkMs()
@@ -93,7 +93,8 @@ def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.setTimeoutTimestamp(max(expiry_ms, watermark_ms + 1))
     if changed:
         yield pd.DataFrame({"delivery_id": [c[0] for c in changed], "pos": [c[1] for c in changed],
-                            "client_id": client_id, "nonce": nonce, "accepted": [c[2] for c in changed]})
+                            "client_id": client_id, "nonce": nonce, "accepted": [c[2] for c in changed],
+                            "received_us": [c[3] for c in changed]})
 
 
 def stateful_nonce_decisions(uses: DataFrame, max_delay: str = "1 day") -> DataFrame:
