@@ -116,7 +116,7 @@ def _stepper(ttl_seconds: int):
 
 
 def stateful_windows(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS,
-                     max_delay: str = "1 day") -> DataFrame:
+                     max_delay: str = "1 hour") -> DataFrame:
     """Window emissions of a streaming frame of breaker events (client_id, event_id, ts, kind)."""
     prepared = (events.where(F.col("kind").isin("trip", "reset"))
                 .select("client_id", "event_id", "ts", F.unix_micros("ts").alias("ts_us"),

@@ -61,11 +61,13 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
 # ---------------------------------------------------------------------------
 
 def stream_breaker_windows(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                           max_delay: str = "1 day", max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_delay: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
     """Open windows (resets honoured) from the breaker event stream with keyed state per client.
 
     Each micro-batch appends the windows its clients' state emitted; the
-    current windows are read from those emissions.
+    current windows are read from those emissions.  State is keyed by client
+    and keeps the events of the last ``max_delay``, so the delay bounds the
+    state of a client that trips very often (default one hour).
     """
     work_dir = work_dir or scratch_path(spark, "stream-breaker")
     events = stream_table(spark, base_dir, "breaker_events", max_files_per_trigger)
