@@ -204,6 +204,22 @@ def evict(store: DataFrame, evicted: DataFrame) -> DataFrame:
             .select("client_id", "instruction_id", "written_at"))
 
 
+# Reference SQL (DuckDB dialect) of the eviction: latest stored row per pair,
+# minus the pairs whose latest acknowledgement (by acked_at, then ack_id) is 404.
+INSTRUCTION_EVICT_SQL = """
+WITH latest AS (
+  SELECT client_id, instruction_id, max(written_at) AS written_at FROM instruction_store GROUP BY client_id, instruction_id),
+ev AS (
+  SELECT client_id, instruction_id FROM (
+    SELECT client_id, instruction_id, http_status,
+           row_number() OVER (PARTITION BY client_id, instruction_id ORDER BY acked_at DESC, ack_id DESC) AS rn
+    FROM acks)
+  WHERE rn = 1 AND http_status = 404)
+SELECT l.client_id, l.instruction_id, l.written_at FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM ev WHERE ev.client_id = l.client_id AND ev.instruction_id = l.instruction_id)
+"""
+
+
 def instruction_evict(spark: SparkSession, base_dir: str) -> DataFrame:
     store = read_table(spark, base_dir, "instruction_store")
     return evict(store, eviction_list(read_table(spark, base_dir, "acks")))
