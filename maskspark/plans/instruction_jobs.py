@@ -159,6 +159,32 @@ def default_store_moment(store: DataFrame) -> int:
     return store.agg(F.max(epoch_seconds("written_at"))).first()[0]
 
 
+# Reference SQL (DuckDB dialect) of the instructions in force at the default
+# moment (the latest write, whole seconds): latest readable object per pair,
+# numbers read by their leading sign and digits, list lengths over objects.
+ACTIVE_INSTRUCTIONS_AT_SQL = r"""
+WITH a AS (SELECT floor(max(epoch_us(written_at)) / 1e6)::BIGINT AS as_of FROM instruction_store),
+l AS (
+  SELECT s.client_id, s.instruction_id, s.value FROM instruction_store s, a
+  WHERE floor(epoch_us(s.written_at) / 1e6) <= a.as_of
+  QUALIFY row_number() OVER (PARTITION BY s.client_id, s.instruction_id
+                             ORDER BY s.written_at DESC, s.value DESC NULLS LAST) = 1),
+o AS (
+  SELECT client_id, instruction_id, try_cast(value AS JSON) AS j FROM l
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(try_cast(value AS JSON)) = 'OBJECT'),
+f AS (
+  SELECT client_id, instruction_id,
+         coalesce(try_cast(nullif(regexp_extract(j->>'$.priority', '^\s*([+-]?[0-9]+)', 1), '') AS INTEGER),
+                  CASE WHEN j->>'$.priority' IS NULL THEN 100 ELSE 0 END) AS priority,
+         coalesce(try_cast(nullif(regexp_extract(j->>'$.effective_at', '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0) AS effective_at,
+         coalesce(try_cast(nullif(regexp_extract(j->>'$.expires_at', '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT), 0) AS expires_at,
+         len(list_filter(coalesce(try_cast(j->'$.mask_rules' AS JSON[]), []), lambda x: json_type(x) = 'OBJECT'))::INTEGER AS n_mask_rules,
+         len(list_filter(coalesce(try_cast(j->'$.route_blocks' AS JSON[]), []), lambda x: json_type(x) = 'OBJECT'))::INTEGER AS n_route_blocks
+  FROM o)
+SELECT f.* FROM f, a WHERE f.effective_at <= a.as_of AND a.as_of <= f.expires_at
+"""
+
+
 def active_instructions_at(spark: SparkSession, base_dir: str, as_of: int | None = None) -> DataFrame:
     """Instructions in force per client at ``as_of`` (epoch seconds; default: time of the dump)."""
     store = read_table(spark, base_dir, "instruction_store")
