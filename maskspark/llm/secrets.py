@@ -29,6 +29,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}+"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_]{9,}+(?![A-Za-z0-9+/=-])"
 # Natural logarithm of the likelihood ratio from which a run counts as a secret.
 MIN_RATIO = 12.0
+# Weight, in pairs, of a character's overall share against its share after the one before.
+BACK_OFF = 5.0
 # Texts that the samples are taken from, at most.
 FIT_TEXTS = 20_000
 MARKER = "[SECRET]"
@@ -46,7 +48,7 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", fit_texts: int = F
     """Strings labelled random or ordinary, taken from at most ``fit_texts`` texts chosen by hash.
 
     Values that the fixed patterns find are random strings; long words are
-    ordinary identifiers.
+    ordinary identifiers, as they stand and in capitals.
     """
     total = docs.count()
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
@@ -56,15 +58,16 @@ def labelled_samples(docs: DataFrame, text_col: str = "text", fit_texts: int = F
                       F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     return texts.select(F.explode(F.concat(
         F.transform(F.filter(values, lambda v: F.length(v) >= 16), lambda v: F.struct(v.alias("value"), F.lit(True).alias("random"))),
-        F.transform(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)),
-                    lambda v: F.struct(v.alias("value"), F.lit(False).alias("random"))))).alias("s")).select("s.*")
+        F.flatten(F.transform(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0)), lambda v: F.array(
+            F.struct(v.alias("value"), F.lit(False).alias("random")),
+            F.struct(F.upper(v).alias("value"), F.lit(False).alias("random"))))))).alias("s")).select("s.*")
 
 
 def train(samples: DataFrame) -> list[float]:
     """Logarithm of the likelihood ratio for each pair of ASCII characters, at ``128 * first + second``.
 
-    ``samples`` has the columns ``value`` and ``random``.  Counts start at one
-    half, so unseen pairs stay possible; without samples of both kinds every ratio is 0.
+    ``samples`` has the columns ``value`` and ``random``.  Pairs seen seldom are
+    smoothed, so every pair stays possible; without samples of both kinds every ratio is 0.
     """
     codes = F.transform(F.split("value", ""), lambda c: F.ascii(c))
     pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
@@ -76,10 +79,13 @@ def train(samples: DataFrame) -> list[float]:
     if not table[True] or not table[False]:
         return ratios
     chars = [c for c in range(128) if chr(c).isalnum() or chr(c) in "+/_=-"]
+    # How often each character comes at all stands in for what is not known about it after a certain other.
+    alone = {kind: {b: sum(seen.get(a * 128 + b, 0) for a in chars) + 0.5 for b in chars} for kind, seen in table.items()}
     for a in chars:
-        row = {kind: sum(table[kind].get(a * 128 + b, 0) for b in chars) + len(chars) / 2 for kind in table}
+        row = {kind: sum(seen.get(a * 128 + b, 0) for b in chars) for kind, seen in table.items()}
         for b in chars:
-            chance = {kind: (table[kind].get(a * 128 + b, 0) + 0.5) / row[kind] for kind in table}
+            chance = {kind: (table[kind].get(a * 128 + b, 0) + BACK_OFF * alone[kind][b] / sum(alone[kind].values()))
+                      / (row[kind] + BACK_OFF) for kind in table}
             ratios[a * 128 + b] = round(math.log(chance[True] / chance[False]), 4)
     return ratios
 
