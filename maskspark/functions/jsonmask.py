@@ -34,8 +34,8 @@ from pyspark.sql.functions import pandas_udf
 from maskspark.functions.patterns import compile_delimited
 
 MAX_DEPTH = 20
-MAX_DECODE_DEPTH = 512
 REDACTED = "[REDACTED]"
+WHOLE_FROM, WHOLE_TO = 1e15, 1e17
 PUBLISHED_CARD_PREFIX = "XXXX-XXXX-XXXX-"
 
 MASK_RESULT_TYPE = T.StructType([
@@ -129,27 +129,6 @@ class RuleSet:
         return found
 
 
-def _depth_exceeds(text: str, limit: int) -> bool:
-    depth, in_str, esc = 0, False, False
-    for ch in text:
-        if in_str:
-            if esc:
-                esc = False
-            elif ch == "\\":
-                esc = True
-            elif ch == '"':
-                in_str = False
-        elif ch == '"':
-            in_str = True
-        elif ch in "[{":
-            depth += 1
-            if depth > limit:
-                return True
-        elif ch in "]}":
-            depth -= 1
-    return False
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -158,11 +137,9 @@ def decode(text: str | None):
     """Decoded JSON container of text, or None when the text is not maskable."""
     if text is None or text == "":
         return None
-    if _depth_exceeds(text, MAX_DECODE_DEPTH):
-        return None
     try:
         value = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
     if not isinstance(value, (dict, list)):
         return None
@@ -239,22 +216,27 @@ def _encode_into(value, parts: list[str]) -> None:
         if -(2 ** 63) <= value < 2 ** 63:
             parts.append(str(value))
         else:
-            _encode_into(float(value), parts)
+            try:
+                _encode_into(float(value), parts)
+            except OverflowError as exc:
+                raise _Unencodable() from exc
     elif isinstance(value, float):
         if math.isnan(value) or math.isinf(value):
             raise _Unencodable()
-        parts.append(float_text(value))
+        # Whole numbers are written out further than when they are cast to text.
+        whole = WHOLE_FROM <= abs(value) < WHOLE_TO and value == int(value)
+        parts.append(str(int(value)) if whole else float_text(value))
     else:
         parts.append(json.dumps(value, ensure_ascii=False))
 
 
 def mask_document(text: str | None, rules: RuleSet, profile: str = "code") -> tuple:
     """(text, masked, failed, hits) for one JSON text."""
-    value = decode(text)
-    if value is None or not rules.rules:
-        return text, False, False, []
     hits: list[int] = []
     try:
+        value = decode(text)
+        if value is None or not rules.rules:
+            return text, False, False, []
         out = encode(walk(value, rules, 0, profile, hits))
     except (_Unencodable, RecursionError):
         return None, False, True, []
@@ -288,8 +270,11 @@ def mask_json_published_udf(texts: pd.Series, rules_json: pd.Series) -> pd.DataF
 
 
 def walk_keys(text: str | None) -> list[str]:
-    """Distinct keys met walking a maskable JSON text (object keys and list indexes)."""
-    value = decode(text)
+    """Distinct keys met walking a maskable JSON text (object keys and list indexes); none when it is nested too deep."""
+    try:
+        value = decode(text)
+    except RecursionError:
+        return []
     if value is None:
         return []
     seen: dict[str, None] = {}

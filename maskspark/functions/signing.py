@@ -84,18 +84,18 @@ class _Canon:
 
     @staticmethod
     def string(s: str) -> str:
-        return json.dumps(s, ensure_ascii=True).replace("/", "\\/")
+        # Only non-ASCII characters are escaped: DEL stays as it is.
+        return '"' + "\x7f".join(json.dumps(part)[1:-1] for part in s.split("\x7f")).replace("/", "\\/") + '"'
 
 
 def canonical_json_text(text: str | None) -> str | None:
-    """Canonical payload JSON of a JSON text (None when it does not parse)."""
+    """Canonical payload JSON of a JSON text; None when it does not parse or is nested too deep to write."""
     if text is None:
         return None
     try:
-        value = json.loads(text)
-    except (ValueError, RecursionError):
+        return _Canon.encode(json.loads(text))
+    except (ValueError, OverflowError, RecursionError):
         return None
-    return _Canon.encode(value)
 
 
 @pandas_udf(T.StringType())

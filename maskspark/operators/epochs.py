@@ -15,28 +15,63 @@ from pyspark.sql import functions as F
 
 from maskspark.functions.timecols import SECONDS_PER_DAY
 from maskspark.operators import rules as rl
-from maskspark.operators.intervals import point_in_interval_join
-from maskspark.operators.sequence import with_neighbors
+from maskspark.operators.intervals import bucket_of, explode_buckets, point_in_interval_join
+from maskspark.operators.sequence import with_neighbors, with_run_ids
 
 EPOCH_KEYS = ["client_id", "epoch_start", "epoch_end"]
 
 
-def epoch_members(intervals: DataFrame) -> DataFrame:
+# Ends beyond this second are cut to it, so that the second after an end can still be written.
+LAST_SECOND = 2 ** 63 - 2
+
+
+def _changes(intervals: DataFrame) -> DataFrame:
+    """Per client each second at which the set in force may change, with what it gains or loses there."""
+    masks = (F.size("inst.mask_rules") > 0).cast("long")
+    starts = intervals.select("client_id", F.col("lo").alias("b"), F.lit(1).cast("long").alias("_n"), masks.alias("_masks"))
+    ends = intervals.select("client_id", (F.least("hi", F.lit(LAST_SECOND)) + 1).alias("b"),
+                            F.lit(-1).cast("long").alias("_n"), (-masks).alias("_masks"))
+    return (starts.unionByName(ends).groupBy("client_id", "b").agg(F.sum("_n").alias("_n"), F.sum("_masks").alias("_masks"))
+            .withColumn("_bucket", F.floor(F.col("b") / F.lit(float(SECONDS_PER_DAY))).cast("long")))
+
+
+def epoch_counts(intervals: DataFrame) -> DataFrame:
+    """Every epoch with instructions in force: n_active and has_mask_rules, by running sums over the changes.
+
+    ``intervals`` as in :func:`epoch_members`; the work does not depend on how long an instruction is valid.
+    """
+    epochs = with_neighbors(_changes(intervals), ["client_id"], "_bucket", ["b"], ["b"])
+    for change, total in (("_n", "n_active"), ("_masks", "_with_masks")):
+        epochs = with_run_ids(epochs, ["client_id"], "_bucket", ["b"], change, total)
+    return epochs.where(F.col("n_active") > 0).select(
+        "client_id", F.col("b").alias("epoch_start"), F.col("next_b").alias("epoch_end"),
+        F.col("n_active").cast("int").alias("n_active"), (F.col("_with_masks") > 0).alias("has_mask_rules"))
+
+
+def epoch_members(intervals: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """(epoch, instruction) rows from instruction ranges.
 
     ``intervals``: client_id, instruction_id, lo, hi (inclusive seconds), inst.
     Output: client_id, epoch_start, epoch_end (exclusive), instruction_id, inst,
     for epochs with at least one instruction in force.
+
+    With ``points`` (client_id and a second ``t``) only epochs that hold a point
+    are given, and ranges are cut to the time the points span.
     """
-    bounds = (intervals.select("client_id", F.col("lo").alias("b"))
-              .unionByName(intervals.select("client_id", (F.col("hi") + 1).alias("b")))
-              .distinct()
-              .withColumn("_bucket", F.floor(F.col("b") / F.lit(float(SECONDS_PER_DAY))).cast("long")))
-    bounds = with_neighbors(bounds, ["client_id"], "_bucket", ["b"], ["b"])
+    if points is not None:
+        first, last = points.agg(F.min("t"), F.max("t")).first()
+        intervals = (intervals.withColumn("lo", F.greatest("lo", F.lit(first).cast("long")))
+                     .withColumn("hi", F.least("hi", F.lit(last).cast("long"))).where(F.col("lo") <= F.col("hi")))
+    bounds = with_neighbors(_changes(intervals), ["client_id"], "_bucket", ["b"], ["b"])
     segments = (bounds.where(F.col("next_b").isNotNull())
                 .select("client_id", F.col("b").alias("epoch_start"), F.col("next_b").alias("epoch_end")))
+    if points is not None:
+        wanted = points.select(F.col("client_id").alias("_client"), "t", bucket_of(F.col("t"), SECONDS_PER_DAY).alias("_day")).distinct()
+        segments = (explode_buckets(segments, "epoch_start", "epoch_end", SECONDS_PER_DAY)
+                    .join(wanted, F.expr("client_id = _client and _bucket = _day and epoch_start <= t and t < epoch_end"), "left_semi")
+                    .select("client_id", "epoch_start", "epoch_end").distinct())
     iv = intervals.select("client_id", "instruction_id", F.col("lo").alias("_lo"),
-                          (F.col("hi") + 1).alias("_hi_excl"), "inst")
+                          (F.least("hi", F.lit(LAST_SECOND)) + 1).alias("_hi_excl"), "inst")
     members = point_in_interval_join(segments, iv, ["client_id"], "epoch_start", "_lo", "_hi_excl",
                                      SECONDS_PER_DAY, how="inner")
     return members.select(*EPOCH_KEYS, "instruction_id", "inst")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskspark.sources.envelopes import STRICT_JSON, php_int
+from maskspark.sources.envelopes import json_items, json_object_map, php_int
 
 DEFAULT_PRIORITY = 100
 _MAP = "map<string,string>"
@@ -33,15 +33,12 @@ ROUTE_BLOCK_TYPE = ("struct<blocked_routes:array<struct<method:string,path:strin
 
 
 def _obj(text: Column) -> Column:
-    return F.from_json(text, _MAP, STRICT_JSON)
+    return json_object_map(text)
 
 
 def _obj_list(text: Column) -> Column:
-    """JSON list text -> array<map<string,string>>, dropping items that are not objects."""
-    items = F.from_json(text, "array<string>", STRICT_JSON)
-    maps = F.transform(items, lambda x: F.when(
-        F.startswith(F.schema_of_variant(F.try_parse_json(x)), F.lit("OBJECT")), _obj(x)))
-    return F.filter(maps, lambda m: m.isNotNull())
+    """JSON list text -> array<map<string,string>>; items that are not objects are null, so positions stay."""
+    return F.transform(json_items(text), _obj)
 
 
 def _get(m: Column, key: str) -> Column:
@@ -57,11 +54,11 @@ def _mask_rule(m: Column, inherited_rule_id: Column | None = None) -> Column:
         elif MASK_RULE_DEFAULTS[name] is not None:
             v = F.coalesce(v, F.lit(MASK_RULE_DEFAULTS[name]))
         fields.append(v.alias(name))
-    return F.struct(*fields)
+    return F.when(m.isNotNull(), F.struct(*fields))
 
 
 def _route_block(m: Column) -> Column:
-    routes = F.transform(_obj_list(_get(m, "blocked_routes")),
+    routes = F.transform(F.filter(_obj_list(_get(m, "blocked_routes")), lambda r: r.isNotNull()),
                          lambda r: F.struct(_get(r, "method").alias("method"), _get(r, "path").alias("path")))
     status = F.when(_get(m, "response_status").isNotNull(), php_int(_get(m, "response_status")).try_cast("int"))
     return F.struct(F.coalesce(routes, F.array().cast("array<struct<method:string,path:string>>")).alias("blocked_routes"),
@@ -157,8 +154,7 @@ def _stored_instruction(m: Column, mask_items: Column, block_items: Column) -> C
 
 
 def _stored_map(value: Column) -> Column:
-    is_object = F.startswith(F.schema_of_variant(F.try_parse_json(value)), F.lit("OBJECT"))
-    return F.when(is_object, _obj(value))
+    return _obj(value)
 
 
 def decode_stored_value(value: Column) -> Column:

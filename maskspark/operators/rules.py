@@ -55,6 +55,7 @@ def stored_rules(store: DataFrame) -> DataFrame:
     latest = ins.latest_store_rows(store).where(F.col("inst").isNotNull())
     return (latest.select("client_id", "instruction_id", F.col("inst.priority").alias("priority"),
                           F.posexplode("inst.mask_rules").alias("rule_pos", "r"))
+            .where(F.col("r").isNotNull())
             .select("client_id", "instruction_id", "priority", F.col("rule_pos").cast("int").alias("rule_pos"),
                     *[F.col("r." + f).alias(f) for f in RULE_FIELDS]))
 
@@ -67,6 +68,7 @@ def resolve(active: DataFrame, group_keys: list[str]) -> DataFrame:
     """
     exploded = (active.select(*group_keys, "instruction_id", F.col("inst.priority").alias("priority"),
                               F.posexplode("inst.mask_rules").alias("rule_pos", "r"))
+                .where(F.col("r").isNotNull())
                 .select(*group_keys, "instruction_id", "priority", F.col("rule_pos").cast("int").alias("rule_pos"),
                         *[F.col("r." + f).alias(f) for f in RULE_FIELDS]))
     exploded = with_rule_regex(exploded)
@@ -117,23 +119,23 @@ def first_route(routes: Column, method: Column, path: Column) -> Column:
 def header_entries(active: DataFrame, group_keys: list[str]) -> DataFrame:
     """Merged injected headers per group and exact name: largest (priority, id) wins."""
     ent = active.select(*group_keys, "instruction_id", F.col("inst.priority").alias("priority"),
-                        F.explode("inst.headers").alias("name", "value"))
+                        F.posexplode("inst.headers").alias("position", "name", "value"))
     return (ent.groupBy(*group_keys, "name")
-            .agg(F.max_by(F.struct("value", "instruction_id", "priority"),
+            .agg(F.max_by(F.struct("value", "instruction_id", "priority", "position"),
                           F.struct("priority", "instruction_id")).alias("_w"))
-            .select(*group_keys, "name", F.col("_w.value").alias("value"),
-                    F.col("_w.instruction_id").alias("instruction_id"), F.col("_w.priority").alias("priority")))
+            .select(*group_keys, "name", F.col("_w.value").alias("value"), F.col("_w.instruction_id").alias("instruction_id"),
+                    F.col("_w.priority").alias("priority"), F.col("_w.position").alias("position")))
 
 
 def header_map(active: DataFrame, group_keys: list[str]) -> DataFrame:
     """Header map per group to set on responses, one name per case-folded name.
 
     Names that differ only in case keep the one from the larger
-    (priority, instruction_id).
+    (priority, instruction_id), within one instruction the last one listed.
     """
     merged = header_entries(active, group_keys)
     folded = (merged.groupBy(*group_keys, F.lower("name").alias("_lname"))
-              .agg(F.max_by(F.struct("name", "value"), F.struct("priority", "instruction_id")).alias("_h")))
+              .agg(F.max_by(F.struct("name", "value"), F.struct("priority", "instruction_id", "position")).alias("_h")))
     return (folded.groupBy(*group_keys)
             .agg(F.map_from_entries(F.collect_list(F.struct(F.col("_h.name"), F.col("_h.value")))).alias("inject")))
 

@@ -39,6 +39,7 @@ def mask_rule_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     acc = accepted_instructions(spark, base_dir)
     return (acc.select("delivery_id", "pos", F.col("inst.instruction_id").alias("instruction_id"),
                        F.posexplode("inst.mask_rules").alias("rule_pos", "r"))
+            .where(F.col("r").isNotNull())
             .select("delivery_id", "pos", "instruction_id", F.col("rule_pos").cast("int").alias("rule_pos"),
                     *[F.col("r." + f).alias(f) for f in ins.MASK_RULE_FIELDS]))
 

@@ -45,9 +45,10 @@ def replay_output(d: DataFrame) -> DataFrame:
                     F.col("out_body").alias("body"), "telemetry")
 
 
-def replay_epochs(store: DataFrame) -> DataFrame:
-    """Compiled epochs of the store dump, honouring when each version was written."""
-    members = stage(ep.epoch_members(stage(ins.active_intervals(store))))
+def replay_epochs(store: DataFrame, requests: DataFrame) -> DataFrame:
+    """Compiled epochs of the store dump that some request falls into, honouring when each version was written."""
+    points = stage(requests.select("client_id", epoch_seconds("ts").alias("t")).distinct(), "request-times")
+    members = stage(ep.epoch_members(stage(ins.active_intervals(store)), points))
     return stage(ep.compiled_epochs(members))
 
 
@@ -105,7 +106,8 @@ def replay_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True)
     windows = None
     if with_breaker:
         windows = stage(breaker.open_windows(read_table(spark, base_dir, "breaker_events"), with_resets=True))
-    return decide(read_table(spark, base_dir, "requests"), replay_epochs(store), windows)
+    requests = read_table(spark, base_dir, "requests")
+    return decide(requests, replay_epochs(store, requests), windows)
 
 
 def request_replay(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +131,9 @@ def write_replay(spark: SparkSession, base_dir: str, responses_path: str, teleme
         "out_headers", "out_body", "telemetry", "mask_failed", "primary_type"), "replay")
     replay_output(d).write.mode("overwrite").parquet(responses_path)
     telemetry_of(d).write.mode("append").parquet(telemetry_path)
-    failures_of(d).write.mode("append").parquet(failures_path)
+    # The record of failures names the request and a hash: the body itself holds personal data.
+    (failures_of(d).withColumn("body_sha256", F.sha2(F.col("unmasked_body"), 256)).drop("unmasked_body")
+     .write.mode("append").parquet(failures_path))
 
 
 def request_block_phase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,8 +153,8 @@ def route_block_first(spark: SparkSession, base_dir: str) -> DataFrame:
     ``blocked = false`` and null status and instruction id.
     """
     store = read_table(spark, base_dir, "instruction_store")
-    req = with_epoch(read_table(spark, base_dir, "requests").select("request_id", "client_id", "ts", "method", "path"),
-                     replay_epochs(store))
+    requests = read_table(spark, base_dir, "requests").select("request_id", "client_id", "ts", "method", "path")
+    req = with_epoch(requests, replay_epochs(store, requests))
     route = F.when(F.col("_active"), rl.first_route(F.col("routes"), F.col("method"), F.col("path")))
     req = req.withColumn("_route", route)
     blocked = F.col("_route").isNotNull()

@@ -76,9 +76,9 @@ def ship_package(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for checkpoints and written intermediate tables.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (local runs, tests) a fresh local folder is
-    created and registered.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``,
+    without which an error is raised.  Local runs that name none get a fresh
+    local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -88,6 +88,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(current)
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share: intermediate tables are written there")
     local = tempfile.mkdtemp(prefix="maskspark-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

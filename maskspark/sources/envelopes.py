@@ -24,15 +24,19 @@ _MAP = "map<string,string>"
 
 
 def json_object_map(text) -> Column:
-    """Parse text as a JSON object into map<string,string>; null when it is not one."""
+    """Parse text as a JSON object into map<string,string>; null when it is not one.
+
+    Of a repeated key the last value counts.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    is_object = F.startswith(F.schema_of_variant(F.try_parse_json(c)), F.lit("OBJECT"))
-    return F.when(is_object, F.from_json(c, _MAP, STRICT_JSON))
+    # Read as the only item of a list, text behind the object is an error instead of being left unread.
+    items = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{_MAP}>", STRICT_JSON)
+    return F.map_from_entries(F.map_entries(F.when(F.size(items) == 1, F.get(items, F.lit(0)))))
 
 
 def is_json_object(text) -> Column:
     c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json(c)), F.lit("OBJECT")), F.lit(False))
+    return json_object_map(c).isNotNull()
 
 
 def poll_items(raw) -> Column:
@@ -41,14 +45,22 @@ def poll_items(raw) -> Column:
     Null when the raw text is not an object or the field is not a list.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    v = F.try_parse_json(c)
-    as_text = F.from_json(F.try_element_at(json_object_map(c), F.lit("instructions")),
-                          "array<string>", STRICT_JSON)
-    as_variant = F.try_variant_get(v, "$.instructions", "array<variant>")
-    is_list = F.startswith(F.schema_of_variant(F.try_variant_get(v, "$.instructions", "variant")), F.lit("ARRAY"))
-    items = F.arrays_zip(as_text.alias("text"), F.transform(
-        as_variant, lambda x: F.startswith(F.schema_of_variant(x), F.lit("OBJECT"))).alias("is_object"))
-    return F.when(is_list & F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), items)
+    listed = F.try_element_at(json_object_map(c), F.lit("instructions"))
+    quoted = F.schema_of_variant(F.try_variant_get(F.try_parse_json(c), "$.instructions", "variant")) == "STRING"
+    return F.when(~F.coalesce(quoted, F.lit(False)), F.zip_with(
+        F.from_json(listed, "array<string>", STRICT_JSON), json_items(listed),
+        lambda text, item: F.struct(text.alias("text"), is_json_object(item).alias("is_object"))))
+
+
+def json_items(text: Column) -> Column:
+    """Items of a JSON list as array<string>, each judged on its own; null when the text is not a list.
+
+    An item that is itself text keeps its quotes, so that text which looks like an object is not taken for one.
+    """
+    plain = F.from_json(text, "array<string>", STRICT_JSON)
+    typed = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    return F.when(F.startswith(F.ltrim(text), F.lit("[")), F.when(typed.isNull(), plain).otherwise(F.zip_with(
+        plain, typed, lambda p, v: F.when(F.schema_of_variant(v) == "STRING", F.to_json(v)).otherwise(p))))
 
 
 def message_units(envelopes: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def decode_envelope(units: DataFrame) -> DataFrame:
     payload re-encoded as compact JSON in received key order ('[]' if missing).
     Malformed units keep null fields.
     """
-    m = F.from_json(F.col("unit"), _MAP, STRICT_JSON)
+    m = json_object_map("unit")
     cols = [F.when(~F.col("malformed"), F.coalesce(F.try_element_at(F.col("_m"), F.lit(name)), F.lit(""))).alias(name)
             for name in ENVELOPE_TEXT_FIELDS]
     issued = F.when(~F.col("malformed"), php_int(F.try_element_at(F.col("_m"), F.lit("issued_at"))))

@@ -21,9 +21,11 @@ client replaces the windows of earlier ones from its own boundary on, so the
 current windows are, per emission, those that start before the smallest
 boundary of the later emissions (:func:`current_windows`).  Events the
 watermark has passed are folded into ``carry``; when the watermark passes
-the end of the carried window and no events are kept, an event-time timer
-drops the state.  Events later than the watermark delay are not passed to
-the state by the stream engine.
+the end of the carried window and no events are kept, a timer drops the
+state.  The engine does not hand over events that arrive after the watermark
+has passed their time.  Marker rows therefore count the events taken; clients
+with fewer of them than the table of events holds are computed anew by the
+batch rule.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from maskspark.functions.timecols import MICROS_PER_SECOND
-from maskspark.operators.breaker import DEFAULT_TTL_SECONDS
+from maskspark.operators.breaker import DEFAULT_TTL_SECONDS, open_windows
+from maskspark.session import stage
 
 WINDOW_SCHEMA = "client_id string, window_start long, window_end long, trips long, boundary long"
 STATE_SCHEMA = ("carry_start long, carry_last long, carry_trips long, "
@@ -90,7 +93,7 @@ def _stepper(ttl_seconds: int):
             closed, open_w = fold_windows(carry, events, ttl_us)
             windows = closed + ([(open_w[0], open_w[1] + ttl_us, open_w[2])] if open_w is not None else [])
             rows = [(client_id, s, e, n, boundary) for s, e, n in windows]
-            rows.append((client_id, None, None, None, boundary))
+            rows.append((client_id, None, None, len(new), boundary))
 
         # Fold away the events the watermark has passed.
         cut = 0
@@ -110,7 +113,7 @@ def _stepper(ttl_seconds: int):
             state.setTimeoutTimestamp(max(horizon // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         if rows:
             out = pd.DataFrame(rows, columns=["client_id", "window_start", "window_end", "trips", "boundary"])
-            yield out.astype({"window_start": "Int64", "window_end": "Int64", "trips": "Int64", "boundary": "int64"})
+            yield out.astype({"window_start": "Int64", "window_end": "Int64", "trips": "Int64", "boundary": "Int64"})
 
     return step
 
@@ -127,8 +130,23 @@ def stateful_windows(events: DataFrame, ttl_seconds: int = DEFAULT_TTL_SECONDS,
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def current_windows(emissions: DataFrame, version: str = "_batch") -> DataFrame:
-    """The windows in force: each emission's windows before the smallest boundary of later emissions."""
+def current_windows(emissions: DataFrame, events: DataFrame, version: str = "_batch") -> DataFrame:
+    """The windows in force: each emission's windows before the smallest boundary of later emissions.
+
+    Clients with late events get the batch rule's windows over ``events``, the table of all events so far.
+    """
+    taken = emissions.where(F.col("window_start").isNull()).groupBy("client_id").agg(F.sum("trips").alias("taken"))
+    held = events.where(F.col("kind").isin("trip", "reset")).groupBy("client_id").agg(F.count("*").alias("held"))
+    late = stage(held.join(taken, "client_id", "left").where(F.coalesce("taken", F.lit(0)) < F.col("held"))
+                 .select("client_id"), "late")
+    if late.isEmpty():
+        return _emitted_windows(emissions, version)
+    again = open_windows(events.join(late, "client_id", "left_semi"), with_resets=True)
+    return _emitted_windows(emissions.join(late, "client_id", "left_anti"), version).unionByName(
+        again.select("client_id", "window_start", "window_end", "trips"))
+
+
+def _emitted_windows(emissions: DataFrame, version: str) -> DataFrame:
     marks = emissions.where(F.col("window_start").isNull()).select("client_id", version, "boundary")
     later = Window.partitionBy("client_id").orderBy(version).rowsBetween(1, Window.unboundedFollowing)
     marks = marks.withColumn("_next", F.min("boundary").over(later)).drop("boundary")

@@ -7,8 +7,9 @@ micro-batch only touches the keys it carries:
 * breaker windows per client (:mod:`maskspark.streaming.breaker_state`).
 
 Both follow event time, not arrival: state keeps the rows the watermark has
-not passed, so rows that arrive out of order (within the watermark delay)
-revise earlier output, and each batch appends only what changed.  The final
+not passed, so rows that arrive out of order revise earlier output, and each
+batch appends only what changed.  Keys with rows that arrive later still are
+computed again from the stored rows by the batch rule.  The final
 tables are read from those appends (last decision per unit, windows per
 emission).  Every sink writes a micro-batch to its own ``_batch`` partition,
 which a batch run again after a restart replaces, and the stream checkpoints
@@ -73,7 +74,8 @@ def stream_breaker_windows(spark: SparkSession, base_dir: str, work_dir: str | N
     events = stream_table(spark, base_dir, "breaker_events", max_files_per_trigger)
     path = f"{work_dir}/windows"
     _append_batches(breaker_state.stateful_windows(events, max_delay=max_delay), path, f"{work_dir}/checkpoint")
-    return breaker_state.current_windows(_read_or_empty(spark, path, breaker_state.WINDOW_SCHEMA))
+    return breaker_state.current_windows(_read_or_empty(spark, path, breaker_state.WINDOW_SCHEMA),
+                                         read_table(spark, base_dir, "breaker_events"))
 
 
 # ---------------------------------------------------------------------------
@@ -84,6 +86,18 @@ def _decoded(batch: DataFrame) -> DataFrame:
     return decode_envelope(message_units(batch))
 
 
+def _nonce_uses(deliveries: DataFrame, connections: DataFrame) -> DataFrame:
+    """Units whose nonce counts: those that pass the version, time and client checks."""
+    units = _decoded(deliveries).where(~F.col("malformed"))
+    units = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(units)), connections)
+    return _checked_uses(units)
+
+
+def _checked_uses(units: DataFrame) -> DataFrame:
+    return units.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
+        "delivery_id", "pos", "client_id", "nonce", "received_at")
+
+
 def _row_checks(units: DataFrame, connections: DataFrame) -> DataFrame:
     """Checks of a unit that need no other unit: version, time, client and signature.
 
@@ -159,8 +173,9 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
     (their verdict is final); for units whose replay decision changed, the
     second stream appends their verdict to the quarantine table, merges
     accepted instructions into the store (last receipt wins) and appends new
-    instruction ids to the audit log.  :func:`quarantine_table` reads the
-    current quarantine.
+    instruction ids to the audit log.  When decisions were revised afterwards,
+    the sinks are written anew at the end of the run.  :func:`quarantine_table`
+    reads the current quarantine.
     """
     connections = stage(read_table(spark, base_dir, "connections"), "connections")
     units_path, decisions_path = f"{work_dir}/units", f"{work_dir}/decisions"
@@ -192,16 +207,35 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
     _append_batches(checked, units_path, f"{work_dir}/checkpoint-units", unit_sinks if acks is not None else None,
                     partitions=("received_date",))
 
-    pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
-    pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
-    pre = pre.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
-        "delivery_id", "pos", "client_id", "nonce", "received_at")
+    pre = _nonce_uses(stream_table(spark, base_dir, "envelopes", max_files_per_trigger), connections)
     _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), decisions_path,
                     f"{work_dir}/checkpoint-decisions", decision_sinks if acks is not None else None)
 
     units = _read_or_empty(spark, units_path, UNIT_SCHEMA + ", received_date date").drop("_batch", "received_date")
-    decisions = nonce_state.latest_decisions(_read_or_empty(spark, decisions_path, nonce_state.DECISION_SCHEMA))
-    return verified_from_parts(units, decisions.select("delivery_id", "pos", F.col("accepted").alias("nonce_ok")))
+    changes = _read_or_empty(spark, decisions_path, nonce_state.DECISION_SCHEMA)
+    decisions = nonce_state.latest_decisions(changes, _checked_uses(units))
+    verified = verified_from_parts(units, decisions.select("delivery_id", "pos", F.col("accepted").alias("nonce_ok")))
+    late = nonce_state.late_pairs(changes, _checked_uses(units))
+    if acks is not None and not (_revised(changes).isEmpty() and late.isEmpty()):
+        verified = stage(verified, "verified")
+        _settle_sinks(verified, acks, work_dir)
+    return verified
+
+
+def _revised(changes: DataFrame) -> DataFrame:
+    """Units whose decision changed after it was written to the sinks."""
+    return changes.groupBy("delivery_id", "pos").agg(F.count_distinct("accepted").alias("n")).where(F.col("n") > 1)
+
+
+def _settle_sinks(verified: DataFrame, acks: DataFrame, work_dir: str) -> None:
+    """Write the sinks anew from the final verdicts: what an earlier batch accepted wrongly is taken back."""
+    final = verified.where(~F.coalesce(F.col("reason").isin(*ROW_LOCAL_REASONS), F.lit(False)))
+    _overwrite_partitions(_quarantine_changes(final.withColumn("_batch", F.lit(0).cast("long")), "settled"),
+                          f"{work_dir}/quarantine", ["_stream", "_batch"])
+    accepted = ingest_jobs.accepted_instructions_of(verified)
+    instruction_jobs.store_merge(accepted).write.mode("overwrite").parquet(f"{work_dir}/store")
+    audit = instruction_jobs.audit_log(accepted, acks).withColumn("received_date", F.to_date("received_at"))
+    audit.write.mode("overwrite").partitionBy("received_date").parquet(f"{work_dir}/audit")
 
 
 def quarantine_table(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -250,13 +284,11 @@ def stream_nonce_dedup(spark: SparkSession, base_dir: str, work_dir: str | None
     """Replay decisions over the message stream from keyed nonce state (last decision per unit)."""
     work_dir = work_dir or scratch_path(spark, "stream-nonce")
     connections = stage(read_table(spark, base_dir, "connections"), "connections")
-    pre = _decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)).where(~F.col("malformed"))
-    pre = verify.with_client_check(verify.with_freshness_check(verify.with_protocol_check(pre)), connections)
-    pre = pre.where(F.col("version_ok") & F.col("fresh_ok") & F.col("client_ok")).select(
-        "delivery_id", "pos", "client_id", "nonce", "received_at")
+    pre = _nonce_uses(stream_table(spark, base_dir, "envelopes", max_files_per_trigger), connections)
     path = f"{work_dir}/decisions"
     _append_batches(nonce_state.stateful_nonce_decisions(pre, max_delay), path, f"{work_dir}/checkpoint")
-    return nonce_state.latest_decisions(_read_or_empty(spark, path, nonce_state.DECISION_SCHEMA))
+    return nonce_state.latest_decisions(_read_or_empty(spark, path, nonce_state.DECISION_SCHEMA),
+                                        _nonce_uses(read_table(spark, base_dir, "envelopes"), connections))
 
 
 def stream_store_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -305,7 +337,7 @@ def stream_request_replay(spark: SparkSession, base_dir: str, work_dir: str | No
     partition, which a restarted batch replaces.
     """
     work_dir = work_dir or scratch_path(spark, "stream-replay")
-    epochs = replay_jobs.replay_epochs(read_table(spark, base_dir, "instruction_store"))
+    epochs = replay_jobs.replay_epochs(read_table(spark, base_dir, "instruction_store"), read_table(spark, base_dir, "requests"))
     windows = stage(breaker.open_windows(read_table(spark, base_dir, "breaker_events"), with_resets=True))
     responses, telemetry = f"{work_dir}/responses", f"{work_dir}/telemetry"
 

@@ -17,15 +17,15 @@ Each batch merges the new uses, refolds the kept ones from ``carry`` and
 emits every use whose decision is new or changed; a consumer keeps the last
 emitted decision per unit.  Uses older than the watermark are folded into
 ``carry``.  Once the watermark passes the last accepted second plus 300 s no
-future use can be rejected by the pair's history, and an event-time timer
-drops the state: state lives 300 s of event time after the last accept.
-
-The watermark delay (``max_delay``) bounds how far behind the newest use a
-use may arrive: the stream engine does not pass later uses to keyed state
-with event-time timers, so they get no decision here (the ingress job
-rejects such units as replays, since they cannot be checked).  Within that
-bound the decisions equal the batch ones for any arrival order and batch
-split.
+later use can be rejected by the pair's history, and a timer drops the state:
+state lives 300 s of event time after the last accept.
+
+A use may also arrive after the watermark has passed its time.  The engine
+does not hand it to the state, so it gets no decision; :func:`latest_decisions`
+finds such uses in the table of all uses and decides their pairs anew by the
+batch rule.  The watermark delay only
+decides how often that happens: the decisions equal the batch ones for any
+arrival order and batch split.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from maskspark.functions.timecols import epoch_seconds
-from maskspark.operators.verify import NONCE_TTL_SECONDS
+from maskspark.operators.verify import NONCE_TTL_SECONDS, nonce_decisions
+from maskspark.session import stage
 
 DECISION_SCHEMA = "delivery_id long, pos int, client_id string, nonce string, accepted boolean, received_us long"
 STATE_SCHEMA = ("carry long, us array<long>, secs array<long>, dids array<long>, poss array<int>, "
@@ -93,15 +94,16 @@ def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.setTimeoutTimestamp(max(expiry_ms, watermark_ms + 1))
     if changed:
         yield pd.DataFrame({"delivery_id": [c[0] for c in changed], "pos": [c[1] for c in changed],
-                            "client_id": client_id, "nonce": nonce, "accepted": [c[2] for c in changed],
+                            "client_id": client_id, "nonce": nonce,
+                            "accepted": [c[2] for c in changed],
                             "received_us": [c[3] for c in changed]})
 
 
 def stateful_nonce_decisions(uses: DataFrame, max_delay: str = "1 day") -> DataFrame:
     """Decision changes of a streaming frame of uses (delivery_id, pos, client_id, nonce, received_at).
 
-    ``max_delay`` is the watermark delay: how much later than the newest use
-    seen a use may still arrive and be decided (exactly).
+    ``max_delay`` is the watermark delay: uses that arrive later than that after the
+    newest one get no decision here.
     """
     prepared = (uses.select("delivery_id", "pos", "client_id", "nonce", "received_at",
                             F.unix_micros("received_at").alias("us"), epoch_seconds("received_at").alias("sec"))
@@ -111,8 +113,27 @@ def stateful_nonce_decisions(uses: DataFrame, max_delay: str = "1 day") -> DataF
                                     GroupStateTimeout.EventTimeTimeout))
 
 
-def latest_decisions(changes: DataFrame, version: str = "_batch") -> DataFrame:
-    """The last emitted decision per unit from a table of decision changes."""
+def late_pairs(changes: DataFrame, uses: DataFrame) -> DataFrame:
+    """Pairs of client and nonce with a use that came too late for the keyed state."""
+    return uses.join(changes, ["delivery_id", "pos"], "left_anti").select("client_id", "nonce").distinct()
+
+
+def latest_decisions(changes: DataFrame, uses: DataFrame, version: str = "_batch") -> DataFrame:
+    """The decision in force per unit.
+
+    It is the last one emitted, or for pairs with late uses the batch rule's over ``uses``,
+    the table of all uses so far.
+    """
+    late = stage(late_pairs(changes, uses), "late")
+    columns = ["delivery_id", "pos", "client_id", "nonce", "accepted"]
+    if late.isEmpty():
+        return _last_emitted(changes, version)
+    again = (nonce_decisions(uses.join(late, ["client_id", "nonce"], "left_semi"))
+             .withColumnRenamed("nonce_accepted", "accepted").select(*columns))
+    return _last_emitted(changes.join(late, ["client_id", "nonce"], "left_anti"), version).unionByName(again)
+
+
+def _last_emitted(changes: DataFrame, version: str) -> DataFrame:
     return (changes.groupBy("delivery_id", "pos")
             .agg(F.max_by(F.struct("client_id", "nonce", "accepted"), F.col(version)).alias("_d"))
             .select("delivery_id", "pos", F.col("_d.client_id").alias("client_id"),

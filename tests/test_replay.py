@@ -3,6 +3,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from maskspark.operators import epochs as ep
 from maskspark.operators import instructions as ins
 from maskspark.plans import replay_jobs
 
@@ -31,7 +32,7 @@ def build(spark, store_rows, request_rows):
 
 
 def run(spark, store, requests):
-    epochs = replay_jobs.replay_epochs(store)
+    epochs = replay_jobs.replay_epochs(store, requests)
     d = replay_jobs.decide(requests, epochs, None)
     return {r.request_id: r for r in d.collect()}
 
@@ -102,3 +103,19 @@ def test_telemetry_route_labels(spark):
     df = spark.createDataFrame([("/api/v1/x/?q=1",), ("//",), ("/a//b/",), ("",)], "path string")
     got = [r.r for r in df.select(replay_jobs.telemetry_route(F.col("path")).alias("r")).collect()]
     assert got == ["api/v1/x", "/", "a//b", "/"]
+
+
+def test_far_expiry_and_unused_epochs_cost_nothing(spark):
+    """Instructions valid for ever, and one whose end is beyond 64 bits, next to requests of a few seconds."""
+    far = [("C", f"i-{n}", ts(T0 - 10), stored(f"i-{n}", n, T0 + n, 10 ** 25 if n == 7 else 253_402_300_799 - n, [], [], {f"X-{n}": "1"}))
+           for n in range(40)]
+    rows = [(n, ts(T0 + n), "C", "GET", "/x", "text/html", None, {}, 1.0) for n in (0, 3, 30, 100)]
+    store, requests = build(spark, far, rows)
+    epochs = replay_jobs.replay_epochs(store, requests)
+    assert {r.epoch_start: r.n_active for r in epochs.collect()} == {T0: 1, T0 + 3: 4, T0 + 30: 31, T0 + 39: 40}
+    assert {i: len(r.out_headers) for i, r in run(spark, store, requests).items()} == {0: 1, 3: 4, 30: 31, 100: 40}
+    latest = ins.latest_store_rows(store)
+    counts = ep.epoch_counts(latest.select("client_id", "instruction_id", F.col("inst.effective_at").alias("lo"),
+                                           F.col("inst.expires_at").alias("hi"), "inst")).collect()
+    assert max(r.n_active for r in counts) == 40 and len(counts) == 79
+    assert all((r.epoch_start < r.epoch_end) and not r.has_mask_rules for r in counts)

@@ -5,12 +5,13 @@ written newest first, so later micro-batches carry earlier messages.
 """
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from maskspark.plans import ingest_jobs, instruction_jobs
+from maskspark.plans import breaker_jobs, ingest_jobs, instruction_jobs
 from maskspark.streaming import jobs as sj
 
 PARTS = 4
@@ -128,3 +129,37 @@ def test_stream_request_replay_equals_batch_after_restart(spark, data_root, tmp_
     sortable = [F.array_sort(F.map_entries("headers")).alias("headers")]
     rest = ["request_id", "outcome", "response_status", "body", "telemetry"]
     _same(got.select(*rest, *sortable), want.select(*rest, *sortable))
+
+
+def test_streams_with_default_delay_equal_batch_when_newest_files_come_first(spark, data_root, tmp_path):
+    """Files arrive newest first, so most rows come days later than the watermark delay allows."""
+    base = tmp_path / "tables"
+    tiny = os.path.join(data_root, "sf0.001")
+    for table, time in (("envelopes", "received_at"), ("breaker_events", "ts")):
+        rows = spark.read.parquet(f"{tiny}/{table}.parquet").withColumn("_part", F.ntile(3).over(Window.orderBy(F.desc(time))))
+        for part in (1, 2, 3):
+            folder = tmp_path / f"{table}-{part}"
+            rows.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(str(folder))
+            (base / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            (data,) = folder.glob("part-*.parquet")
+            target = base / f"{table}.parquet" / f"{part}.parquet"
+            shutil.copy(data, target)
+            os.utime(target, (1_000_000_000 + part * 1000,) * 2)
+    for table in ("connections", "acks"):
+        shutil.copy(f"{tiny}/{table}.parquet", base / f"{table}.parquet")
+
+    def same(got, want):
+        columns = sorted(set(got.columns) & set(want.columns))
+        rows = lambda df: sorted(map(str, df.select(*columns).collect()))
+        assert rows(got) == rows(want)
+
+    same(sj.stream_breaker_windows(spark, str(base), max_files_per_trigger=1),
+         breaker_jobs.breaker_windows_with_reset(spark, str(base)))
+    same(sj.stream_nonce_dedup(spark, str(base), max_files_per_trigger=1), ingest_jobs.nonce_replay_dedup(spark, str(base)))
+    work = str(tmp_path / "ingest")
+    same(sj.stream_instruction_ingest(spark, str(base), work, max_files_per_trigger=1),
+         ingest_jobs.instruction_ingest(spark, str(base)))
+    ingest_jobs.write_ingest(spark, str(base), *[str(tmp_path / f"batch-{sink}") for sink in ("quarantine", "store", "audit")])
+    same(sj.quarantine_table(spark, work), spark.read.parquet(str(tmp_path / "batch-quarantine")))
+    for sink in ("store", "audit"):
+        same(spark.read.parquet(f"{work}/{sink}"), spark.read.parquet(str(tmp_path / f"batch-{sink}")))
