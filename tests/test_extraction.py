@@ -15,17 +15,17 @@ function helper_one(string $v): string
 }
 
 /**
- * Repository.
+ * High and low water of one harbour.
  */
-final class OrderRepository
+final class TideTable
 {
     /**
-     * Add two numbers.
+     * Metres between two gauge readings.
      */
-    public function add(int $a, int $b): int
+    public function range(int $high, int $low): int
     {
         // a brace in a comment: {
-        return $a + $b;
+        return $high - $low;
     }
 
     private function other(): string
@@ -39,12 +39,12 @@ final class OrderRepository
 def test_declarations():
     decls = {(d["kind"], d["name"]): d for d in declarations(SOURCE)}
     assert (decls[("function", "helper_one")]["start_line"], decls[("function", "helper_one")]["end_line"]) == (6, 9)
-    cls = decls[("class", "OrderRepository")]
+    cls = decls[("class", "TideTable")]
     assert (cls["start_line"], cls["end_line"]) == (14, 29)
-    add = decls[("method", "add")]
-    assert (add["start_line"], add["end_line"]) == (19, 23)
-    assert "Add two numbers" in add["doc_block"]
-    assert add["source_code"].startswith("    public function add")
+    span = decls[("method", "range")]
+    assert (span["start_line"], span["end_line"]) == (19, 23)
+    assert "Metres between" in span["doc_block"]
+    assert span["source_code"].startswith("    public function range")
     assert decls[("method", "other")]["doc_block"] is None
 
 
@@ -53,7 +53,7 @@ def test_unbalanced_file_has_no_declarations():
 
 
 def test_path_folding(spark):
-    rows = [("root/sub/../../../etc/passwd",), ("app/./x//y.php",), ("../a",), ("a/b/../c",), ("",)]
+    rows = [("harbour/north/../../../logs/tide.txt",), ("app/./x//y.php",), ("../a",), ("a/b/../c",), ("",)]
     df = spark.createDataFrame(rows, "p string")
     got = [(r.x.resolved, r.x.escaped) for r in df.select(resolve_path(F.col("p")).alias("x")).collect()]
-    assert got == [("etc/passwd", True), ("app/x/y.php", False), ("a", True), ("a/c", False), ("", False)]
+    assert got == [("logs/tide.txt", True), ("app/x/y.php", False), ("a", True), ("a/c", False), ("", False)]
