@@ -1,18 +1,19 @@
-"""Declarations of classes, methods and functions in PHP-like source text.
+"""Declarations of classes, methods and functions in PHP source text.
 
-A text-level scanner, not a grammar: string literals and comments are
-blanked first (newlines kept) so that braces and keywords inside them do not
-count, then braces are tracked line by line.  A ``function`` declared inside
-a class body is a method, elsewhere a function.  A file whose braces do not
-balance yields no declarations at all.
+A small scanner, not a grammar: comments, strings, heredocs and text outside
+the code are blanked first, so that keywords and braces inside them do not
+count.  What remains is read as a sequence of keywords, brackets and
+semicolons, from which the nesting follows.  Several declarations may share a
+line.  A file whose braces do not balance yields no declarations at all.
 
-The scan of one file is a small per-row helper; Spark distributes the files
-and joins the declarations to the extraction targets.
+The scan of one file is a per-row helper; Spark distributes the files and
+joins the declarations to the extraction targets.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -21,124 +22,123 @@ from pyspark.sql.functions import pandas_udf
 DECLARATION_TYPE = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("name", T.StringType()),
+    T.StructField("parent", T.StringType()),
     T.StructField("start_line", T.IntegerType()),
     T.StructField("end_line", T.IntegerType()),
     T.StructField("doc_block", T.StringType()),
     T.StructField("source_code", T.StringType()),
 ]))
 
-_CLASS = re.compile(r"^\s*(?:(?:abstract|final|readonly)\s+)*class\s+([^\W\d]\w*)")
-_FUNCTION = re.compile(
-    r"^\s*(?:(?:public|protected|private|static|abstract|final)\s+)*function\s+&?\s*([^\W\d]\w*)\s*\(")
-_DOC_END = re.compile(r"\*/\s*$")
+_OPEN_TAG = re.compile(r"<\?(?:php\b|=)", re.IGNORECASE)
+# Comments, heredocs, strings, and text between a closing and the next opening tag.
+_NO_CODE = re.compile(r"""
+    /\*.*?(?:\*/|\Z)
+  | (?://|\#(?!\[))(?:(?!\?>)[^\n])*
+  | <<<[ \t]*(["']?)([^\W\d]\w*)\1\r?\n.*?^[ \t]*\2\b
+  | '(?:\\.|[^'\\])*(?:'|\Z)
+  | "(?:\\.|[^"\\])*(?:"|\Z)
+  | `(?:\\.|[^`\\])*(?:`|\Z)
+  | \?>.*?(?:<\?(?:php\b|=)|\Z)
+""", re.VERBOSE | re.DOTALL | re.MULTILINE | re.IGNORECASE)
+_TOKEN = re.compile(r"""
+    [(){};]
+  | (?<![\w$\\]) (?<!->) (?<!::)
+    (?P<start>(?:(?:public|protected|private|static|abstract|final|readonly)\s+)*)
+    (?: function\s*&?\s*(?P<function>[^\W\d]\w*)\s*\(
+      | (?P<type>class|interface|trait|enum)\s+(?!(?:extends|implements)\b)(?P<name>[^\W\d]\w*)
+        (?=\s*(?:\{|:|extends\b|implements\b))
+      | (?P<unnamed>class)\b(?!\s*(?:=|,|:|\))) )
+""", re.VERBOSE | re.IGNORECASE)
+
+
+def _blanked(match: re.Match) -> str:
+    return re.sub(r"[^\n]", " ", match[0])
+
+
+def _code_only(text: str) -> tuple[str, dict[int, str]]:
+    """The text with all but code blanked (same length), and its doc comments by the place where they end."""
+    docs: dict[int, str] = {}
+
+    def blank(match: re.Match) -> str:
+        if match[0].startswith("/**"):
+            docs[match.end()] = match[0]
+        return _blanked(match)
+
+    tag = _OPEN_TAG.search(text)
+    begin = tag.end() if tag else 0
+    head = re.sub(r"[^\n]", " ", text[:begin])
+    # Keep the places of the whole text: the head is scanned as blanks.
+    return _NO_CODE.sub(blank, head + text[begin:]), docs
+
+
+def _doc_above(text: str, docs: dict[int, str], start: int) -> str | None:
+    """The doc comment that ends right before ``start``, at most one line break away."""
+    end = len(text[:start].rstrip())
+    return docs.get(end) if text.count("\n", end, start) <= 1 else None
 
 
-def blank_strings_and_comments(text: str) -> str:
-    """Replace the content of comments and string literals by spaces (newlines kept).
+def declarations(text: str | None) -> list[dict]:
+    """All class, method and function declarations of a source text, in text order.
 
-    Doc comments are blanked too; they are read from the original text.
+    A function that is a direct member of a class, interface, trait or enum is
+    a ``method``; any other named one is a ``function``.  ``parent`` names the
+    innermost such type around a declaration.  A declaration starts at its
+    attributes or modifiers and ends at its closing brace or semicolon.
     """
-    out = list(text)
-    i, n = 0, len(text)
-
-    def blank(a: int, b: int) -> None:
-        for k in range(a, min(b, n)):
-            if out[k] != "\n":
-                out[k] = " "
-
-    while i < n:
-        ch = text[i]
-        if ch == "/" and i + 1 < n and text[i + 1] == "*":
-            end = text.find("*/", i + 2)
-            end = n if end < 0 else end + 2
-            blank(i, end)
-            i = end
-        elif (ch == "/" and i + 1 < n and text[i + 1] == "/") or ch == "#":
-            end = text.find("\n", i)
-            end = n if end < 0 else end
-            blank(i, end)
-            i = end
-        elif ch in "'\"":
-            k = i + 1
-            while k < n and text[k] != ch:
-                k += 2 if text[k] == "\\" else 1
-            end = min(k + 1, n)
-            blank(i + 1, end - 1)
-            i = end
-        else:
-            i += 1
-    return "".join(out)
-
-
-def _doc_block(lines: list[str], decl_index: int) -> str | None:
-    """The /** ... */ comment ending on the line right above a declaration."""
-    k = decl_index - 1
-    while k >= 0 and lines[k].strip() == "":
-        k -= 1
-    if k < 0 or not _DOC_END.search(lines[k]):
-        return None
-    end = k
-    while k >= 0 and "/**" not in lines[k]:
-        if "/*" in lines[k] and "/**" not in lines[k]:
-            return None
-        k -= 1
-    if k < 0:
-        return None
-    block = "\n".join(lines[k:end + 1]).strip()
-    start = block.find("/**")
-    return block[start:] if start >= 0 else None
-
-
-def declarations(text: str | None) -> list[dict]:
-    """All class, method and function declarations of a source text, in text order."""
-    if text is None:
+    if not text:
         return []
-    lines = text.split("\n")
-    clean = blank_strings_and_comments(text).split("\n")
-    depth = 0
-    stack: list[str] = []          # label of each open brace: 'class', 'body' or ''
-    pending: list[dict] = []       # declarations waiting for their opening brace
-    open_decls: list[tuple[int, dict]] = []
+    code, docs = _code_only(text)
+    breaks = [m.start() for m in re.finditer("\n", text)]
     found: list[dict] = []
-    for idx, line in enumerate(clean):
-        m_class = _CLASS.match(line)
-        m_func = _FUNCTION.match(line)
-        if m_class or m_func:
-            in_class = "class" in stack
-            kind = "class" if m_class else ("method" if in_class else "function")
-            decl = {"kind": kind, "name": (m_class or m_func).group(1), "start_line": idx + 1,
-                    "end_line": None, "doc_block": _doc_block(lines, idx), "source_code": None}
-            found.append(decl)
-            pending.append(decl)
-        for ch in line:
-            if ch == "{":
-                label = ""
-                if pending:
-                    decl = pending.pop(0)
-                    label = "class" if decl["kind"] == "class" else "body"
-                    open_decls.append((depth, decl))
-                stack.append(label)
-                depth += 1
-            elif ch == "}":
-                depth -= 1
-                if depth < 0:
-                    return []
-                stack.pop()
-                if open_decls and open_decls[-1][0] == depth:
-                    _, decl = open_decls.pop()
-                    decl["end_line"] = idx + 1
-            elif ch == ";" and pending and pending[-1]["kind"] != "class":
-                decl = pending.pop()
-                decl["end_line"] = idx + 1
-    if depth != 0:
-        return []
-    result = []
-    for decl in found:
-        if decl["end_line"] is None:
-            continue
-        decl["source_code"] = "\n".join(lines[decl["start_line"] - 1:decl["end_line"]])
-        result.append(decl)
-    return result
+    waiting: list[tuple[int, bool, str | None, dict | None]] = []   # (open parentheses, is a type, its name, declaration)
+    scopes: list[tuple[bool, str | None, dict | None]] = []         # one for each open brace
+    parentheses = statement = 0
+
+    def finish(decl: dict | None, end: int) -> None:
+        if decl is not None:
+            begin = decl.pop("begin")
+            indent = text.rfind("\n", 0, begin) + 1
+            decl["end_line"] = bisect_right(breaks, end - 1) + 1
+            decl["source_code"] = text[begin if text[indent:begin].strip() else indent:end]
+
+    for token in _TOKEN.finditer(code):
+        sign = token[0]
+        if sign == "(":
+            parentheses += 1
+        elif sign == ")":
+            parentheses -= 1
+        elif sign == "{":
+            opened = waiting and waiting[-1][0] == parentheses
+            scopes.append(waiting.pop()[1:] if opened else (False, None, None))
+            statement = token.end()
+        elif sign == "}":
+            if not scopes:
+                return []
+            finish(scopes.pop()[2], token.end())
+            statement = token.end()
+        elif sign == ";":
+            if waiting and waiting[-1][0] == parentheses:
+                finish(waiting.pop()[3], token.end())
+            statement = token.end()
+        else:
+            name = token["function"] or token["name"]
+            is_type = token["function"] is None
+            decl = None
+            if not is_type or (token["type"] or "").lower() == "class":
+                begin = token.start()
+                lead = code[statement:begin]
+                if lead.lstrip().startswith("#["):
+                    begin = statement + len(lead) - len(lead.lstrip())
+                member = bool(scopes) and scopes[-1][0]
+                decl = {"kind": "class" if is_type else "method" if member else "function", "name": name,
+                        "parent": next((s[1] for s in reversed(scopes) if s[0]), None),
+                        "start_line": bisect_right(breaks, begin - 1) + 1, "end_line": None,
+                        "doc_block": _doc_above(text, docs, token.start()) or _doc_above(text, docs, begin),
+                        "source_code": None, "begin": begin}
+                found.append(decl)
+            waiting.append((parentheses, is_type, name, decl))
+            parentheses += not is_type
+    return [] if scopes else [d for d in found if d["end_line"] is not None]
 
 
 @pandas_udf(DECLARATION_TYPE)

@@ -16,16 +16,21 @@ then fails its signature has still used its nonce.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from maskspark.functions import signing
 from maskspark.functions.timecols import epoch_seconds
 from maskspark.session import stage
-from maskspark.operators.sequence import with_neighbors, with_run_ids
 
 FRESHNESS_SECONDS = 300
 NONCE_TTL_SECONDS = 300
+# Uses of a nonce are scanned in slices of this length.
+NONCE_SLICE_SECONDS = 6 * 3600
 SUPPORTED_MAJOR = 1
 REASONS = ("version", "stale", "client", "replay", "signature")
 
@@ -74,46 +79,70 @@ def with_client_check(units: DataFrame, connections: DataFrame, at: str = "recei
             .drop("_c_client", "_c_until"))
 
 
+@pandas_udf(T.ArrayType(T.IntegerType()))
+def _waits_after(slices: pd.Series) -> pd.Series:
+    """How long a nonce stays used after a slice, for each time it may still be used at the slice's start.
+
+    Item ``w`` is the number of seconds into the next slice for which uses are
+    rejected when those in the first ``w`` seconds of this one are.
+    """
+    def waits(seconds: np.ndarray) -> list[int]:
+        seconds = np.asarray(seconds)
+        following = np.searchsorted(seconds, seconds + NONCE_TTL_SECONDS)
+        left = np.zeros(len(seconds) + 1, dtype=int)
+        for i in range(len(seconds) - 1, -1, -1):
+            left[i] = left[following[i]] if following[i] < len(seconds) else max(
+                0, seconds[i] + NONCE_TTL_SECONDS - NONCE_SLICE_SECONDS)
+        return left[np.searchsorted(seconds, np.arange(NONCE_TTL_SECONDS))].tolist()
+
+    return slices.map(waits)
+
+
+def _carried_waits(slices: DataFrame) -> DataFrame:
+    """Seconds at the start of a slice for which its nonce is still used up by an earlier slice."""
+    late = slices.where(F.element_at("uses", -1)["second"] >= NONCE_SLICE_SECONDS - NONCE_TTL_SECONDS)
+    late = late.select("client_id", "nonce", "_slice", _waits_after(F.col("uses.second")).alias("waits"))
+    return (late.groupBy("client_id", "nonce").agg(F.array_sort(F.collect_list(F.struct("_slice", "waits"))).alias("_s"))
+            .select("client_id", "nonce", F.explode(F.expr("""
+                aggregate(_s, cast(array() as array<struct<_slice:bigint,wait:int>>), (done, s) -> array_append(done,
+                    named_struct('_slice', s._slice + 1, 'wait', s.waits[
+                        coalesce(if(get(done, size(done) - 1)._slice = s._slice, get(done, size(done) - 1).wait, 0), 0)])))
+                """)).alias("_w"))
+            .select("client_id", "nonce", "_w._slice", "_w.wait"))
+
+
 def nonce_decisions(units: DataFrame) -> DataFrame:
     """Greedy fixed-window replay decision per (client_id, nonce).
 
     Input rows: delivery_id, pos, client_id, nonce, received_at.  Output adds
     ``nonce_accepted``.  Uses of one pair are ordered by (received_at,
-    delivery_id, pos) and compared in whole seconds.  A use whose predecessor lies 300 s or more before it
-    starts a *cluster* and is accepted, since no accepted use can fall inside
-    its window; clusters are independent and only their inner uses need the
-    sequential fold, which runs per cluster rather than per pair.
+    delivery_id, pos) and compared in whole seconds, so only the first use in
+    each second can be accepted.  These are scanned in slices of fixed
+    length, many at a time even for one nonce that never rests.  All that a
+    slice needs of the earlier ones is how many of its first seconds fall
+    into the window of their last accepted use; that number follows from one
+    short table for each slice with uses near its end.
     """
-    ttl = NONCE_TTL_SECONDS
-    u = (stage(units).withColumn("_sec", epoch_seconds("received_at"))
-         .withColumn("_us", F.unix_micros("received_at"))
-         .withColumn("_bucket", F.floor(F.col("_sec") / F.lit(86400.0)).cast("long")))
-    order = ["_us", "delivery_id", "pos"]
-    u = with_neighbors(u, ["client_id", "nonce"], "_bucket", order, ["_sec"])
-    u = u.withColumn("_starts", F.col("prev__sec").isNull() | (F.col("_sec") - F.col("prev__sec") >= ttl))
-    u = stage(with_run_ids(u, ["client_id", "nonce"], "_bucket", order, "_starts", "_cluster"))
-    # A cluster of one use (the common case) needs no fold.
-    sizes = u.groupBy("client_id", "nonce", "_cluster").agg(F.count(F.lit(1)).alias("_n"))
-    u = u.join(sizes, ["client_id", "nonce", "_cluster"])
-    single = u.where(F.col("_n") == 1).withColumn("nonce_accepted", F.lit(True))
-    multi = u.where(F.col("_n") > 1)
-    folded = (multi.groupBy("client_id", "nonce", "_cluster")
-              .agg(F.array_sort(F.collect_list(F.struct(*order, "_sec"))).alias("_uses"))
-              .select("client_id", "nonce", F.explode(F.expr(f"""
-                  aggregate(_uses,
-                            named_struct('last', cast(null as bigint),
-                                         'out', cast(array() as array<struct<delivery_id:bigint,pos:int,ok:boolean>>)),
-                            (acc, x) -> named_struct(
-                                'last', if(acc.last is null or x._sec - acc.last >= {ttl}, x._sec, acc.last),
-                                'out', array_append(acc.out, named_struct(
-                                    'delivery_id', x.delivery_id, 'pos', x.pos,
-                                    'ok', acc.last is null or x._sec - acc.last >= {ttl}))),
-                            acc -> acc.out)""")).alias("_d"))
-              .select(F.col("_d.delivery_id").alias("delivery_id"), F.col("_d.pos").alias("pos"),
-                      F.col("_d.ok").alias("nonce_accepted")))
-    multi = multi.join(folded, ["delivery_id", "pos"])
-    keep = [c for c in units.columns] + ["nonce_accepted"]
-    return single.select(*keep).unionByName(multi.select(*keep))
+    units = stage(units)
+    second = epoch_seconds("received_at")
+    first = (units.select("client_id", "nonce", F.floor(second / F.lit(NONCE_SLICE_SECONDS)).alias("_slice"),
+                          F.pmod(second, F.lit(NONCE_SLICE_SECONDS)).cast("int").alias("second"),
+                          F.struct(F.unix_micros("received_at").alias("us"), "delivery_id", "pos").alias("use"))
+             .groupBy("client_id", "nonce", "_slice", "second").agg(F.min("use").alias("use")))
+    slices = first.groupBy("client_id", "nonce", "_slice").agg(
+        F.array_sort(F.collect_list(F.struct("second", "use.delivery_id", "use.pos"))).alias("uses"))
+    accepted = (slices.join(_carried_waits(slices), ["client_id", "nonce", "_slice"], "left")
+                .withColumn("_free", F.coalesce("wait", F.lit(0)))
+                .select(F.explode(F.expr(f"""
+                    aggregate(uses,
+                              named_struct('free', _free, 'taken', cast(array() as array<struct<delivery_id:bigint,pos:int>>)),
+                              (acc, u) -> if(u.second < acc.free, acc, named_struct(
+                                  'free', u.second + {NONCE_TTL_SECONDS},
+                                  'taken', array_append(acc.taken, named_struct('delivery_id', u.delivery_id, 'pos', u.pos)))),
+                              acc -> acc.taken)""")).alias("_u"))
+                .select("_u.*", F.lit(True).alias("_taken")))
+    return (units.join(accepted, ["delivery_id", "pos"], "left")
+            .select(*units.columns, F.col("_taken").isNotNull().alias("nonce_accepted")))
 
 
 def with_signature(units: DataFrame) -> DataFrame:

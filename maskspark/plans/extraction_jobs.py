@@ -96,13 +96,15 @@ def path_guard(spark: SparkSession, base_dir: str) -> DataFrame:
 def locate(guarded: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of guarded targets whose symbol was found, with span, doc block and text.
 
-    Each targeted file is scanned once, however many targets name it.
+    Each targeted file is scanned once, however many targets name it; of a
+    path stored several times the newest text counts.
     """
     ok = guarded.where(F.col("ok") & F.col("symbol_type").isin(*SUPPORTED_KINDS))
     wanted = ok.select("client_id", "resolved").distinct()
-    scanned = (files.select("client_id", F.col("path").alias("resolved"), "text")
+    scanned = (files.withColumnRenamed("path", "resolved")
                .join(wanted, ["client_id", "resolved"], "left_semi")
-               .groupBy("client_id", "resolved").agg(F.max("text").alias("text"))
+               .groupBy("client_id", "resolved")
+               .agg(F.max_by("text", F.struct("modified_at", "file_id")).alias("text"))
                .select("client_id", "resolved", declarations_udf(F.col("text")).alias("decls")))
     hit = ok.join(scanned, ["client_id", "resolved"])
     first = F.get(F.filter("decls", lambda d: (d["kind"] == F.col("symbol_type")) & (d["name"] == F.col("symbol_name"))), 0)
@@ -195,3 +197,13 @@ def write_extraction(spark: SparkSession, base_dir: str, log_path: str, rejects_
     requests, guarded, found = _pipeline(spark, base_dir)
     log_of(pack_results(requests, found)).write.mode("append").parquet(log_path)
     rejects_of(requests, guarded, found).write.mode("append").parquet(rejects_path)
+
+
+def symbol_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every class, method and function of the source files, to choose and check extraction targets by."""
+    files = read_table(spark, base_dir, "source_files")
+    listed = files.select("file_id", "client_id", "path", F.posexplode(declarations_udf(F.col("text"))).alias("pos", "d"))
+    return listed.select("file_id", F.col("pos").cast("int").alias("pos"), "client_id", "path",
+                         F.col("d.kind").alias("symbol_type"), F.col("d.name").alias("symbol_name"),
+                         F.col("d.parent").alias("parent"), F.col("d.start_line").alias("start_line"),
+                         F.col("d.end_line").alias("end_line"))

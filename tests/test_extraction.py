@@ -57,3 +57,44 @@ def test_path_folding(spark):
     df = spark.createDataFrame(rows, "p string")
     got = [(r.x.resolved, r.x.escaped) for r in df.select(resolve_path(F.col("p")).alias("x")).collect()]
     assert got == [("logs/tide.txt", True), ("app/x/y.php", False), ("a", True), ("a/c", False), ("", False)]
+
+
+def _names(text):
+    return [(d["kind"], d["name"], d["parent"], d["start_line"], d["end_line"]) for d in declarations(text)]
+
+
+def test_declarations_that_share_a_line():
+    # A made-up source text for the test.
+    text = "<?php\nclass Buoy { public function drift(int $knots): int { return $knots; } function sink() {} }\n"
+    assert _names(text) == [("class", "Buoy", None, 2, 2), ("method", "drift", "Buoy", 2, 2), ("method", "sink", "Buoy", 2, 2)]
+    assert declarations(text)[1]["source_code"] == "public function drift(int $knots): int { return $knots; }"
+
+
+def test_attributes_heredocs_and_distant_comments():
+    # A made-up source text for the test.
+    text = """<?php
+interface Pier {
+    /** Boats moored. */
+    #[Counted(Pier::class)]
+    public function moored(): int;
+}
+
+/** Belongs to nothing. */
+
+function lantern() {
+    $text = <<<END
+    function ghost() { {
+    END;
+    $keeper = new class(1) { function light() { return "}"; } };
+    return array_map(function ($x) { return $x::class; }, [$text]);
+}
+"""
+    assert _names(text) == [("method", "moored", "Pier", 4, 5), ("function", "lantern", None, 10, 16),
+                            ("method", "light", None, 14, 14)]
+    got = declarations(text)
+    assert got[0]["doc_block"] == "/** Boats moored. */"
+    assert got[1]["doc_block"] is None
+
+
+def test_texts_without_declarations():
+    assert declarations(None) == declarations("") == declarations("<p>function f() {}</p> <?php $a->class; ?> {") == []

@@ -50,6 +50,18 @@ def test_nonce_matches_brute_force(spark):
     assert got == _nonce_brute(rows)
 
 
+def test_nonce_that_never_rests(spark):
+    # Gaps below the window length over two days: every decision depends on all earlier ones.
+    rnd = random.Random(11)
+    rows, t = [], T0
+    for i in range(3000):
+        t = t + timedelta(seconds=rnd.choice([1, 7, 40, 130, 299]), microseconds=rnd.randint(0, 999))
+        rows.append((i, 0, "A", "", t))
+    df = spark.createDataFrame(rows, "delivery_id long, pos int, client_id string, nonce string, received_at timestamp")
+    got = {(r.delivery_id, r.pos): r.nonce_accepted for r in nonce_decisions(df).collect()}
+    assert got == _nonce_brute(rows)
+
+
 def _windows_brute(events, resets):
     out = []
     for c in sorted({e[1] for e in events}):
