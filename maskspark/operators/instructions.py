@@ -28,6 +28,8 @@ MASK_RULE_DEFAULTS = {"rule_id": "", "key": "", "match_type": "exact", "mask_str
                       "pattern": None, "mask_char": "X", "separator": "-"}
 MASK_RULE_TYPE = ("struct<rule_id:string,key:string,match_type:string,mask_strategy:string,"
                   "pattern:string,mask_char:string,separator:string>")
+# Methods that a message aims at when it names none.
+MESSAGE_HTTP_METHODS = ("GET", "POST", "PUT", "PATCH", "DELETE")
 ROUTE_BLOCK_TYPE = ("struct<blocked_routes:array<struct<method:string,path:string>>,"
                     "response_status:int,response_body:string>")
 
@@ -79,6 +81,24 @@ def _scalars(m: Column) -> list[Column]:
     ]
 
 
+def _texts(m: Column, key: str, default: tuple[str, ...]) -> Column:
+    items = F.from_json(_get(m, key), "array<string>")
+    return F.coalesce(items, F.array(*[F.lit(d) for d in default]).cast("array<string>")).alias(key)
+
+
+def _message_targets(m: Column) -> list[Column]:
+    """Routes and methods that a message aims at, and its checksum."""
+    targets = _obj(_get(m, "targets"))
+    routes = _obj(_get(targets, "routes"))
+    return [_texts(routes, "include", ("*",)).alias("include_routes"), _texts(routes, "exclude", ()).alias("exclude_routes"),
+            _texts(targets, "http_methods", MESSAGE_HTTP_METHODS), F.coalesce(_get(m, "checksum"), F.lit("")).alias("checksum")]
+
+
+def _stored_targets(m: Column) -> list[Column]:
+    return [_texts(m, "include_routes", ("*",)), _texts(m, "exclude_routes", ()), _texts(m, "http_methods", ()),
+            F.coalesce(_get(m, "rules_checksum"), _get(m, "checksum"), F.lit("")).alias("checksum")]
+
+
 def _message_rules(m: Column) -> Column:
     """Typed rule list of a parsed message payload map."""
     return F.transform(_obj_list(_get(m, "rules")), lambda r: F.struct(
@@ -103,7 +123,8 @@ def _message_instruction(m: Column, rules: Column) -> Column:
         *_scalars(m),
         F.coalesce(mask_rules, F.array().cast(f"array<{MASK_RULE_TYPE}>")).alias("mask_rules"),
         F.coalesce(route_blocks, F.array().cast(f"array<{ROUTE_BLOCK_TYPE}>")).alias("route_blocks"),
-        F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers")))
+        F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers"),
+        *_message_targets(m)))
 
 
 def decode_message_payload(payload: Column) -> Column:
@@ -150,7 +171,8 @@ def _stored_instruction(m: Column, mask_items: Column, block_items: Column) -> C
         *_scalars(m),
         F.coalesce(mask_rules, F.array().cast(f"array<{MASK_RULE_TYPE}>")).alias("mask_rules"),
         F.coalesce(route_blocks, F.array().cast(f"array<{ROUTE_BLOCK_TYPE}>")).alias("route_blocks"),
-        F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers")))
+        F.coalesce(headers, F.create_map().cast(_MAP)).alias("headers"),
+        *_stored_targets(m)))
 
 
 def _stored_map(value: Column) -> Column:
@@ -247,10 +269,11 @@ def serialize_instruction(inst: Column) -> Column:
         inst["priority"].alias("priority"),
         inst["effective_at"].alias("effective_at"),
         inst["expires_at"].alias("expires_at"),
-        F.array(F.lit("*")).alias("include_routes"),
-        F.array().cast("array<string>").alias("exclude_routes"),
-        F.array().cast("array<string>").alias("http_methods"),
+        inst["include_routes"].alias("include_routes"),
+        inst["exclude_routes"].alias("exclude_routes"),
+        inst["http_methods"].alias("http_methods"),
         inst["mask_rules"].alias("mask_rules"),
         inst["route_blocks"].alias("route_blocks"),
         inst["headers"].alias("inject_headers"),
+        inst["checksum"].alias("rules_checksum"),
     ), {"ignoreNullFields": "false"})

@@ -104,16 +104,21 @@ def route_list(active: DataFrame, group_keys: list[str]) -> DataFrame:
     globs = blocks.select("glob").distinct().withColumn("path_regex", java_regex_of_glob(F.col("glob")))
     blocks = blocks.join(globs, "glob", "left")
     entry = F.struct("priority", "instruction_id", "block_pos", "route_pos", "method_u", "path_regex",
-                     "response_status")
+                     "response_status", F.coalesce("rt.path", F.lit("")).alias("path"))
     return blocks.groupBy(*group_keys).agg(F.array_sort(F.collect_list(entry)).alias("routes"))
 
 
-def first_route(routes: Column, method: Column, path: Column) -> Column:
-    """First blocked route matching the request method and path (null if none)."""
+def matching_routes(routes: Column, method: Column, path: Column) -> Column:
+    """Blocked routes that match the request method and path, in their order."""
     m = F.upper(method)
     p = F.regexp_replace(path, "^/+", "")
-    return F.get(F.filter(routes, lambda r: (r["method_u"] == m) & F.coalesce(
-        F.regexp_like(p, r["path_regex"]), F.lit(False))), 0)
+    return F.filter(routes, lambda r: (r["method_u"] == m) & F.coalesce(
+        F.regexp_like(p, r["path_regex"]), F.lit(False)))
+
+
+def first_route(routes: Column, method: Column, path: Column) -> Column:
+    """First blocked route matching the request method and path (null if none)."""
+    return F.get(matching_routes(routes, method, path), 0)
 
 
 def header_entries(active: DataFrame, group_keys: list[str]) -> DataFrame:

@@ -164,6 +164,33 @@ def route_block_first(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_route.instruction_id").alias("instruction_id"))
 
 
+def route_block_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each blocked route ever stored, the requests it matched and those it decided while in force.
+
+    Routes that matched nothing are dead; those that matched but decided
+    nothing are shadowed by an earlier one.  The breaker is ignored and rows
+    equal in request_id count once.
+    """
+    store = read_table(spark, base_dir, "instruction_store")
+    bodies = ins.with_stored_value(store.select("client_id", "instruction_id", "value").distinct(), "value")
+    keys = ["client_id", "instruction_id", "route_method", "route_path"]
+    routes = (bodies.select("client_id", "instruction_id", F.explode("inst.route_blocks.blocked_routes").alias("b"))
+              .select("client_id", "instruction_id", F.explode("b").alias("r"))
+              .select("client_id", "instruction_id", F.upper(F.coalesce("r.method", F.lit("GET"))).alias("route_method"),
+                      F.coalesce("r.path", F.lit("")).alias("route_path")).distinct())
+    requests = (read_table(spark, base_dir, "requests").select("request_id", "client_id", "ts", "method", "path")
+                .dropDuplicates(["request_id"]))
+    req = with_epoch(requests, replay_epochs(store, requests)).where(F.col("_active"))
+    # A route listed twice in one instruction matches a request once.
+    hit = F.array_distinct(F.transform(rl.matching_routes(F.col("routes"), F.col("method"), F.col("path")), lambda r: F.struct(
+        r["instruction_id"].alias("instruction_id"), r["method_u"].alias("route_method"), r["path"].alias("route_path"))))
+    counts = (req.select("client_id", F.posexplode(hit).alias("place", "r")).select("client_id", "place", "r.*")
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("place") == 0).alias("decided")))
+    return (routes.join(counts, keys, "left")
+            .select(*keys, F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
+                    F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided")))
+
+
 def _phase_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     d = replay_frame(spark, base_dir, with_breaker=False)
     return d.where(F.col("outcome") == "applied")

@@ -189,7 +189,7 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
 
     def decision_sinks(rows: DataFrame) -> None:
         # Changed decisions belong to uses the watermark has not passed: only their receipt dates are read.
-        first_us = rows.agg(F.min("received_us")).first()[0]
+        first_us, batch = rows.agg(F.min("received_us"), F.max("_batch")).first()
         if first_us is None:
             return
         units = spark.read.parquet(units_path).where(
@@ -199,7 +199,7 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
                                                                   F.col("accepted").alias("nonce_ok"))), "verdicts")
         _overwrite_partitions(_quarantine_changes(verified, "decisions"), quarantine_path, ["_stream", "_batch"])
         accepted = ingest_jobs.accepted_instructions_of(verified)
-        instruction_jobs.upsert_store(instruction_jobs.store_merge(accepted), f"{work_dir}/store")
+        instruction_jobs.upsert_store(instruction_jobs.store_merge(accepted), f"{work_dir}/store", batch)
         instruction_jobs.append_audit(instruction_jobs.audit_log(accepted, acks), f"{work_dir}/audit")
 
     checked = _row_checks(_decoded(stream_table(spark, base_dir, "envelopes", max_files_per_trigger)), connections)
@@ -233,7 +233,7 @@ def _settle_sinks(verified: DataFrame, acks: DataFrame, work_dir: str) -> None:
     _overwrite_partitions(_quarantine_changes(final.withColumn("_batch", F.lit(0).cast("long")), "settled"),
                           f"{work_dir}/quarantine", ["_stream", "_batch"])
     accepted = ingest_jobs.accepted_instructions_of(verified)
-    instruction_jobs.store_merge(accepted).write.mode("overwrite").parquet(f"{work_dir}/store")
+    instruction_jobs.replace_store(instruction_jobs.store_merge(accepted), f"{work_dir}/store")
     audit = instruction_jobs.audit_log(accepted, acks).withColumn("received_date", F.to_date("received_at"))
     audit.write.mode("overwrite").partitionBy("received_date").parquet(f"{work_dir}/audit")
 

@@ -13,7 +13,7 @@ def test_write_ingest_twice_keeps_audit_ids_once(spark, tiny, tmp_path):
     assert audit.count() == audit.select("instruction_id").distinct().count()
     assert audit.count() == instruction_jobs.instruction_audit_log(spark, tiny).count()
     assert "received_date" in audit.columns
-    store = spark.read.parquet(paths[1])
+    store = instruction_jobs.read_store(spark, paths[1])
     assert store.count() == instruction_jobs.instruction_store_upsert(spark, tiny).count()
     quarantine = spark.read.parquet(paths[0])
     units = ingest_jobs.instruction_ingest(spark, tiny)

@@ -69,7 +69,7 @@ def test_stream_ingest_resumes_after_restart(spark, split_tables, tmp_path):
     batch = ingest_jobs.instruction_ingest(spark, src, str(tmp_path / "batch"))
     _same(again, batch)
     _same(sj.quarantine_table(spark, work), batch.where("routed_to = 'quarantine'"))
-    store = spark.read.parquet(os.path.join(work, "store"))
+    store = instruction_jobs.read_store(spark, os.path.join(work, "store"))
     assert store.count() == store.select("client_id", "instruction_id").distinct().count()
     _same(store.select("client_id", "instruction_id", "received_at"),
           instruction_jobs.instruction_store_upsert(spark, src, str(tmp_path / "batch-store"))
