@@ -161,5 +161,5 @@ def test_streams_with_default_delay_equal_batch_when_newest_files_come_first(spa
          ingest_jobs.instruction_ingest(spark, str(base)))
     ingest_jobs.write_ingest(spark, str(base), *[str(tmp_path / f"batch-{sink}") for sink in ("quarantine", "store", "audit")])
     same(sj.quarantine_table(spark, work), spark.read.parquet(str(tmp_path / "batch-quarantine")))
-    for sink in ("store", "audit"):
-        same(spark.read.parquet(f"{work}/{sink}"), spark.read.parquet(str(tmp_path / f"batch-{sink}")))
+    same(instruction_jobs.read_store(spark, f"{work}/store"), instruction_jobs.read_store(spark, str(tmp_path / "batch-store")))
+    same(spark.read.parquet(f"{work}/audit"), spark.read.parquet(str(tmp_path / "batch-audit")))
