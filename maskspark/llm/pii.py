@@ -24,7 +24,7 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_SMALL = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_SMALL = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 # A cue word and the string with a digit behind it.
 IDENTIFIER = r"(?:\+[0-9][\x20().0-9-]+[0-9]|[A-Za-z0-9][A-Za-z0-9@._/+-]{5,}+)"
