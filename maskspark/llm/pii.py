@@ -11,6 +11,9 @@ pattern knows.  Everything runs as column expressions, joins and aggregations.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +39,6 @@ MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.6
 # Share of a cue's uses that must introduce an identifier.
 MIN_FOLLOWED = 0.2
-# Cues that the finished model holds, at most; the best are kept.
-MAX_CUES = 1_000
 
 
 def digits_of(value: Column) -> Column:
@@ -101,22 +102,33 @@ def learn_cues(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) ->
         strings = (edges.join(cues, "cue").groupBy("string").agg(F.max("confidence").alias("best")))
         scored = stage(edges.join(strings, "string", "left").withColumn(
             "score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best"), "scored")
-    good = (cues.where(F.col("confidence") >= MIN_CONFIDENCE).orderBy(F.desc("confidence"), F.desc("seeds"), "cue")
-            .limit(MAX_CUES).select("cue", "followed").collect())
-    if not good:
+    good = cues.where(F.col("confidence") >= MIN_CONFIDENCE).select("cue", "followed")
+    if good.isEmpty():
         return []
     # Common words stand before identifiers by chance: compare with all their uses.
-    followed = {r.cue: r.followed for r in good}
-    words = texts.select(F.explode(F.filter(F.split(F.lower("text"), r"[^\p{L}]++"),
-                                            lambda w: w.isin(list(followed)))).alias("cue"))
-    uses = {r.cue: r.n for r in words.groupBy("cue").agg(F.count("*").alias("n")).collect()}
-    return sorted(c for c, n in followed.items() if n >= MIN_FOLLOWED * uses.get(c, n))
+    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("cue"))
+    uses = words.groupBy("cue").agg(F.count("*").alias("n"))
+    kept = good.join(uses, "cue", "left").where(F.col("followed") >= MIN_FOLLOWED * F.coalesce("n", "followed"))
+    return sorted(r.cue for r in kept.select("cue").collect())
+
+
+def is_one_of(value: Column, words: list[str]) -> Column:
+    """Whether a string is among ``words``.
+
+    The words are one constant, grouped by checksum, so that neither the plan nor the search grows with their number.
+    """
+    size = len(words) // 4 + 1
+    groups: list[list[str]] = [[] for _ in range(size)]
+    for word in words:
+        groups[zlib.crc32(word.encode()) % size].append(word)
+    table = F.from_json(F.lit(json.dumps(groups)), "array<array<string>>")
+    return F.exists(F.array(value), lambda v: F.array_contains(
+        F.element_at(table, (F.crc32(v.cast("binary")) % size + 1).cast("int")), v))
 
 
 def context_spans(text: Column, cues: list[str]) -> Column:
     """Identifiers behind a learnt cue, as structs of start, end and value."""
-    known = lambda m: cue_of(m).isin(cues) if cues else F.lit(False)
-    found = find_spans(text, MENTION, known)
+    found = find_spans(text, MENTION, lambda m: is_one_of(cue_of(m), cues))
     return F.transform(found, lambda s: F.struct(
         (s["end"] - F.length(F.regexp_extract(s["value"], _MENTION_PARTS, 2))).alias("start"),
         (s["end"] - F.length(F.regexp_extract(s["value"], _MENTION_PARTS, 2)) + F.length(identifier_of(s["value"]))).alias("end"),
