@@ -4,7 +4,8 @@ Long texts are cut into overlapping chunks that are pre-tokenised on their own.
 A chunk that starts inside a pre-token is out of step with the text at first;
 from the first boundary that it shares with the chunk before it, both split the
 text alike, because the pattern never looks back.  The chunks are stitched at
-that boundary and the pieces between the stitches are encoded separately.
+the first such boundary that does not follow white space, whose split depends on
+what comes after it, and the pieces between the stitches are encoded separately.
 Decoding joins the tokens' bytes.
 """
 
@@ -69,7 +70,8 @@ def stitches(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]
     """Places, 0 first, at which a long text can be cut without changing its pre-tokens.
 
     Each chunk is compared with the next over their overlap; where they share no
-    boundary there, the overlap doubles until they do or the text ends.
+    boundary there that follows other than white space, the overlap doubles until
+    they do or the text ends.
     """
     pattern = regex.compile(SPLIT_PATTERN)
     cuts, start = [0], chunk
@@ -78,7 +80,7 @@ def stitches(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[int]
         while True:
             end = min(len(text), start + reach)
             left = set(boundaries(text, cuts[-1], end, pattern))
-            shared = next((b for b in boundaries(text, start, end, pattern) if b in left), None)
+            shared = next((b for b in boundaries(text, start, end, pattern) if b in left and not text[b - 1].isspace()), None)
             if shared is not None or end == len(text):
                 break
             reach *= 2
