@@ -170,16 +170,15 @@ def _compare(similarity: float):
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         order = np.lexsort((ids, side, cluster))
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-            left, right = rows[side[rows] == 0], rows[side[rows] == 1]
-            within = not len(right)
-            other = left if within else right
-            if not len(left) or len(rows) < 2:
+            within = not side[rows].any()
+            left, right = (rows, rows) if within else (rows[side[rows] == 1], rows[side[rows] == 2])
+            if not len(left) or not len(right) or len(rows) < 2:
                 continue
-            links = linked([sets[i] for i in left], [sets[i] for i in other], similarity)
+            links = linked([sets[i] for i in left], [sets[i] for i in right], similarity)
             if within:
                 np.fill_diagonal(links, False)
             # One link from each text to the first of its group keeps the group together.
-            for mine, counts, root in zip((left,) if within else (left, right), (links.sum(1), links.sum(0)), roots(links, ids[left], ids[other])):
+            for mine, counts, root in zip((left,) if within else (left, right), (links.sum(1), links.sum(0)), roots(links, ids[left], ids[right])):
                 found.append((ids[mine[counts > 0]], counts[counts > 0], root[counts > 0]))
         parts = [np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3)]
         return pa.table({"text_id": pa.array(parts[0], pa.int64()), "n_links": pa.array(parts[1], pa.int64()),
@@ -218,10 +217,11 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
         F.pmod(F.xxhash64("node"), "n_blocks").alias("block")), "clusters")
     shards = int((placed.agg(F.sum("weight")).first()[0] or 0) // block_shingles) + 1
     # Each block meets every block of its cluster once; clusters of one block share their group with others.
+    # Sides: 0 where a block meets itself, else 1 for the lower and 2 for the higher block, either of which may be empty.
     meetings = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1), lambda b: F.struct(
         F.when(F.col("n_blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(shards)))
         .otherwise(F.xxhash64("cluster", F.least("block", b), F.greatest("block", b))).alias("meeting"),
-        F.when(F.col("block") > b, 1).otherwise(0).alias("side")))
+        F.when(F.col("block") == b, 0).when(F.col("block") < b, 1).otherwise(2).alias("side")))
     distinct_shingles = F.arrow_udf(_distinct_shingles, "array<bigint>")
     sets = (texts.join(placed, "doc").select("doc", "cluster", "n_blocks", "block", distinct_shingles("text").alias("shingles"))
             .select(F.col("doc").alias("text_id"), "cluster", "shingles", F.explode(meetings).alias("m"))
