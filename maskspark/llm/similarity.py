@@ -1,12 +1,11 @@
 """Similarity join of texts by the Jaccard index of their word shingles.
 
-An LSH forest finds the candidates.  Every text gets a MinHash signature, cut
-into trees of ``DEPTH`` values; sorted, the values of a tree are paths in a
-prefix trie.  Texts match in a tree when they share the first values of their
-paths, and the shared prefix is shortened until the chance of meeting a text of
-the wanted similarity in some tree reaches the target recall.
+MinHash banding finds the candidates.  Every text gets ``TREES`` bands of up to
+``DEPTH`` MinHash values, and texts meet where all values of a band are equal.
+All bands have one length, the longest at which the chance of meeting a text of
+the wanted similarity in some band reaches the target recall.
 
-Candidates are then verified exactly.  Texts that share trie nodes, directly or
+Candidates are then verified exactly.  Texts that share bands, directly or
 over others, form a cluster; its shingle sets are compared in blocks of bounded
 size, and only counts and one link per text leave a block, never its pairs.
 Equal texts are one text throughout.
@@ -84,7 +83,7 @@ def signatures(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
 
 
 def _signer(trees: int, depth: int):
-    """Arrow UDF from text to an id of its words, its number of shingles and its trie nodes."""
+    """Arrow UDF from text to an id of its words, its number of shingles and a hash of each band."""
     @F.arrow_udf("struct<text_key:binary,weight:int,nodes:array<bigint>>")
     def sign(texts: pa.Array) -> pa.Array:
         words = [words_of(t) if t else [] for t in texts.cast(pa.binary()).to_pylist()]
