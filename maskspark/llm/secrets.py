@@ -31,8 +31,6 @@ IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_]{9,}+(?![A-Za-z0-9+/=-])"
 MIN_RATIO = 12.0
 # Weight, in pairs, of a character's overall share against its share after the one before.
 BACK_OFF = 5.0
-# Texts that the samples are taken from, at most.
-FIT_TEXTS = 20_000
 MARKER = "[SECRET]"
 
 
@@ -44,16 +42,13 @@ def _is_assignment(match: Column) -> Column:
     return F.length(assigned_value(match)) >= MIN_ASSIGNED
 
 
-def labelled_samples(docs: DataFrame, text_col: str = "text", fit_texts: int = FIT_TEXTS) -> DataFrame:
-    """Strings labelled random or ordinary, taken from at most ``fit_texts`` texts chosen by hash.
+def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Strings labelled random or ordinary, taken from all texts.
 
     Values that the fixed patterns find are random strings; long words are
     ordinary identifiers, as they stand and in capitals.
     """
-    total = docs.count()
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    if total > fit_texts:
-        texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * fit_texts / total))
     values = F.concat(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
                       F.regexp_extract_all("text", F.lit(HEX), F.lit(0)))
     return texts.select(F.explode(F.concat(
@@ -72,8 +67,10 @@ def train(samples: DataFrame) -> list[float]:
     codes = F.transform(F.split("value", ""), lambda c: F.ascii(c))
     pairs = F.zip_with(F.slice(codes, F.lit(1), F.size(codes) - 1), F.slice(codes, F.lit(2), F.size(codes) - 1),
                        lambda a, b: a * 128 + b)
-    counted = (samples.where(F.length("value") > 1).select("random", F.explode(pairs).alias("pair"))
-               .where(F.col("pair") < 128 * 128).groupBy("random", "pair").agg(F.count("*").alias("n")).collect())
+    # Identifiers recur, so each different string is cut into pairs once.
+    strings = samples.where(F.length("value") > 1).groupBy("random", "value").agg(F.count("*").alias("times"))
+    counted = (strings.select("random", "times", F.explode(pairs).alias("pair"))
+               .where(F.col("pair") < 128 * 128).groupBy("random", "pair").agg(F.sum("times").alias("n")).collect())
     table = {kind: {r.pair: r.n for r in counted if r.random is kind} for kind in (True, False)}
     ratios = [0.0] * (128 * 128)
     if not table[True] or not table[False]:
