@@ -166,27 +166,37 @@ def pooled(texts: list[bytes], model: LanguageModel) -> np.ndarray:
     return total / np.maximum(1, [[len(t)] for t in texts])
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_texts: int = FIT_TEXTS,
-          rounds: int = 600) -> LanguageModel:
-    """Train on labelled texts: windows spread over each text of a sample of at most ``fit_texts`` a language."""
-    bound_batches(labelled.sparkSession)
+def fit_sample(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+               fit_texts: int = FIT_TEXTS) -> dict[str, list[list[str]]]:
+    """For each language the windows of at most ``fit_texts`` different texts, spread over each text."""
     usable = labelled.where(F.col(text_col).rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
-    counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+        F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text_col).alias("code"))
+    # Copies count as one text: a large group of them neither fills the sample nor keeps a language out of it.
+    counts = {r.lang: r.n for r in usable.select("lang", "code").distinct().groupBy("lang").agg(F.count("*").alias("n")).collect()}
     starts = F.transform(F.sequence(F.lit(0), F.lit(FIT_WINDOWS - 1)), lambda k: F.substring(
         F.col("text"), (k * F.length("text") / FIT_WINDOWS).cast("int") + 1, F.lit(WINDOW)))
-    # A hash of the text picks the sample, so that it needs no sort and is the same in every run.
+    # A hash of the text picks the sample, so that it is the same in every run.
     grain = 1 << 20
     keep = F.lit(False)
     for lang, n in counts.items():
-        keep |= (F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(grain)) < int(grain * fit_texts / n) + 1)
-    sample = usable.where(keep).select("lang", starts.alias("parts")).toArrow()
-    languages = sorted(set(sample["lang"].to_pylist()))
+        keep |= (F.col("lang") == lang) & (F.pmod("code", F.lit(grain)) < int(grain * fit_texts / n) + 1)
+    found = usable.where(keep).select("lang", "code", starts.alias("parts")).distinct().toArrow()
+    sample: dict[str, list[list[str]]] = {}
+    for row in found.sort_by([("lang", "ascending"), ("code", "ascending")]).to_pylist():
+        sample.setdefault(row["lang"], []).append(row["parts"])
+    return {lang: texts[:fit_texts] for lang, texts in sample.items()}
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", fit_texts: int = FIT_TEXTS,
+          rounds: int = 600) -> LanguageModel:
+    """Train on labelled texts: windows spread over each text of a sample of at most ``fit_texts`` a language."""
+    bound_batches(labelled.sparkSession)
+    sample = fit_sample(labelled, text_col, lang_col, fit_texts)
+    languages = sorted(sample)
     model = LanguageModel(languages or [UNKNOWN])
     if len(languages) > 1:
-        number = {x: i for i, x in enumerate(languages)}
-        pairs = [(p.encode()[:WINDOW].ljust(WINDOW), number[lang]) for lang, parts in
-                 zip(sample["lang"].to_pylist(), sample["parts"].to_pylist()) for p in parts if p.strip()]
+        pairs = [(p.encode()[:WINDOW].ljust(WINDOW), number) for number, lang in enumerate(languages)
+                 for parts in sample[lang] for p in parts if p.strip()]
         steps = np.frombuffer(b"".join(p for p, _ in pairs), np.uint8).reshape(-1, WINDOW).T
         model.fit(steps, np.array([c for _, c in pairs]), rounds)
     return model
