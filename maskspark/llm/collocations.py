@@ -4,15 +4,18 @@ The texts are cut at punctuation and line ends into pieces and these into words.
 Everything is counted within one language.  Frequent phrases are found by
 partitioning:
 
-1. The words of each language are counted exactly.
+1. The words of each language are counted.
 2. Each task mines its shard of the texts completely for phrases that reach the
-   shard's share of the minimum count.  A phrase that stays below its share in
-   every shard cannot reach the minimum in all of them, so the union of what
-   the shards find misses nothing.
-3. All tasks count the phrases of the union exactly.
+   shard's share of the minimum count, and reports by how much they do.  A phrase
+   that stays below its share in every shard cannot reach the minimum in all of
+   them, so the union of the reports misses nothing.  What shards without a
+   report can hold at most is known too, which rules out most of the phrases
+   that reach the share of a single shard by chance.
+3. All tasks count the phrases that are left exactly.
 
-Steps 2 and 3 run once for pairs of words and once for longer phrases, since the
-exact pairs rule out most of what a small shard would otherwise propose.
+Step 2 runs once for pairs of words and once for longer phrases, which must consist
+of such pairs.  In a very large corpus a shard's share is a single occurrence;
+the reports are then complete counts.
 
 Neither the words nor the union need fit into memory: tasks learn them as a
 Bloom filter of bounded size.  A phrase that it lets through by mistake does so in
@@ -54,8 +57,9 @@ _BREAK = 0xFF
 _FOLD = bytes(_BREAK if chr(b) in ".,;:!?\n\v\f\r" else ord(chr(b).lower()) if b < 128 else b for b in range(256))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-HASHED = "hash bigint"
-COUNTED = "lang string, n_words int, phrase string, hash bigint, n bigint"
+# Reports name phrases by their hash; null stands for the language as a whole.
+REPORTED = "lang string, hash bigint, n bigint"
+COUNTED = "lang string, n_words int, phrase string, n bigint"
 
 
 def words_and_breaks(texts: list[bytes]) -> list[bytes]:
@@ -116,7 +120,7 @@ class Shard:
         A phrase is looked at only where both phrases shorter by one word were accepted.
         """
         seed = xxhash.xxh32_intdigest(self.lang)
-        hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in self.spelled], np.uint64)[self.ids]
+        hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in self.spelled], np.uint64)
         # Number of the accepted phrase that starts at each place, or -1.
         number = self.ids.astype(np.int64) - 1
         for length in range(1, longest + 1):
@@ -128,16 +132,17 @@ class Shard:
                 codes = number[places]
             if not len(places):
                 return
-            _, first, which, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
-            first = places[first]
+            order = np.argsort(codes)
+            places, starts = places[order], np.flatnonzero(np.diff(codes[order], prepend=-1))
+            first, counts = places[starts], np.diff(starts, append=len(places))
             hashed = np.zeros(len(first), np.uint64)
             for i in range(length):
-                hashed = (hashed ^ hashes[first + i]) * _ODD
+                hashed = (hashed ^ hashes[self.ids[first + i]]) * _ODD
                 hashed ^= hashed >> np.uint64(29)
             kept = keep(length, counts, hashed)
             yield length, first[kept], hashed[kept], counts[kept]
-            number = np.full(len(number), -1, np.int64)
-            number[places] = np.where(kept, np.cumsum(kept) - 1, -1)[which]
+            number[:] = -1
+            number[places] = np.repeat(np.where(kept, np.cumsum(kept) - 1, -1), counts)
 
 
 def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -163,74 +168,81 @@ def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     yield from full()
 
 
-def _propose(known, known_words: int, longest: int, min_count: int):
-    """Task that mines its shards for phrases longer than ``known_words`` that reach the shard's share of the minimum."""
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards_of(batches):
-            share = -(-min_count * np.count_nonzero(shard.ids) // max(shard.total, 1))
+def _reported(lang: str, hashed: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
+    hashes = pa.nulls(len(counts), pa.int64()) if hashed is None else pa.array(hashed.view(np.int64))
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), hashes, pa.array(counts)], ["lang", "hash", "n"])
 
-            def keep(length: int, counts: np.ndarray, hashed: np.ndarray, share=share) -> np.ndarray:
-                return (counts >= share) & known.value.holds(hashed) if length <= known_words else counts >= share
 
-            for length, _, hashed, _ in shard.phrases(longest, keep):
-                if length > known_words:
-                    yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64))], ["hash"])
-    return propose
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each word, and of all words of each language."""
+    for shard in shards_of(batches):
+        yield _reported(shard.lang, None, np.array([np.count_nonzero(shard.ids)]))
+        for _, _, hashed, counts in shard.phrases(1, lambda length, counts, hashed: counts > 0):
+            yield _reported(shard.lang, hashed, counts)
 
 
-def _count(listed, shortest: int, longest: int):
-    """Task that counts the phrases of its shards that ``listed`` holds (null: all).
+def _mine(known, known_words: int, longest: int, min_count: int):
+    """Task that reports phrases longer than ``known_words`` which reach its shards' shares of the minimum.
 
-    Where words are counted, an empty phrase stands for all words of a language.
+    A report holds what a phrase has beyond the most that a shard without a
+    report can hold; for the language it holds that most.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def keep(length: int, counts: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-            return listed.value.holds(hashed) if listed else np.ones(len(counts), bool)
-
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards_of(batches):
-            if shortest == 1:
-                yield _counted(shard.lang, 0, [b""], np.zeros(1, np.int64), np.array([np.count_nonzero(shard.ids)]))
-            for length, first, hashed, counts in shard.phrases(longest, keep):
-                if length >= shortest:
-                    phrases = [b" ".join([shard.spelled[i] for i in row]) for row in shard.ids[first[:, None] + np.arange(length)].tolist()]
-                    yield _counted(shard.lang, length, phrases, hashed.view(np.int64), counts)
-    return count
+            share = max(1, -(-min_count * np.count_nonzero(shard.ids) // max(shard.total, 1)))
 
+            def keep(length: int, counts: np.ndarray, hashed: np.ndarray, share=share) -> np.ndarray:
+                return (counts >= share) & known.value.holds(hashed) if length <= known_words else counts >= share
 
-def _counted(lang: str, n_words: int, phrases: list[bytes], hashed: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), pa.array(np.full(n, n_words, np.int32)),
-                                       pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(hashed), pa.array(counts)],
-                                      ["lang", "n_words", "phrase", "hash", "n"])
+            yield _reported(shard.lang, None, np.array([share - 1]))
+            for length, _, hashed, counts in shard.phrases(longest, keep):
+                if length > known_words:
+                    yield _reported(shard.lang, hashed, counts - (share - 1))
+    return mine
 
 
-def _summed(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("lang", "n_words", "phrase", "hash").agg(F.sum("n").alias("n"))
+def _count(listed, longest: int):
+    """Task that counts the phrases of its shards that ``listed`` holds."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards_of(batches):
+            for length, first, _, counts in shard.phrases(longest, lambda length, counts, hashed: listed.value.holds(hashed)):
+                phrases = [b" ".join([shard.spelled[i] for i in row]) for row in shard.ids[first[:, None] + np.arange(length)].tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard.lang] * len(first), pa.string()), pa.array(np.full(len(first), length, np.int32)),
+                     pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)], ["lang", "n_words", "phrase", "n"])
+    return count
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT,
                      max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``max_words`` words that occur ``min_count`` times in their language, and the words of each language.
 
-    The first table has lang, n_words, phrase, hash and n, the second lang and total.
+    The first table has lang, n_words, phrase and n, the second lang and total.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.lit(None).cast("bigint").alias("total"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    words = stage(_summed(texts.mapInArrow(_count(None, 1, 1), COUNTED)).where((F.col("n") >= min_count) | (F.col("n_words") == 0)), "words")
+
+    def summed(task) -> DataFrame:
+        return texts.mapInArrow(task, REPORTED).groupBy("lang", "hash").agg(F.sum("n").alias("n"))
+
+    found = stage(summed(count_words).where((F.col("n") >= min_count) | F.col("hash").isNull()), "words")
     # Written on its own so that its size is known: one row a language.
-    totals = stage(words.where("n_words = 0").select("lang", F.col("n").alias("total")), "language-sizes")
+    totals = stage(found.where("hash is null").select("lang", F.col("n").alias("total")), "language-sizes")
     texts = texts.drop("total").join(totals, "lang").select("lang", "total", "text")
-    found = words.where("n_words = 1")
+    found = found.where("hash is not null").select("hash")
     for known_words, longest in ((1, min(2, max_words)), (2, max_words)):
         if longest > known_words:
             known = spark.sparkContext.broadcast(build_filter(found))
-            union = stage(texts.mapInArrow(_propose(known, known_words, longest, min_count), HASHED).distinct(), "proposed-phrases")
-            listed = spark.sparkContext.broadcast(build_filter(union.unionByName(found.select("hash"))))
-            counted = _summed(texts.mapInArrow(_count(listed, known_words + 1, longest), COUNTED)).where(F.col("n") >= min_count)
-            found = found.unionByName(stage(counted, "phrases"))
-    return found, totals
+            reports = stage(summed(_mine(known, known_words, longest, min_count)), "reports")
+            unreported = stage(reports.where("hash is null").select("lang", F.col("n").alias("most")), "unreported")
+            proposed = reports.where("hash is not null").join(unreported, "lang").where(F.col("n") + F.col("most") >= min_count)
+            found = found.unionByName(proposed.select("hash"))
+    listed = spark.sparkContext.broadcast(build_filter(found))
+    counted = (texts.mapInArrow(_count(listed, max_words), COUNTED).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+               .where(F.col("n") >= min_count))
+    return stage(counted, "phrases"), totals
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", min_count: int = MIN_COUNT,
