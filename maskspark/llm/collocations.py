@@ -133,7 +133,10 @@ class Shard:
             if not len(places):
                 return
             order = np.argsort(codes)
-            places, starts = places[order], np.flatnonzero(np.diff(codes[order], prepend=-1))
+            places, codes = places[order], codes[order]
+            del order
+            starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+            del codes
             first, counts = places[starts], np.diff(starts, append=len(places))
             hashed = np.zeros(len(first), np.uint64)
             for i in range(length):
