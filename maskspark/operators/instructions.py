@@ -233,17 +233,22 @@ def store_versions(store: DataFrame) -> DataFrame:
     return with_stored_value(rows.withColumn("until_sec", F.lead("from_sec").over(w)), "value")
 
 
+def version_mark() -> Column:
+    """Hash of a stored version: versions of one instruction with the same text are the same."""
+    return F.xxhash64("instruction_id", "value")
+
+
 def active_intervals(store: DataFrame) -> DataFrame:
     """Seconds during which each stored instruction is in force, per version.
 
     ``[lo, hi]`` (inclusive whole seconds): the version answers reads and
     ``effective_at <= t <= expires_at``.  Unreadable versions yield nothing.
-    Columns: client_id, instruction_id, lo, hi, inst.
+    Columns: client_id, instruction_id, mark, lo, hi, inst.
     """
     v = store_versions(store).where(F.col("inst").isNotNull())
     lo = F.greatest(F.col("from_sec"), F.col("inst.effective_at"))
     hi = F.least(F.coalesce(F.col("until_sec") - 1, F.col("inst.expires_at")), F.col("inst.expires_at"))
-    return (v.select("client_id", "instruction_id", lo.alias("lo"), hi.alias("hi"), "inst")
+    return (v.select("client_id", "instruction_id", version_mark().alias("mark"), lo.alias("lo"), hi.alias("hi"), "inst")
             .where(F.col("lo") <= F.col("hi")))
 
 

@@ -60,22 +60,32 @@ def with_neighbors(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
                     "_next_bucket_first", "_prev", "_next")
 
 
-def with_run_ids(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                 start_flag: str, out: str = "run_id") -> DataFrame:
-    """Number runs per key: ``out`` = count of start flags up to and including the row.
+def with_running_sums(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                      sums: dict[str, str]) -> DataFrame:
+    """Add running totals per key: each entry of ``sums`` names a whole-number column and the column of its total.
 
-    A row whose flag is false belongs to the run of the closest earlier flagged
-    row, even if that row lies in an earlier bucket.
+    The total of a row covers all rows of its key up to and including it.
     """
     keys, order = list(keys), list(order)
-    flag = F.col(start_flag).cast("long")
     w = (Window.partitionBy(*keys, bucket).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = df.withColumn("_local_runs", F.sum(flag).over(w))
-    per_bucket = df.groupBy(*keys, bucket).agg(F.sum(flag).alias("_bucket_runs"))
+    values = {out: F.col(name).cast("long") for name, out in sums.items()}
+    per_bucket = df.groupBy(*keys, bucket).agg(*[F.sum(v).alias(f"_all_{out}") for out, v in values.items()])
     wb = (Window.partitionBy(*keys).orderBy(bucket)
           .rowsBetween(Window.unboundedPreceding, -1))
-    per_bucket = per_bucket.withColumn("_offset", F.coalesce(F.sum("_bucket_runs").over(wb), F.lit(0)))
-    return (local.join(per_bucket.select(*keys, bucket, "_offset"), on=[*keys, bucket], how="left")
-            .withColumn(out, F.col("_offset") + F.col("_local_runs"))
-            .drop("_local_runs", "_offset"))
+    before = per_bucket.select(*keys, bucket, *[F.coalesce(F.sum(f"_all_{out}").over(wb), F.lit(0)).alias(f"_before_{out}")
+                                                for out in values])
+    local = df.withColumns({f"_local_{out}": F.sum(v).over(w) for out, v in values.items()})
+    return (local.join(before, on=[*keys, bucket], how="left")
+            .withColumns({out: F.col(f"_before_{out}") + F.col(f"_local_{out}") for out in values})
+            .drop(*[f"_{kind}_{out}" for kind in ("before", "local") for out in values]))
+
+
+def with_run_ids(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                 start_flag: str, out: str = "run_id") -> DataFrame:
+    """Number runs per key: ``out`` = count of start flags up to and including the row.
+
+    A row whose flag is false belongs to the run of the closest earlier flagged
+    row, even if that row lies in an earlier bucket.
+    """
+    return with_running_sums(df, keys, bucket, order, {start_flag: out})

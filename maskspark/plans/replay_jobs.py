@@ -13,10 +13,10 @@ For every logged request, at ``t = floor(ts)``:
 Instruction versions come from the store dump: a version written at ``w``
 answers reads from ``ceil(w)`` until the next version of the same key.  The
 store is cut into *epochs* over which a client's active set is fixed
-(:mod:`maskspark.operators.epochs`); each request joins exactly one epoch,
-whose rules, routes and headers were resolved once.  The join is an
-equi-join on (client, day) so adaptive execution can broadcast the epoch
-table when it is small and split skewed clients when it is not.
+(:mod:`maskspark.operators.epochs`); each request joins exactly one epoch and
+the rules, routes and headers of its set, which were resolved once for all
+epochs of that set.  Both are equi-joins, on (client, day) and (client, set),
+so adaptive execution can broadcast the small side and split skewed clients.
 """
 
 from __future__ import annotations
@@ -45,22 +45,24 @@ def replay_output(d: DataFrame) -> DataFrame:
                     F.col("out_body").alias("body"), "telemetry")
 
 
-def replay_epochs(store: DataFrame, requests: DataFrame) -> DataFrame:
-    """Compiled epochs of the store dump that some request falls into, honouring when each version was written."""
+def replay_epochs(store: DataFrame, requests: DataFrame) -> ep.RuleEpochs:
+    """Epochs of the store dump that some request falls into, honouring when each version was written, and their resolved sets."""
     points = stage(requests.select("client_id", epoch_seconds("ts").alias("t")).distinct(), "request-times")
-    members = stage(ep.epoch_members(stage(ins.active_intervals(store)), points))
-    return stage(ep.compiled_epochs(members))
+    epochs, intervals = ep.epochs_at(stage(ins.active_intervals(store)), points)
+    epochs = stage(epochs, "epochs")
+    return ep.RuleEpochs(epochs, stage(ep.resolved_sets(stage(ep.set_members(epochs, intervals), "set-members")), "rule-sets"))
 
 
-def with_epoch(requests: DataFrame, epochs: DataFrame) -> DataFrame:
-    """Attach the epoch in force at floor(ts) (null columns when none)."""
-    e = epochs.select(
-        "client_id", F.col("epoch_start").alias("_es"), F.col("epoch_end").alias("_ee"),
-        "rules", "rules_json", "routes", "inject", F.col("has_mask_rules").alias("_has_mask"),
-        F.col("has_headers").alias("_has_headers"), F.lit(True).alias("_active"))
+def with_epoch(requests: DataFrame, found: ep.RuleEpochs) -> DataFrame:
+    """Attach what was in force at floor(ts) (null columns when nothing was)."""
+    e = found.epochs.select(
+        "client_id", "set_id", F.col("epoch_start").alias("_es"), F.col("epoch_end").alias("_ee"),
+        F.col("has_mask_rules").alias("_has_mask"), F.lit(True).alias("_active"))
+    sets = found.sets.select(*ep.SET_KEYS, "rules", "rules_json", "routes", "inject", F.col("has_headers").alias("_has_headers"))
     req = requests.withColumn("_t", epoch_seconds("ts"))
     joined = point_in_interval_join(req, e, ["client_id"], "_t", "_es", "_ee", SECONDS_PER_DAY, how="left")
-    return joined.withColumn("_active", F.coalesce(F.col("_active"), F.lit(False))).drop("_es", "_ee")
+    return (joined.join(sets, ep.SET_KEYS, "left").withColumn("_active", F.coalesce(F.col("_active"), F.lit(False)))
+            .drop("_es", "_ee", "set_id"))
 
 
 def maskable(content_type: Column) -> Column:
@@ -73,7 +75,7 @@ def primary_type(has_mask: Column, has_headers: Column) -> Column:
             .otherwise(F.lit("pii_mask")))
 
 
-def decide(requests: DataFrame, epochs: DataFrame, windows: DataFrame | None) -> DataFrame:
+def decide(requests: DataFrame, epochs: ep.RuleEpochs, windows: DataFrame | None) -> DataFrame:
     """Per request row: outcome, block, headers, masked body and bookkeeping columns."""
     req = breaker.gate(requests, windows) if windows is not None else requests.withColumn("bypassed", F.lit(False))
     req = with_epoch(req, epochs)

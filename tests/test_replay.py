@@ -1,10 +1,12 @@
 import json
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from maskspark.operators import epochs as ep
 from maskspark.operators import instructions as ins
+from maskspark.operators import rules as rl
 from maskspark.plans import replay_jobs
 
 T0 = 1772582400  # 2026-03-04 00:00:00 UTC
@@ -112,10 +114,39 @@ def test_far_expiry_and_unused_epochs_cost_nothing(spark):
     rows = [(n, ts(T0 + n), "C", "GET", "/x", "text/html", None, {}, 1.0) for n in (0, 3, 30, 100)]
     store, requests = build(spark, far, rows)
     epochs = replay_jobs.replay_epochs(store, requests)
-    assert {r.epoch_start: r.n_active for r in epochs.collect()} == {T0: 1, T0 + 3: 4, T0 + 30: 31, T0 + 39: 40}
+    assert {r.epoch_start: r.n_active for r in epochs.epochs.collect()} == {T0: 1, T0 + 3: 4, T0 + 30: 31, T0 + 39: 40}
     assert {i: len(r.out_headers) for i, r in run(spark, store, requests).items()} == {0: 1, 3: 4, 30: 31, 100: 40}
     latest = ins.latest_store_rows(store)
-    counts = ep.epoch_counts(latest.select("client_id", "instruction_id", F.col("inst.effective_at").alias("lo"),
-                                           F.col("inst.expires_at").alias("hi"), "inst")).collect()
+    counts = ep.rule_epochs(latest.select("client_id", "instruction_id", ins.version_mark().alias("mark"),
+                                          F.col("inst.effective_at").alias("lo"), F.col("inst.expires_at").alias("hi"), "inst")).collect()
     assert max(r.n_active for r in counts) == 40 and len(counts) == 79
     assert all((r.epoch_start < r.epoch_end) and not r.has_mask_rules for r in counts)
+
+
+def test_a_set_that_comes_back_is_resolved_once(spark):
+    """Two standing instructions and a short one that returns every 10 seconds, with the same text each time."""
+    mask = {"rule_id": "r", "key": "email", "match_type": "exact"}
+    standing = [("C", f"i-{n}", ts(T0 - 10), stored(f"i-{n}", n, 0, T0 + 9_000, [mask], [], {f"X-{n}": "1"})) for n in (1, 2)]
+    short = stored("i-3", 3, 0, T0 + 9_000, [], [], {"X-3": "1"})
+    returning = [("C", "i-3", ts(T0 + n * 5), short if n % 2 else None) for n in range(200)]
+    store, requests = build(spark, standing + returning,
+                            [(n, ts(T0 + n * 3), "C", "GET", "/x", "text/html", None, {}, 1.0) for n in range(320)])
+    found = replay_jobs.replay_epochs(store, requests)
+    assert found.epochs.count() == 192 and found.sets.count() == 2
+    out = run(spark, store, requests)
+    for n in range(320):
+        assert set(out[n].out_headers) == ({"X-1", "X-2", "X-3"} if n * 3 // 5 % 2 else {"X-1", "X-2"}), n
+
+
+def test_epochs_equal_a_look_at_each_second(spark):
+    draw = random.Random(7)
+    rows = [(c, f"i-{draw.randint(0, 6)}", ts(T0 + draw.randint(-5, 40)),
+             draw.choice([None, stored("x", draw.randint(0, 3), T0 + draw.randint(0, 30), T0 + draw.randint(10, 60), [], [], {f"X-{n % 4}": str(n % 3)})]))
+            for c in "AB" for n in range(40)]
+    seconds = [(n, ts(T0 + n // 2), "AB"[n % 2], "GET", "/x", "text/html", None, {}, 1.0) for n in range(140)]
+    store, requests = build(spark, rows, seconds)
+    out = run(spark, store, requests)
+    for t in range(0, 70, 7):
+        merged = rl.header_map(ins.active_at(store, T0 + t), ["client_id"]).collect()
+        want = {r.client_id: r.inject for r in merged}
+        assert [out[2 * t + i].out_headers for i in (0, 1)] == [want.get(c, {}) for c in "AB"], t
