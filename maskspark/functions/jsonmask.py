@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from maskspark.functions.jsontext import scalars, write_json
 from maskspark.functions.patterns import compile_delimited
 
 MAX_DEPTH = 20
@@ -174,9 +175,7 @@ def walk(node, rules: RuleSet, depth: int, profile: str, hits: list[int]):
 
 def encode(value) -> str:
     """Compact JSON, '/' and non-ASCII unescaped, {} as [], whole floats without '.0'."""
-    parts: list[str] = []
-    _encode_into(value, parts)
-    text = "".join(parts)
+    text = write_json(value, _scalar_json, _quoted)
     try:
         text.encode("utf-8")
     except UnicodeEncodeError as exc:
@@ -184,50 +183,27 @@ def encode(value) -> str:
     return text
 
 
-def _encode_into(value, parts: list[str]) -> None:
-    if isinstance(value, dict):
-        if not value:
-            parts.append("[]")
-            return
-        parts.append("{")
-        first = True
-        for k, v in value.items():
-            if not first:
-                parts.append(",")
-            first = False
-            parts.append(json.dumps(k, ensure_ascii=False))
-            parts.append(":")
-            _encode_into(v, parts)
-        parts.append("}")
-    elif isinstance(value, list):
-        parts.append("[")
-        for i, v in enumerate(value):
-            if i:
-                parts.append(",")
-            _encode_into(v, parts)
-        parts.append("]")
-    elif value is True:
-        parts.append("true")
-    elif value is False:
-        parts.append("false")
-    elif value is None:
-        parts.append("null")
-    elif isinstance(value, int):
+def _quoted(text: str) -> str:
+    return json.dumps(text, ensure_ascii=False)
+
+
+def _scalar_json(value) -> str:
+    if isinstance(value, bool) or value is None:
+        return json.dumps(value)
+    if isinstance(value, int):
         if -(2 ** 63) <= value < 2 ** 63:
-            parts.append(str(value))
-        else:
-            try:
-                _encode_into(float(value), parts)
-            except OverflowError as exc:
-                raise _Unencodable() from exc
-    elif isinstance(value, float):
+            return str(value)
+        try:
+            value = float(value)
+        except OverflowError as exc:
+            raise _Unencodable() from exc
+    if isinstance(value, float):
         if math.isnan(value) or math.isinf(value):
             raise _Unencodable()
         # Whole numbers are written out further than when they are cast to text.
         whole = WHOLE_FROM <= abs(value) < WHOLE_TO and value == int(value)
-        parts.append(str(int(value)) if whole else float_text(value))
-    else:
-        parts.append(json.dumps(value, ensure_ascii=False))
+        return str(int(value)) if whole else float_text(value)
+    return _quoted(value)
 
 
 def mask_document(text: str | None, rules: RuleSet, profile: str = "code") -> tuple:
@@ -333,31 +309,24 @@ def find_leaks(text: str | None, rules: RuleSet) -> list[tuple]:
       whose key matches a rule while the item's index matches none, so the
       list is walked but the item is kept.
     """
-    value = decode(text)
-    if value is None or not rules.rules:
-        return []
-    found: list[tuple] = []
-
-    def visit(node, depth: int, path: str, parent_rule):
-        items = node.items() if isinstance(node, dict) else ((str(i), v) for i, v in enumerate(node))
-        for key, child in items:
-            child_path = path + "/" + _pointer_part(key)
-            rule = rules.first_match(key)
-            if isinstance(child, (dict, list)):
-                visit(child, depth + 1, child_path, rule)
-                continue
-            if child is None:
-                continue
-            if depth > MAX_DEPTH and rule is not None:
-                found.append((BELOW_DEPTH_LIMIT, child_path, key, rule[0], _value_hash(child)))
-            elif rule is None and parent_rule is not None and isinstance(node, list):
-                kind = BELOW_DEPTH_LIMIT if depth > MAX_DEPTH else LIST_SCALAR_UNDER_MATCHED_KEY
-                found.append((kind, child_path, key, parent_rule[0], _value_hash(child)))
-
     try:
-        visit(value, 0, "", None)
+        value = decode(text)
     except RecursionError:
         return []
+    if value is None or not rules.rules:
+        return []
+    found: list[tuple] = []
+    for steps, scalar in scalars(value):
+        key, in_list = steps[-1]
+        below = len(steps) - 1 > MAX_DEPTH
+        rule = rules.first_match(key)
+        if rule is not None and not below:
+            continue
+        kind = BELOW_DEPTH_LIMIT if below else LIST_SCALAR_UNDER_MATCHED_KEY
+        if rule is None and in_list and len(steps) > 1:
+            rule = rules.first_match(steps[-2].key)
+        if rule is not None:
+            found.append((kind, "".join("/" + _pointer_part(s.key) for s in steps), key, rule[0], _value_hash(scalar)))
     return found
 
 
@@ -375,3 +344,45 @@ def find_leaks_udf(texts: pd.Series, rules_json: pd.Series) -> pd.Series:
             rs = compiled[rj] = RuleSet(json.loads(rj))
         out.append([dict(zip(("kind", "path", "key", "rank", "value_hash"), leak)) for leak in find_leaks(text, rs)])
     return pd.Series(out)
+
+
+TEXT_VALUE_TYPE = T.ArrayType(T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("masked", T.BooleanType()),
+]))
+
+
+def text_values(text: str | None, rules: RuleSet | None) -> list[dict]:
+    """Every text scalar of a JSON text with its path and whether :func:`mask_document` masks it.
+
+    The path joins the keys by '.', with '*' for each list index.  Text that is
+    not masked at all, such as a broken document, is itself the only value and has
+    an empty path.  Where the masked document cannot be written, none of its
+    values stays visible.
+    """
+    if text is None:
+        return []
+    try:
+        value = decode(text)
+    except RecursionError:
+        value = None
+    if value is None:
+        return [{"path": "", "text": text, "masked": False}]
+    withheld = rules is not None and mask_document(text, rules)[2]
+    return [{"path": ".".join("*" if s.in_list else s.key for s in steps), "text": scalar,
+             "masked": withheld or (rules is not None and len(steps) - 1 <= MAX_DEPTH and rules.first_match(steps[-1].key) is not None)}
+            for steps, scalar in scalars(value) if isinstance(scalar, str)]
+
+
+@pandas_udf(TEXT_VALUE_TYPE)
+def text_values_udf(texts: pd.Series, rules_json: pd.Series) -> pd.Series:
+    """Vectorised :func:`text_values` with the rule list given per row as JSON text (null: no rules)."""
+    compiled: dict[str | None, RuleSet | None] = {None: None}
+    out = []
+    for text, rj in zip(texts, rules_json):
+        if rj not in compiled:
+            compiled[rj] = RuleSet(json.loads(rj))
+        out.append([{k: v.encode("utf-8", "replace").decode() if isinstance(v, str) else v for k, v in found.items()}
+                    for found in text_values(text, compiled[rj])])
+    return pd.Series(out)

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from maskspark.functions.jsontext import write_json
+
 _BLOCK = 64  # SHA-256 block size in bytes
 
 
@@ -54,46 +56,29 @@ def base64url(text) -> Column:
     return F.regexp_replace(F.translate(b64, "+/", "-_"), "=+$", "")
 
 
-class _Canon:
-    """Canonical JSON text of one parsed value."""
-
-    @staticmethod
-    def encode(value) -> str:
-        if isinstance(value, dict):
-            if not value:
-                return "[]"
-            items = sorted(value.items(), key=lambda kv: kv[0].encode("utf-8", "surrogatepass"))
-            return "{" + ",".join(_Canon.string(k) + ":" + _Canon.encode(v) for k, v in items) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join(_Canon.encode(v) for v in value) + "]"
-        if isinstance(value, str):
-            return _Canon.string(value)
-        if value is True:
-            return "true"
-        if value is False:
-            return "false"
-        if value is None:
-            return "null"
-        if isinstance(value, int):
-            return str(value)
-        if isinstance(value, float):
-            if value == int(value) and abs(value) < 1e15:
-                return str(int(value)) if not (value == 0 and str(value).startswith("-")) else "-0"
-            return repr(value)
-        return json.dumps(value)
-
-    @staticmethod
-    def string(s: str) -> str:
-        # Only non-ASCII characters are escaped: DEL stays as it is.
-        return '"' + "\x7f".join(json.dumps(part)[1:-1] for part in s.split("\x7f")).replace("/", "\\/") + '"'
+def _sorted_entries(item: dict) -> list[tuple]:
+    return sorted(item.items(), key=lambda entry: entry[0].encode("utf-8", "surrogatepass"))
+
+
+def _scalar_text(value) -> str:
+    if isinstance(value, str):
+        return _quoted(value)
+    if isinstance(value, float) and abs(value) < 1e15 and value == int(value):
+        return "-0" if value == 0 and str(value).startswith("-") else str(int(value))
+    return json.dumps(value)
+
+
+def _quoted(s: str) -> str:
+    # Only non-ASCII characters are escaped: DEL stays as it is.
+    return '"' + "\x7f".join(json.dumps(part)[1:-1] for part in s.split("\x7f")).replace("/", "\\/") + '"'
 
 
 def canonical_json_text(text: str | None) -> str | None:
-    """Canonical payload JSON of a JSON text; None when it does not parse or is nested too deep to write."""
+    """Canonical payload JSON of a JSON text; None when it does not parse."""
     if text is None:
         return None
     try:
-        return _Canon.encode(json.loads(text))
+        return write_json(json.loads(text), _scalar_text, _quoted, _sorted_entries)
     except (ValueError, OverflowError, RecursionError):
         return None
 

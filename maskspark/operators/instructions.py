@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskspark.sources.envelopes import json_items, json_object_map, php_int
+from maskspark.sources.envelopes import json_items, json_object_map, php_int, whole_object_map
 
 DEFAULT_PRIORITY = 100
 _MAP = "map<string,string>"
@@ -176,7 +176,7 @@ def _stored_instruction(m: Column, mask_items: Column, block_items: Column) -> C
 
 
 def _stored_map(value: Column) -> Column:
-    return _obj(value)
+    return whole_object_map(value)
 
 
 def decode_stored_value(value: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskspark.functions.patterns import java_regex_of_delimited, java_regex_of_glob, problem_of_delimited
+from maskspark.functions.patterns import compiles, java_regex_of_delimited, java_regex_of_glob, problem_of_delimited
 from maskspark.operators import instructions as ins
 
 RULE_FIELDS = ins.MASK_RULE_FIELDS
@@ -32,6 +32,7 @@ def with_rule_regex(rules: DataFrame) -> DataFrame:
     patterns = (rules.where(F.col("match_type") == "regex").select("pattern").distinct()
                 .where(F.col("pattern").isNotNull())
                 .withColumn("java_regex", java_regex_of_delimited(F.col("pattern")))
+                .withColumn("java_regex", F.when(compiles(F.col("java_regex")), F.col("java_regex")))
                 .withColumn("pattern_problem", problem_of_delimited(F.col("pattern"))))
     out = rules.join(patterns, (rules["match_type"] == "regex") & (rules["pattern"] == patterns["pattern"]), "left")
     return out.drop(patterns["pattern"])
@@ -102,6 +103,7 @@ def route_list(active: DataFrame, group_keys: list[str]) -> DataFrame:
     blocks = (blocks.withColumn("method_u", F.upper(F.coalesce(F.col("rt.method"), F.lit("GET"))))
               .withColumn("glob", F.regexp_replace(F.coalesce(F.col("rt.path"), F.lit("")), "^/+", "")))
     globs = blocks.select("glob").distinct().withColumn("path_regex", java_regex_of_glob(F.col("glob")))
+    globs = globs.withColumn("path_regex", F.when(compiles(F.col("path_regex")), F.col("path_regex")))
     blocks = blocks.join(globs, "glob", "left")
     entry = F.struct("priority", "instruction_id", "block_pos", "route_pos", "method_u", "path_regex",
                      "response_status", F.coalesce("rt.path", F.lit("")).alias("path"))

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from maskspark.functions.symbols import declarations_udf
 from maskspark.plans.ingest_jobs import ingest_units
-from maskspark.sources.envelopes import STRICT_JSON
+from maskspark.sources.envelopes import STRICT_JSON, json_object_map
 from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
 SUPPORTED_KINDS = ("class", "method", "function")
 RESULT_FIELDS = ["file_path", "start_line", "end_line", "source_code", "symbol_name", "symbol_type", "doc_block"]
-_MAP = "map<string,string>"
 
 
 def accepted_extraction_units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def accepted_extraction_units(spark: SparkSession, base_dir: str) -> DataFrame:
 def accepted_extraction_of(units: DataFrame) -> DataFrame:
     """Accepted extraction-request units: delivery_id, pos, client_id, extraction_id, extraction_type, targets."""
     units = units.where(F.col("routed_to") == "extraction")
-    m = F.from_json("payload", _MAP, STRICT_JSON)
+    m = json_object_map("payload")
     return units.select(
         "delivery_id", "pos", "client_id", "received_at",
         F.coalesce(F.try_element_at(m, F.lit("extraction_id")), F.lit("")).alias("extraction_id"),
@@ -46,7 +45,7 @@ def expand_targets(requests: DataFrame) -> DataFrame:
     items = F.from_json("_targets", "array<string>", STRICT_JSON)
     t = requests.select("delivery_id", "pos", "client_id", "extraction_id", "extraction_type",
                         F.posexplode(F.coalesce(items, F.array().cast("array<string>"))).alias("target_pos", "_t"))
-    m = F.from_json("_t", _MAP, STRICT_JSON)
+    m = json_object_map("_t")
     return t.select("delivery_id", "pos", F.col("target_pos").cast("int").alias("target_pos"), "client_id",
                     "extraction_id", "extraction_type",
                     F.coalesce(F.try_element_at(m, F.lit("file_path")), F.lit("")).alias("file_path"),

@@ -16,6 +16,7 @@ from maskspark.operators import verify
 from maskspark.operators.instructions import with_message_payload
 from maskspark.sources.envelopes import decode_envelope, message_units
 from maskspark.session import output_root, stage
+from maskspark.sources.envelopes import json_object_map
 from maskspark.sources.tables import read_table
 
 
@@ -117,7 +118,7 @@ def ingest_frame(dec: DataFrame, connections: DataFrame) -> DataFrame:
     accepted = F.col("verdict") == "accepted"
     is_instruction = accepted & (F.col("message_type") == "runtime_instruction")
     instruction_id = F.when(is_instruction, F.coalesce(
-        F.try_element_at(F.from_json("payload", "map<string,string>"), F.lit("instruction_id")), F.lit("")))
+        F.try_element_at(json_object_map("payload"), F.lit("instruction_id")), F.lit("")))
     routed = F.when(~accepted, F.lit("quarantine")).otherwise(verify.route_of("message_type"))
     return units.withColumn("instruction_id", instruction_id).withColumn("routed_to", routed)
 

@@ -15,12 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from maskspark.functions.jsontext import listed_instructions, object_fields
+
 # Field names of a signed envelope, in their documented order.
 ENVELOPE_TEXT_FIELDS = ("protocol_version", "message_id", "message_type", "client_id",
                         "nonce", "hmac_sha256")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedControlChars": "false", "mode": "PERMISSIVE"}
 _MAP = "map<string,string>"
+# Levels of nesting and digits of a number up to which Spark's JSON reader goes.
+READER_LIMIT = 1_000
 
 
 def json_object_map(text) -> Column:
@@ -34,6 +38,25 @@ def json_object_map(text) -> Column:
     return F.map_from_entries(F.map_entries(F.when(F.size(items) == 1, F.get(items, F.lit(0)))))
 
 
+def whole_object_map(text) -> Column:
+    """As :func:`json_object_map` for text from outside, of which nothing may follow the object."""
+    c = F.col(text) if isinstance(text, str) else text
+    # Only a list end behind an object can end the list around the text early; such texts must be valid as a field, too.
+    as_field = F.from_json(F.concat(F.lit('{"k":'), c, F.lit("}")), "k string", STRICT_JSON)["k"].isNotNull()
+    return F.when(~F.regexp_like(c, F.lit(r"\}\s*\]")) | as_field, json_object_map(c))
+
+
+def unit_fields(text) -> Column:
+    """Fields of a message unit as map<string,string>; null when the unit is not a JSON object.
+
+    Spark's reader refuses objects nested over 1,000 levels deep and numbers of over
+    1,000 digits.  Texts long enough for that which it refuses are read in Python.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    native = whole_object_map(c)
+    return F.coalesce(native, object_fields(F.when(native.isNull() & (F.length(c) > READER_LIMIT), c)))
+
+
 def is_json_object(text) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     return json_object_map(c).isNotNull()
@@ -42,14 +65,18 @@ def is_json_object(text) -> Column:
 def poll_items(raw) -> Column:
     """The ``instructions`` list of a poll delivery as array<struct<text, is_object>>.
 
-    Null when the raw text is not an object or the field is not a list.
+    Null when the raw text is not an object or the field is not a list.  Texts
+    that cannot be read as a variant, such as those with a repeated key, do not show
+    which items are text that looks like an object; they are read in Python.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    listed = F.try_element_at(json_object_map(c), F.lit("instructions"))
-    quoted = F.schema_of_variant(F.try_variant_get(F.try_parse_json(c), "$.instructions", "variant")) == "STRING"
-    return F.when(~F.coalesce(quoted, F.lit(False)), F.zip_with(
+    variant = F.try_parse_json(c)
+    listed = F.when(variant.isNotNull(), F.try_element_at(whole_object_map(c), F.lit("instructions")))
+    quoted = F.schema_of_variant(F.try_variant_get(variant, "$.instructions", "variant")) == "STRING"
+    native = F.when(~F.coalesce(quoted, F.lit(False)), F.zip_with(
         F.from_json(listed, "array<string>", STRICT_JSON), json_items(listed),
         lambda text, item: F.struct(text.alias("text"), is_json_object(item).alias("is_object"))))
+    return F.coalesce(native, listed_instructions(F.when(variant.isNull(), c)))
 
 
 def json_items(text: Column) -> Column:
@@ -72,7 +99,7 @@ def message_units(envelopes: DataFrame) -> DataFrame:
     base = envelopes.select("delivery_id", "received_at", "channel", "raw")
     push = (base.where(F.col("channel") != "poll")
             .select("delivery_id", F.lit(0).alias("pos"), "received_at", "channel",
-                    F.col("raw").alias("unit"), (~is_json_object("raw")).alias("malformed")))
+                    F.col("raw").alias("unit"), unit_fields("raw").isNull().alias("malformed")))
     poll = (base.where(F.col("channel") == "poll")
             .select("delivery_id", "received_at", "channel", F.posexplode(poll_items("raw")).alias("pos", "item"))
             .select("delivery_id", F.col("pos").cast("int").alias("pos"), "received_at", "channel",
@@ -105,7 +132,7 @@ def decode_envelope(units: DataFrame) -> DataFrame:
     payload re-encoded as compact JSON in received key order ('[]' if missing).
     Malformed units keep null fields.
     """
-    m = json_object_map("unit")
+    m = unit_fields("unit")
     cols = [F.when(~F.col("malformed"), F.coalesce(F.try_element_at(F.col("_m"), F.lit(name)), F.lit(""))).alias(name)
             for name in ENVELOPE_TEXT_FIELDS]
     issued = F.when(~F.col("malformed"), php_int(F.try_element_at(F.col("_m"), F.lit("issued_at"))))

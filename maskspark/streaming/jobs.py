@@ -32,6 +32,7 @@ from maskspark.operators import breaker, verify
 from maskspark.plans import extraction_jobs, ingest_jobs, instruction_jobs, replay_jobs
 from maskspark.session import scratch_path, stage
 from maskspark.sources.envelopes import decode_envelope, message_units
+from maskspark.sources.envelopes import json_object_map
 from maskspark.sources.tables import read_table, table_path
 from maskspark.streaming import breaker_state, nonce_state
 
@@ -259,7 +260,7 @@ def verified_from_parts(units: DataFrame, decisions: DataFrame) -> DataFrame:
     accepted = reason.isNull()
     is_instruction = accepted & (F.col("message_type") == "runtime_instruction")
     instruction_id = F.when(is_instruction, F.coalesce(
-        F.try_element_at(F.from_json("payload", "map<string,string>"), F.lit("instruction_id")), F.lit("")))
+        F.try_element_at(json_object_map("payload"), F.lit("instruction_id")), F.lit("")))
     return (u.withColumn("reason", reason)
             .withColumn("verdict", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")))
             .withColumn("instruction_id", instruction_id)

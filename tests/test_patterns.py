@@ -3,8 +3,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from maskspark.functions.patterns import (delimited_to_java, glob_to_regex, pattern_problem,
+from maskspark.functions.patterns import (compile_delimited, delimited_to_java, glob_to_regex, pattern_problem,
                                           split_delimited)
+from maskspark.operators.rules import with_rule_regex
 
 
 @pytest.mark.parametrize("pattern,expected", [
@@ -90,3 +91,40 @@ def test_glob_regex_matches_brute_force(spark):
     got = df.select("g", "p", F.regexp_like("p", mapping[F.col("g")]).alias("m")).collect()
     for r in got:
         assert r.m == _glob_brute(r.g, r.p), (r.g, r.p)
+
+
+# Keys and whether each expression finds them: braces and brackets that are literal, counts, quoted text, and sets.
+LITERAL_MARKS = [
+    ("/^{user}_/", {"{user}_x": True, "user_x": False}),
+    ("/{/", {"a{b": True, "ab": False}),
+    ("/x{,3}/", {"x{,3}": True, "xxx": False}),
+    ("/^x{2,3}$/", {"xx": True, "x": False}),
+    ("/[[]/", {"a[0]": True, "a": False}),
+    ("/^[a&&b]+$/", {"a&b": True, "c": False}),
+    ("/^[[:alpha:][]+$/", {"ab[": True, "a1": False}),
+    (r"/\Qa.b\E$/", {"xa.b": True, "xacb": False}),
+    (r"/^\p{Lu}/", {"Ab": True, "ab": False}),
+    (r"/^\p{Greek}+$/", {"αβ": True, "ab": False}),
+]
+
+
+@pytest.mark.parametrize("pattern, keys", LITERAL_MARKS)
+def test_literal_marks_match_in_both_dialects(spark, pattern, keys):
+    found = spark.createDataFrame(list(keys.items()), "k string, want boolean").withColumn(
+        "m", F.regexp_like("k", F.lit(delimited_to_java(pattern)))).collect()
+    assert {r.k: r.m for r in found} == keys
+    assert {k: bool(compile_delimited(pattern).search(k)) for k in keys} == keys
+
+
+def test_expressions_that_the_jvm_refuses_do_not_stop_the_others(spark):
+    """The second has an escape that only one of the two dialects knows."""
+    rows = [("exact", None), ("regex", r"/\mab/"), ("regex", "/^mail/"), ("regex", "/[/")]
+    rules = with_rule_regex(spark.createDataFrame(rows, "match_type string, pattern string"))
+    got = {r.pattern: r.java_regex for r in rules.collect()}
+    assert got == {None: None, r"/\mab/": None, "/^mail/": "^mail", "/[/": None}
+
+
+def test_reversed_glob_ranges_match_nothing(spark):
+    paths = spark.createDataFrame([("api/k",), ("api/a",), ("api/",)], "p string")
+    for glob, want in [("api/[z-a]", set()), ("api/[!z-a]", {"api/k", "api/a"}), ("api/[z-ak]", {"api/k"}), ("api/[a-]", {"api/a"})]:
+        assert {r.p for r in paths.where(F.regexp_like("p", F.lit(glob_to_regex(glob)))).collect()} == want
