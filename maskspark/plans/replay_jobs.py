@@ -234,12 +234,16 @@ def telemetry_route(path: Column) -> Column:
     return F.when(trimmed == "", F.lit("/")).otherwise(trimmed)
 
 
+def telemetry_type() -> Column:
+    """Instruction type that the telemetry of a replayed row names."""
+    return F.when(F.col("outcome") == "blocked", F.lit("route_block")).otherwise(F.col("primary_type"))
+
+
 def telemetry_of(d: DataFrame) -> DataFrame:
     return (d.where(F.col("telemetry"))
             .select("request_id", telemetry_route(F.col("path")).alias("route"),
                     F.upper("method").alias("method"),
-                    F.when(F.col("outcome") == "blocked", F.lit("route_block"))
-                     .otherwise(F.col("primary_type")).alias("instruction_type"),
+                    telemetry_type().alias("instruction_type"),
                     F.round("latency_ms", 3).alias("latency_ms"),
                     F.col("ts").alias("applied_at")))
 

@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from maskspark.operators import breaker, verify
 from maskspark.plans import extraction_jobs, ingest_jobs, instruction_jobs, replay_jobs
 from maskspark.session import scratch_path, stage
-from maskspark.sources.envelopes import decode_envelope, message_units
-from maskspark.sources.envelopes import json_object_map
+from maskspark.sources.envelopes import decode_envelope, json_object_map, message_units
 from maskspark.sources.tables import read_table, table_path
 from maskspark.streaming import breaker_state, nonce_state
 
