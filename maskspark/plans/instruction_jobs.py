@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from maskspark.functions.timecols import epoch_seconds
 from maskspark.operators import instructions as ins
+from maskspark.operators.change_store import read_store, write_changes
 from maskspark.plans.ingest_jobs import accepted_instructions
 from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
@@ -54,48 +55,16 @@ def store_merge(accepted: DataFrame) -> DataFrame:
                     F.col("_k.inst").alias("inst"), "versions"))
 
 
-def _finished_versions(spark: SparkSession, store_path: str) -> list[str]:
-    """Folders of the completely written versions of a store, oldest first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store_path}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(status.getPath().getParent().getName() for status in found or [])
-
-
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The newest complete version of a store that :func:`upsert_store` keeps."""
-    return spark.read.parquet(f"{store_path}/{_finished_versions(spark, store_path)[-1]}")
-
-
-def replace_store(merged: DataFrame, store_path: str, batch: int | None = None) -> DataFrame:
-    """Write a whole new version of the store; readers see the one before until it is complete."""
-    spark = merged.sparkSession
-    versions = _finished_versions(spark, store_path)
-    number = int(versions[-1].split("-")[1]) + 1 if versions else 0
-    name = f"version-{number:010d}" + ("" if batch is None else f"-batch-{batch}")
-    merged.write.mode("overwrite").parquet(f"{store_path}/{name}")
-    return spark.read.parquet(f"{store_path}/{name}")
-
-
 def upsert_store(merged: DataFrame, store_path: str, batch: int | None = None) -> DataFrame:
     """Merge newest bodies per (client_id, instruction_id) into the stored table and return it.
 
     A key of ``merged`` replaces the stored body unless that was received
-    later; ``versions`` adds up and keys not in ``merged`` stay.  The result
-    is a new version of the table in its own folder, so that a run that
-    breaks off leaves the one before in force; old versions are kept.  With
-    ``batch``, a micro-batch that runs again starts from the version before
-    its first run and counts nothing twice.
+    later; ``versions`` adds up and keys not in ``merged`` stay.  Only the rows of
+    ``merged`` are written.  With ``batch``, a micro-batch that runs again
+    counts nothing twice.
     """
-    spark = merged.sparkSession
-    before = [v for v in _finished_versions(spark, store_path) if batch is None or not v.endswith(f"-batch-{batch}")]
-    if before:
-        existing = spark.read.parquet(f"{store_path}/{before[-1]}").select(*merged.columns)
-        both = existing.withColumn("_new", F.lit(0)).unionByName(merged.withColumn("_new", F.lit(1)))
-        merged = (both.groupBy("client_id", "instruction_id")
-                  .agg(F.max_by(F.struct("received_at", "inst"), F.struct("received_at", "_new")).alias("_r"),
-                       F.sum("versions").alias("versions"))
-                  .select("client_id", "instruction_id", "_r.*", "versions"))
-    return replace_store(merged, store_path, batch)
+    write_changes(merged, store_path, batch)
+    return read_store(merged.sparkSession, store_path)
 
 
 def append_audit(audit: DataFrame, audit_path: str) -> None:

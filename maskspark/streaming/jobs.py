@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskspark.operators import breaker, verify
+from maskspark.operators import breaker, change_store, verify
 from maskspark.plans import extraction_jobs, ingest_jobs, instruction_jobs, replay_jobs
 from maskspark.session import scratch_path, stage
 from maskspark.sources.envelopes import decode_envelope, json_object_map, message_units
@@ -218,7 +218,9 @@ def ingest_streams(spark: SparkSession, base_dir: str, work_dir: str, max_delay:
     late = nonce_state.late_pairs(changes, _checked_uses(units))
     if acks is not None and not (_revised(changes).isEmpty() and late.isEmpty()):
         verified = stage(verified, "verified")
-        _settle_sinks(verified, acks, work_dir)
+        revised = _revised(changes).select("delivery_id", "pos").unionByName(
+            verified.join(late, ["client_id", "nonce"], "left_semi").select("delivery_id", "pos"))
+        _settle_sinks(verified, revised, acks, work_dir)
     return verified
 
 
@@ -227,13 +229,21 @@ def _revised(changes: DataFrame) -> DataFrame:
     return changes.groupBy("delivery_id", "pos").agg(F.count_distinct("accepted").alias("n")).where(F.col("n") > 1)
 
 
-def _settle_sinks(verified: DataFrame, acks: DataFrame, work_dir: str) -> None:
-    """Write the sinks anew from the final verdicts: what an earlier batch accepted wrongly is taken back."""
+def _settle_sinks(verified: DataFrame, revised: DataFrame, acks: DataFrame, work_dir: str) -> None:
+    """Take back what an earlier batch accepted wrongly.
+
+    The store gets new rows for the instructions of the ``revised`` units alone;
+    quarantine and audit are written anew from the final verdicts.
+    """
     final = verified.where(~F.coalesce(F.col("reason").isin(*ROW_LOCAL_REASONS), F.lit(False)))
     _overwrite_partitions(_quarantine_changes(final.withColumn("_batch", F.lit(0).cast("long")), "settled"),
                           f"{work_dir}/quarantine", ["_stream", "_batch"])
     accepted = ingest_jobs.accepted_instructions_of(verified)
-    instruction_jobs.replace_store(instruction_jobs.store_merge(accepted), f"{work_dir}/store")
+    keys = stage(verified.join(revised.distinct(), ["delivery_id", "pos"], "left_semi").where(F.col("message_type") == "runtime_instruction")
+                 .select("client_id", F.coalesce(F.try_element_at(json_object_map("payload"), F.lit("instruction_id")), F.lit(""))
+                         .alias("instruction_id")).distinct(), "revised-keys")
+    change_store.delete_keys(keys, f"{work_dir}/store")
+    change_store.write_changes(instruction_jobs.store_merge(accepted).join(keys, change_store.KEYS, "left_semi"), f"{work_dir}/store")
     audit = instruction_jobs.audit_log(accepted, acks).withColumn("received_date", F.to_date("received_at"))
     audit.write.mode("overwrite").partitionBy("received_date").parquet(f"{work_dir}/audit")
 
