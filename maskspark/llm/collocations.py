@@ -5,9 +5,9 @@ Everything is counted within one language.  Frequent phrases are found by
 partitioning:
 
 1. The words of each language are counted.
-2. Each task mines its shard of the texts completely for phrases that reach the
-   shard's share of the minimum count, and reports by how much they do.  A phrase
-   that stays below its share in every shard cannot reach the minimum in all of
+2. Each task mines its shard of the texts completely for phrases that reach half
+   the shard's share of the minimum count, and reports by how much they do.  A phrase
+   that stays below that in every shard cannot reach the minimum in all of
    them, so the union of the reports misses nothing.  What shards without a
    report can hold at most is known too, which rules out most of the phrases
    that reach the share of a single shard by chance.
@@ -44,6 +44,9 @@ TOP = 2_000
 NO_LANGUAGE = "und"
 # Words of a shard: what a task mines at a time.
 SHARD_WORDS = 1 << 22
+# Shards report from this part of their share on.  The lower they begin, the less can go unreported, and the fewer
+# phrases are counted in vain.
+REPORT_AT = 2
 # Bits of the filter per phrase, and in all at most.
 BITS_PER_PHRASE = 16
 MAX_BITS = 1 << 28
@@ -185,14 +188,14 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mine(known, known_words: int, longest: int, min_count: int):
-    """Task that reports phrases longer than ``known_words`` which reach its shards' shares of the minimum.
+    """Task that reports phrases longer than ``known_words`` which reach their part of the minimum in its shards.
 
     A report holds what a phrase has beyond the most that a shard without a
     report can hold; for the language it holds that most.
     """
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards_of(batches):
-            share = max(1, -(-min_count * np.count_nonzero(shard.ids) // max(shard.total, 1)))
+            share = max(1, -(-min_count * np.count_nonzero(shard.ids) // (REPORT_AT * max(shard.total, 1))))
 
             def keep(length: int, counts: np.ndarray, hashed: np.ndarray, share=share) -> np.ndarray:
                 return (counts >= share) & known.value.holds(hashed) if length <= known_words else counts >= share
