@@ -14,6 +14,8 @@ sample, which also sets how many lists to probe for the wanted recall.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -133,16 +135,21 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
 
     The score is the cosine in double precision; ties go to the smaller key.
     Vectors that are null, zero or hold null or non-finite components take no
-    part, nor do those whose length is not the table's most frequent one.
+    part.  Only vectors of the same length have a cosine, so each length is
+    searched on its own.
     """
     spark = vectors.sparkSession
     bound_batches(spark)
     rows = stage(vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                                 is_query.alias("asks")).where(_usable(F.col("vector"))), "vectors")
-    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    rows = rows.where(F.size("vector") == widths["width"])
+    # A table holds vectors of one model or a few, each with its own length.
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.bool_or("asks").alias("asked")).where("asked").orderBy("width").collect()
+    found = [_nearest_of_one_length(rows.where(F.size("vector") == w["width"]), k, recall) for w in widths]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double"))
+
+
+def _nearest_of_one_length(rows: DataFrame, k: int, recall: float) -> DataFrame:
+    spark = rows.sparkSession
     # Of equal vectors only the k + 1 smallest keys can be among the nearest of any query.
     copies = (rows.withColumn("nth", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("nth") <= k + 1)
               .groupBy("vector").agg(F.min("id").alias("rep"), F.collect_list("id").alias("ids")))
