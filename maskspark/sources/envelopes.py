@@ -46,15 +46,15 @@ def whole_object_map(text) -> Column:
     return F.when(~F.regexp_like(c, F.lit(r"\}\s*\]")) | as_field, json_object_map(c))
 
 
-def unit_fields(text) -> Column:
-    """Fields of a message unit as map<string,string>; null when the unit is not a JSON object.
+def with_unit_fields(units: DataFrame) -> DataFrame:
+    """Add ``fields``: the unit's fields as map<string,string>, null when ``unit`` is not a JSON object.
 
     Spark's reader refuses objects nested over 1,000 levels deep and numbers of over
     1,000 digits.  Texts long enough for that which it refuses are read in Python.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    native = whole_object_map(c)
-    return F.coalesce(native, object_fields(F.when(native.isNull() & (F.length(c) > READER_LIMIT), c)))
+    read = units.withColumn("_read", whole_object_map("unit"))
+    refused = F.when(F.col("_read").isNull() & (F.length("unit") > READER_LIMIT), F.col("unit"))
+    return read.withColumn("fields", F.coalesce("_read", object_fields(refused))).drop("_read")
 
 
 def is_json_object(text) -> Column:
@@ -93,19 +93,20 @@ def json_items(text: Column) -> Column:
 def message_units(envelopes: DataFrame) -> DataFrame:
     """One row per message unit.
 
-    Columns: delivery_id, pos, received_at, channel, unit (JSON text), malformed.
-    Poll deliveries whose list is missing or unreadable yield no unit.
+    Columns: delivery_id, pos, received_at, channel, unit (JSON text), fields
+    (its parsed fields), malformed.  Poll deliveries whose list is missing or
+    unreadable yield no unit.
     """
     base = envelopes.select("delivery_id", "received_at", "channel", "raw")
     push = (base.where(F.col("channel") != "poll")
-            .select("delivery_id", F.lit(0).alias("pos"), "received_at", "channel",
-                    F.col("raw").alias("unit"), unit_fields("raw").isNull().alias("malformed")))
+            .select("delivery_id", F.lit(0).alias("pos"), "received_at", "channel", F.col("raw").alias("unit"), F.lit(True).alias("_object")))
     poll = (base.where(F.col("channel") == "poll")
             .select("delivery_id", "received_at", "channel", F.posexplode(poll_items("raw")).alias("pos", "item"))
             .select("delivery_id", F.col("pos").cast("int").alias("pos"), "received_at", "channel",
-                    F.col("item.text").alias("unit"),
-                    (~F.coalesce(F.col("item.is_object"), F.lit(False))).alias("malformed")))
-    return push.unionByName(poll)
+                    F.col("item.text").alias("unit"), F.coalesce(F.col("item.is_object"), F.lit(False)).alias("_object")))
+    units = with_unit_fields(push.unionByName(poll))
+    # A text item of a list can look like an object.
+    return units.withColumn("malformed", ~F.col("_object") | F.col("fields").isNull()).drop("_object")
 
 
 def php_int(text) -> Column:
@@ -132,12 +133,10 @@ def decode_envelope(units: DataFrame) -> DataFrame:
     payload re-encoded as compact JSON in received key order ('[]' if missing).
     Malformed units keep null fields.
     """
-    m = unit_fields("unit")
-    cols = [F.when(~F.col("malformed"), F.coalesce(F.try_element_at(F.col("_m"), F.lit(name)), F.lit(""))).alias(name)
+    cols = [F.when(~F.col("malformed"), F.coalesce(F.try_element_at(F.col("fields"), F.lit(name)), F.lit(""))).alias(name)
             for name in ENVELOPE_TEXT_FIELDS]
-    issued = F.when(~F.col("malformed"), php_int(F.try_element_at(F.col("_m"), F.lit("issued_at"))))
+    issued = F.when(~F.col("malformed"), php_int(F.try_element_at(F.col("fields"), F.lit("issued_at"))))
     payload = F.when(~F.col("malformed"),
-                     F.coalesce(F.try_element_at(F.col("_m"), F.lit("payload")), F.lit("[]")))
-    return (units.withColumn("_m", F.when(~F.col("malformed"), m))
-            .select("delivery_id", "pos", "received_at", *cols,
-                    issued.alias("issued_at"), payload.alias("payload"), "malformed"))
+                     F.coalesce(F.try_element_at(F.col("fields"), F.lit("payload")), F.lit("[]")))
+    return units.select("delivery_id", "pos", "received_at", *cols,
+                        issued.alias("issued_at"), payload.alias("payload"), "malformed")
