@@ -3,10 +3,11 @@
 The fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
 They are also the seeds of a bootstrap.  A mention is an identifier-like string
 together with the word before it, its cue.  Cues and the strings they introduce
-form a graph, and Spark scores both sides in turn: a cue is as good as the
-strings that it introduces, a string as good as its best cue.  Cues that score
-high and seldom introduce anything else then mark identifiers that no fixed
-pattern knows.  Everything runs as column expressions, joins and aggregations.
+form a graph, and Spark scores both sides in turn: a cue by the share of its
+strings that are known identifiers, and a string is known once a confident cue
+introduces it.  So each learnt cue can teach others, until nothing changes.  The
+cues then mark identifiers that no fixed pattern knows.  Everything runs as
+column expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ IDENTIFIER = r"(?:\+[0-9][\x20().0-9-]+[0-9]|[A-Za-z0-9][A-Za-z0-9@._/+-]{5,}+)"
 MENTION = rf"\p{{L}}++[\x20:=#]{{1,3}}+(?=\S*?[0-9]){IDENTIFIER}"
 _MENTION_PARTS = rf"^(\p{{L}}++)[\x20:=#]++({IDENTIFIER})$"
 
-ROUNDS = 3
+# Different known identifiers that a cue must introduce, and their share of all strings that it introduces.
 MIN_SEEDS = 3
 MIN_CONFIDENCE = 0.6
 # Share of a cue's uses that must introduce an identifier.
@@ -84,32 +85,39 @@ def identifier_of(match: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(match, _MENTION_PARTS, 2), r"[._/+-]+$", "")
 
 
-def learn_cues(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> list[str]:
+def _confident(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """Cues most of whose strings are known, with the number of strings they introduce in all their uses."""
+    taught = (edges.join(known.withColumn("known", F.lit(1)), "string", "left").groupBy("cue")
+              .agg(F.count("known").alias("known"), F.count("*").alias("strings"), F.sum("n").alias("followed")))
+    return taught.where((F.col("known") >= MIN_SEEDS) & (F.col("known") >= MIN_CONFIDENCE * (F.col("strings") + 1))).select("cue", "followed")
+
+
+def learn_cues(docs: DataFrame, text_col: str = "text") -> list[str]:
     """Cue words that introduce identifiers, learnt from all texts.
 
-    Tables without enough seeds give no cues.
+    Strings of a learnt cue count as known when the others are judged again, and
+    cues are never unlearnt, so the rounds end.  Null and empty texts teach
+    nothing; tables without enough seeds give no cues.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     mentions = texts.select(F.explode(F.regexp_extract_all("text", F.lit(MENTION), F.lit(0))).alias("mention"))
     edges = stage(mentions.select(cue_of(F.col("mention")).alias("cue"), identifier_of(F.col("mention")).alias("string"))
                   .groupBy("cue", "string").agg(F.count("*").alias("n"))
-                  .withColumn("seed", _is_seed(F.col("string")).cast("double")), "mentions")
-    scored = edges.withColumn("score", F.col("seed"))
-    for _ in range(rounds):
-        cues = scored.groupBy("cue").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum("seed").alias("seeds"), F.sum("n").alias("followed"))
-        cues = stage(cues.where(F.col("seeds") >= MIN_SEEDS), "cues")
-        strings = (edges.join(cues, "cue").groupBy("string").agg(F.max("confidence").alias("best")))
-        scored = stage(edges.join(strings, "string", "left").withColumn(
-            "score", F.greatest("seed", F.coalesce("best", F.lit(0.0)))).drop("best"), "scored")
-    good = cues.where(F.col("confidence") >= MIN_CONFIDENCE).select("cue", "followed")
+                  .withColumn("seed", _is_seed(F.col("string"))), "mentions")
+    seeds = edges.where("seed").select("string")
+    good = stage(_confident(edges, seeds.distinct()), "cues")
     if good.isEmpty():
         return []
     # Common words stand before identifiers by chance: compare with all their uses.
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("cue"))
-    uses = words.groupBy("cue").agg(F.count("*").alias("n"))
-    kept = good.join(uses, "cue", "left").where(F.col("followed") >= MIN_FOLLOWED * F.coalesce("n", "followed"))
-    return sorted(r.cue for r in kept.select("cue").collect())
+    uses = stage(words.groupBy("cue").agg(F.count("*").alias("n")).join(edges.select("cue").distinct(), "cue", "left_semi"), "cue-uses")
+    learnt = 0
+    while True:
+        kept = stage(good.join(uses, "cue", "left").where(F.col("followed") >= MIN_FOLLOWED * F.coalesce("n", "followed")).select("cue"), "cues")
+        if kept.count() == learnt:
+            return sorted(r.cue for r in kept.collect())
+        learnt = kept.count()
+        good = _confident(edges, seeds.unionByName(edges.join(kept, "cue", "left_semi").select("string")).distinct())
 
 
 def is_one_of(value: Column, words: list[str]) -> Column:
