@@ -1,14 +1,17 @@
 """Similarity join of texts by the Jaccard index of their word shingles.
 
-MinHash banding finds the candidates.  Every text gets ``TREES`` bands of up to
-``DEPTH`` MinHash values, and texts meet where all values of a band are equal.
-All bands have one length, the longest at which the chance of meeting a text of
-the wanted similarity in some band reaches the target recall.
-
-Candidates are then verified exactly.  Texts that share bands, directly or
-over others, form a cluster; its shingle sets are compared in blocks of bounded
-size, and only counts and one link per text leave a block, never its pairs.
-Equal texts are one text throughout.
+A forest of MinHash tries finds the candidates.  A text is one label of ``DEPTH``
+MinHash values in each of ``TREES`` tries, and texts meet below a common prefix.
+The search starts with whole labels, which only close texts share, and shortens
+the prefixes level by level.  After each level the links found tell, by their
+similarities, how many others that level must have missed; the search ends when
+the share found reaches the target recall.
+
+Candidates are verified exactly.  Texts that share prefixes, directly or over
+others, form a cluster; its shingle sets are compared in blocks of bounded size,
+and only counts and one link per text leave a block, never its pairs.  A shorter
+prefix only joins clusters, so those that did not grow keep their links.  Equal
+texts are one text throughout.
 """
 
 from __future__ import annotations
@@ -51,18 +54,23 @@ def shingles_of(words: list[bytes], size: int = WORDS) -> np.ndarray:
     return out
 
 
+def meeting_chance(similarity: float | np.ndarray, depth: int, trees: int = TREES) -> float | np.ndarray:
+    """Chance that two texts of this similarity share a prefix of ``depth`` values in some tree."""
+    return 1 - (1 - similarity ** depth) ** trees
+
+
 def prefix_depth(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
     """The longest shared prefix at which two texts of this similarity still meet with the wanted chance."""
-    while depth > 1 and 1 - (1 - similarity ** depth) ** trees < recall:
+    while depth > 1 and meeting_chance(similarity, depth, trees) < recall:
         depth -= 1
     return depth
 
 
-def signatures(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
-    """Per text and tree one 64-bit hash of the first ``depth`` MinHash values; the texts have shingles."""
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """Per text, tree and level the last 16 bits of a MinHash value; the texts have shingles."""
     draw = np.random.default_rng(5)
-    factors = draw.integers(0, 1 << 31, trees * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    out = np.zeros((len(sets), trees), np.uint64)
+    factors = draw.integers(0, 1 << 31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    out = np.zeros((len(sets), TREES * DEPTH), np.uint16)
     first = 0
     while first < len(sets):
         last, held = first, 0
@@ -71,30 +79,22 @@ def signatures(sets: list[np.ndarray], trees: int, depth: int) -> np.ndarray:
             last += 1
         joined = (np.concatenate(sets[first:last]) >> np.uint64(32)).astype(np.uint32)
         starts = np.cumsum([0, *map(len, sets[first:last - 1])])
-        for t in range(trees):
-            path = np.zeros(last - first, np.uint64)
-            for d in range(depth):
-                least = np.minimum.reduceat(joined * factors[t * DEPTH + d] ^ factors[-1 - d], starts)
-                path = (path ^ least) * np.uint64(0xD6E8FEB86659FD93)
-                path ^= path >> np.uint64(32)
-            out[first:last, t] = path
+        for k in range(TREES * DEPTH):
+            out[first:last, k] = np.minimum.reduceat(joined * factors[k] ^ factors[-1 - k], starts) & np.uint32(0xFFFF)
         first = last
     return out
 
 
-def _signer(trees: int, depth: int):
-    """Arrow UDF from text to an id of its words, its number of shingles and a hash of each band."""
-    @F.arrow_udf("struct<text_key:binary,weight:int,nodes:array<bigint>>")
-    def sign(texts: pa.Array) -> pa.Array:
-        words = [words_of(t) if t else [] for t in texts.cast(pa.binary()).to_pylist()]
-        sets = [shingles_of(w) for w in words]
-        full = [i for i, s in enumerate(sets) if len(s)]
-        paths = iter(signatures([sets[i] for i in full], trees, depth).view(np.int64) if full else [])
-        return pa.StructArray.from_arrays([
-            pa.array([blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in words], pa.binary()),
-            pa.array([len(s) for s in sets], pa.int32()),
-            pa.array([next(paths) if len(s) else None for s in sets], pa.list_(pa.int64()))], ["text_key", "weight", "nodes"])
-    return sign
+def _sign(texts: pa.Array) -> pa.Array:
+    """An id of a text's words, its number of shingles and its labels in all trees, one after the other."""
+    words = [words_of(t) if t else [] for t in texts.cast(pa.binary()).to_pylist()]
+    sets = [shingles_of(w) for w in words]
+    full = [s for s in sets if len(s)]
+    labels = iter(signatures(full) if full else [])
+    return pa.StructArray.from_arrays([
+        pa.array([blake2b(b" ".join(w), digest_size=16).digest() if w else None for w in words], pa.binary()),
+        pa.array([len(s) for s in sets], pa.int32()),
+        pa.array([next(labels).tobytes() if len(s) else None for s in sets], pa.binary())], ["text_key", "weight", "labels"])
 
 
 def _distinct_shingles(texts: pa.Array) -> pa.Array:
@@ -136,11 +136,11 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
-def linked(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
-    """Which sets on the left reach the similarity with which on the right."""
+def linked(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets on the left reach the similarity with which on the right, and the similarities."""
     shared = shared_counts(left, right)
-    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
-    return shared >= similarity * (total - shared) - 1e-6
+    either = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - shared
+    return shared >= similarity * either - 1e-6, shared / either
 
 
 def roots(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +157,12 @@ def roots(links: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.nd
         left, right = to_left, to_right
 
 
-def _compare(similarity: float):
-    """Function for ``applyInArrow``: links within the clusters, or between two blocks of one, of a group of rows."""
+def _compare(similarity: float, depths: range):
+    """Function for ``applyInArrow``: links within the clusters, or between two blocks of one, of a group of rows.
+
+    ``n_weak`` counts the links in the lower half of the accepted similarities and ``n_expected``, for each of the
+    depths, how many there must be if a search at that depth finds so many.
+    """
     def compare(table: pa.Table) -> pa.Table:
         cluster, side = table["cluster"].to_numpy(), table["side"].to_numpy()
         ids = table["text_id"].to_numpy()
@@ -166,50 +170,46 @@ def _compare(similarity: float):
         ends = lists.offsets.to_numpy()
         values = lists.values.to_numpy()
         sets = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found: list[tuple[np.ndarray, ...]] = []
         order = np.lexsort((ids, side, cluster))
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
             within = not side[rows].any()
             left, right = (rows, rows) if within else (rows[side[rows] == 1], rows[side[rows] == 2])
             if not len(left) or not len(right) or len(rows) < 2:
                 continue
-            links = linked([sets[i] for i in left], [sets[i] for i in right], similarity)
+            links, alike = linked([sets[i] for i in left], [sets[i] for i in right], similarity)
             if within:
                 np.fill_diagonal(links, False)
+            weak = np.nonzero(links & (alike < (1 + similarity) / 2))
+            expected = [1 / meeting_chance(alike[weak], d) for d in depths]
             # One link from each text to the first of its group keeps the group together.
-            for mine, counts, root in zip((left,) if within else (left, right), (links.sum(1), links.sum(0)), roots(links, ids[left], ids[right])):
-                found.append((ids[mine[counts > 0]], counts[counts > 0], root[counts > 0]))
-        parts = [np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(3)]
+            for axis, (mine, root) in enumerate(zip((left,) if within else (left, right), roots(links, ids[left], ids[right]))):
+                counts = links.sum(1 - axis)
+                has = counts > 0
+                sums = [np.bincount(weak[axis], w, len(mine))[has] for w in (None, *expected)]
+                found.append((ids[mine[has]], counts[has], root[has], sums[0], np.column_stack(sums[1:])))
+        parts = [np.concatenate([f[k] for f in found]) if found else np.empty(0, np.int64) for k in range(5)]
         return pa.table({"text_id": pa.array(parts[0], pa.int64()), "n_links": pa.array(parts[1], pa.int64()),
-                         "partner": pa.array(parts[2], pa.int64())})
+                         "partner": pa.array(parts[2], pa.int64()), "n_weak": pa.array(parts[3], pa.int64()),
+                         "n_expected": pa.array(list(parts[4]), pa.list_(pa.float64()))})
     return compare
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
-                  recall: float = RECALL, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """One row per document: ``key``, ``class_id``, ``n_links`` and ``n_copies``.
+def _clusters(own: DataFrame, depth: int) -> DataFrame:
+    """``node`` and ``component`` of the texts that share a prefix of ``depth`` values with others."""
+    size = np.dtype(np.uint16).itemsize
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(
+        tree, F.substring("labels", tree * (DEPTH * size) + 1, F.lit(depth * size))))
+    nodes = own.select("text_id", F.explode(prefixes).alias("prefix"))
+    shared = nodes.groupBy("prefix").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
+    return components(nodes.join(shared, "prefix").select("text_id", "low").distinct(), "text_id", "low")
 
-    ``n_links`` counts the different texts that reach the similarity with the
-    document's text.  ``class_id`` is the smallest key among all documents that
-    links or equal words connect it with.  ``n_copies`` counts the documents with
-    the same words, this one included.  Texts without words link with nothing and
-    are classes of their own.  ``key`` is an integer that tells documents apart.
-    """
-    bound_batches(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    signed = stage(texts.select("doc", _signer(TREES, prefix_depth(similarity, recall))("text").alias("s"))
-                   .select("doc", "s.*"), "signatures")
-    copies = (signed.where(F.col("text_key").isNotNull()).groupBy("text_key")
-              .agg(F.min("doc").alias("text_id"), F.count("*").alias("n_copies")))
-    copies = stage(copies, "copies")
-    own = signed.join(copies.select("text_id"), signed["doc"] == F.col("text_id"), "left_semi")
-    nodes = own.select(F.col("doc").alias("text_id"), "weight", F.explode("nodes").alias("node"))
-    shared = nodes.groupBy("node").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
-    near = nodes.join(shared, "node").select("text_id", "low").distinct()
-    clusters = components(near, "text_id", "low")
-
-    weighed = clusters.join(own.select(F.col("doc").alias("node"), F.greatest("weight", F.lit(MIN_WEIGHT)).cast("bigint").alias("weight")),
-                            "node")
+
+def _links(texts: DataFrame, own: DataFrame, clusters: DataFrame, similarity: float, depths: range,
+           block_shingles: int) -> DataFrame:
+    """The links within the clusters as ``_compare`` gives them."""
+    weighed = clusters.join(own.select(F.col("text_id").alias("node"),
+                                       F.greatest("weight", F.lit(MIN_WEIGHT)).cast("bigint").alias("weight")), "node")
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
     placed = stage(weighed.join(blocks, "component").select(
         F.col("node").alias("doc"), F.col("component").alias("cluster"), "n_blocks", "weight",
@@ -225,7 +225,53 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
     sets = (texts.join(placed, "doc").select("doc", "cluster", "n_blocks", "block", distinct_shingles("text").alias("shingles"))
             .select(F.col("doc").alias("text_id"), "cluster", "shingles", F.explode(meetings).alias("m"))
             .select("text_id", "cluster", "shingles", "m.meeting", "m.side"))
-    links = stage(sets.groupBy("meeting").applyInArrow(_compare(similarity), "text_id bigint, n_links bigint, partner bigint"), "links")
+    return sets.groupBy("meeting").applyInArrow(
+        _compare(similarity, depths), "text_id bigint, n_links bigint, partner bigint, n_weak bigint, n_expected array<double>")
+
+
+def _forest_links(texts: DataFrame, own: DataFrame, similarity: float, recall: float, block_shingles: int) -> DataFrame:
+    """All links, from prefixes that get shorter until the target recall."""
+    least = prefix_depth(similarity, recall)
+    depths = range(least, DEPTH + 1)
+    links = settled = None
+    for depth in reversed(depths):
+        clusters = _clusters(own, depth)
+        sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
+        if links is None:
+            links = stage(_links(texts, own, clusters, similarity, depths, block_shingles), "links")
+        else:
+            same = stage(sizes.join(settled, ["component", "size"], "left_semi").select("component"), "settled")
+            kept = links.join(clusters.join(same, "component").select(F.col("node").alias("text_id")), "text_id", "left_semi")
+            grown = clusters.join(same, "component", "left_anti").select("node", "component")
+            links = stage(kept.unionByName(_links(texts, own, grown, similarity, depths, block_shingles)), "links")
+        settled = sizes
+        weak, expected = links.agg(F.sum("n_weak"), F.sum(F.col("n_expected")[depth - least])).first()
+        # Without a weak link nothing is measured, and the search goes on to the depth that is enough for any link.
+        if weak and weak >= recall * expected:
+            break
+    return links
+
+
+def similar_texts(docs: DataFrame, key: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
+                  recall: float = RECALL, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """One row per document: ``key``, ``class_id``, ``n_links`` and ``n_copies``.
+
+    ``n_links`` counts the different texts that reach the similarity with the
+    document's text.  ``class_id`` is the smallest key among all documents that
+    links or equal words connect it with.  ``n_copies`` counts the documents with
+    the same words, this one included.  Texts without words link with nothing and
+    are classes of their own.  ``key`` is an integer that tells documents apart.
+    """
+    bound_batches(docs.sparkSession)
+    texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    sign = F.arrow_udf(_sign, "struct<text_key:binary,weight:int,labels:binary>")
+    signed = stage(texts.select("doc", sign("text").alias("s")).select("doc", "s.*"), "signatures")
+    copies = (signed.where(F.col("text_key").isNotNull()).groupBy("text_key")
+              .agg(F.min("doc").alias("text_id"), F.count("*").alias("n_copies")))
+    copies = stage(copies, "copies")
+    own = stage(signed.withColumnRenamed("doc", "text_id").join(copies.select("text_id"), "text_id", "left_semi")
+                .select("text_id", "weight", "labels"), "texts")
+    links = _forest_links(texts, own, similarity, recall, block_shingles)
 
     groups = components(links, "text_id", "partner").withColumnRenamed("node", "text_id")
     counted = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
