@@ -32,6 +32,8 @@ WORDS = 5
 SIMILARITY = 0.8
 TREES = 32
 DEPTH = 8
+# A few trees join most of a large group of near copies, which then enters the others as one.
+FIRST_TREES = 4
 RECALL = 0.9999
 # Shingles of one block of a cluster; a text counts as MIN_WEIGHT at least, which bounds the texts of a block too.
 BLOCK_SHINGLES = 1_500_000
@@ -195,14 +197,23 @@ def _compare(similarity: float, depths: range):
     return compare
 
 
-def _clusters(own: DataFrame, depth: int) -> DataFrame:
-    """``node`` and ``component`` of the texts that share a prefix of ``depth`` values with others."""
+def _clusters(own: DataFrame, depth: int, trees: int = TREES, known: DataFrame | None = None) -> DataFrame:
+    """``node`` and ``component`` of the texts that share a prefix of ``depth`` values with others in the first trees.
+
+    Clusters that are ``known`` to hold together take part as one text each, so a large one costs little.
+    """
     size = np.dtype(np.uint16).itemsize
-    prefixes = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda tree: F.xxhash64(
+    prefixes = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.xxhash64(
         tree, F.substring("labels", tree * (DEPTH * size) + 1, F.lit(depth * size))))
-    nodes = own.select("text_id", F.explode(prefixes).alias("prefix"))
-    shared = nodes.groupBy("prefix").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
-    return components(nodes.join(shared, "prefix").select("text_id", "low").distinct(), "text_id", "low")
+    placed = own.select(F.col("text_id").alias("node"), "labels")
+    placed = placed.join(known, "node", "left") if known is not None else placed.withColumn("component", F.lit(None).cast("bigint"))
+    member = F.coalesce("component", "node").alias("member")
+    nodes = placed.select(member, F.explode(prefixes).alias("prefix")).distinct()
+    shared = nodes.groupBy("prefix").agg(F.min("member").alias("low"), F.max("member").alias("high")).where("low <> high")
+    joined = components(nodes.join(shared, "prefix").select("member", "low").distinct(), "member", "low")
+    joined = joined.select(F.col("node").alias("member"), F.col("component").alias("over"))
+    return stage(placed.select("node", "component", member).join(joined, "member", "left")
+                 .select("node", F.coalesce("over", "component").alias("component")).where("component is not null"), "clusters")
 
 
 def _links(texts: DataFrame, own: DataFrame, clusters: DataFrame, similarity: float, depths: range,
@@ -234,8 +245,9 @@ def _forest_links(texts: DataFrame, own: DataFrame, similarity: float, recall: f
     least = prefix_depth(similarity, recall)
     depths = range(least, DEPTH + 1)
     links = settled = None
+    clusters = _clusters(own, DEPTH, FIRST_TREES)
     for depth in reversed(depths):
-        clusters = _clusters(own, depth)
+        clusters = _clusters(own, depth, known=clusters)
         sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
         if links is None:
             links = stage(_links(texts, own, clusters, similarity, depths, block_shingles), "links")
