@@ -32,8 +32,13 @@ _TOTALS = {"_n": "n_active", "_masks": "_with_masks", "_low": "_set_low", "_high
 
 
 class RuleEpochs(NamedTuple):
-    """Epochs with the fingerprint of their set, and what each set resolves to."""
+    """What is in force when: versions of instructions, and the epochs and sets they make up.
 
+    Epochs and sets are computed only when they are read; together, the sets can
+    be much larger than the versions.
+    """
+
+    versions: DataFrame
     epochs: DataFrame
     sets: DataFrame
 
@@ -62,19 +67,20 @@ def rule_epochs(intervals: DataFrame) -> DataFrame:
         F.concat_ws("-", "n_active", F.hex("_set_high"), F.hex("_set_low")).alias("set_id"))
 
 
-def epochs_at(intervals: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Epochs that hold a point, and the intervals cut to the time that all points span.
-
-    ``points``: client_id and a second ``t``.
-    """
+def cut_to_points(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """Intervals cut to the time that all points span; ``points`` has a second ``t``."""
     first, last = points.agg(F.min("t"), F.max("t")).first()
-    intervals = (intervals.withColumn("lo", F.greatest("lo", F.lit(first).cast("long")))
-                 .withColumn("hi", F.least("hi", F.lit(last).cast("long"))).where(F.col("lo") <= F.col("hi")))
+    return (intervals.withColumn("lo", F.greatest("lo", F.lit(first).cast("long")))
+            .withColumn("hi", F.least("hi", F.lit(last).cast("long"))).where(F.col("lo") <= F.col("hi")))
+
+
+def epochs_at(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """Epochs that hold a point; ``points`` has client_id and a second ``t``."""
     wanted = points.select(F.col("client_id").alias("_client"), "t", bucket_of(F.col("t"), SECONDS_PER_DAY).alias("_day")).distinct()
     epochs = rule_epochs(intervals)
     hit = (explode_buckets(epochs, "epoch_start", "epoch_end", SECONDS_PER_DAY)
            .join(wanted, F.expr("client_id = _client and _bucket = _day and epoch_start <= t and t < epoch_end"), "left_semi"))
-    return hit.select(*epochs.columns).distinct(), intervals
+    return hit.select(*epochs.columns).distinct()
 
 
 def set_members(epochs: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -101,3 +107,15 @@ def resolved_sets(members: DataFrame) -> DataFrame:
            .join(rl.header_map(members, SET_KEYS), SET_KEYS, "left"))
     return (out.withColumn("rules_json", F.when(F.col("rules").isNotNull(), rl.rules_json(F.col("rules"))))
             .withColumn("has_headers", F.coalesce(F.size("inject") > 0, F.lit(False))))
+
+
+def compiled_versions(intervals: DataFrame) -> DataFrame:
+    """Each interval with what its instruction does alone, resolved once per stored text.
+
+    Columns: client_id, instruction_id, priority, lo, hi, has_mask, rules, routes, inject.
+    """
+    bodies = intervals.select("client_id", F.col("mark").alias("set_id"), "instruction_id", "inst").dropDuplicates(SET_KEYS)
+    alone = resolved_sets(bodies).select(*SET_KEYS, "rules", "routes", "inject")
+    return (intervals.select("client_id", F.col("mark").alias("set_id"), "instruction_id", F.col("inst.priority").alias("priority"), "lo", "hi",
+                             (F.size("inst.mask_rules") > 0).alias("has_mask"))
+            .join(alone, SET_KEYS).drop("set_id"))

@@ -11,12 +11,10 @@ For every logged request, at ``t = floor(ts)``:
                bodies are masked with the resolved rule list.
 
 Instruction versions come from the store dump: a version written at ``w``
-answers reads from ``ceil(w)`` until the next version of the same key.  The
-store is cut into *epochs* over which a client's active set is fixed
-(:mod:`maskspark.operators.epochs`); each request joins exactly one epoch and
-the rules, routes and headers of its set, which were resolved once for all
-epochs of that set.  Both are equi-joins, on (client, day) and (client, set),
-so adaptive execution can broadcast the small side and split skewed clients.
+answers reads from ``ceil(w)`` until the next version of the same key.
+Requests and versions are sorted together by client and time, and each request
+gets the rules, the route and the headers that concern it
+(:mod:`maskspark.operators.in_force`), not all that was in force.
 """
 
 from __future__ import annotations
@@ -30,7 +28,9 @@ from maskspark.operators import breaker
 from maskspark.operators import epochs as ep
 from maskspark.operators import instructions as ins
 from maskspark.operators import rules as rl
-from maskspark.operators.intervals import point_in_interval_join
+from maskspark.operators.in_force import with_rules_in_force
+from maskspark.operators.intervals import bucket_of
+from maskspark.operators.sequence import with_running_sums
 from maskspark.session import output_root, stage
 from maskspark.sources.tables import read_table
 
@@ -46,23 +46,18 @@ def replay_output(d: DataFrame) -> DataFrame:
 
 
 def replay_epochs(store: DataFrame, requests: DataFrame) -> ep.RuleEpochs:
-    """Epochs of the store dump that some request falls into, honouring when each version was written, and their resolved sets."""
-    points = stage(requests.select("client_id", epoch_seconds("ts").alias("t")).distinct(), "request-times")
-    epochs, intervals = ep.epochs_at(stage(ins.active_intervals(store)), points)
-    epochs = stage(epochs, "epochs")
-    return ep.RuleEpochs(epochs, stage(ep.resolved_sets(stage(ep.set_members(epochs, intervals), "set-members")), "rule-sets"))
+    """Versions of the store dump in force at some request, honouring when each was written."""
+    points = requests.select("client_id", epoch_seconds("ts").alias("t"))
+    intervals = ep.cut_to_points(stage(ins.active_intervals(store)), points)
+    epochs = ep.epochs_at(intervals, points.distinct())
+    return ep.RuleEpochs(stage(ep.compiled_versions(intervals), "versions"), epochs, ep.resolved_sets(ep.set_members(epochs, intervals)))
 
 
 def with_epoch(requests: DataFrame, found: ep.RuleEpochs) -> DataFrame:
-    """Attach what was in force at floor(ts) (null columns when nothing was)."""
-    e = found.epochs.select(
-        "client_id", "set_id", F.col("epoch_start").alias("_es"), F.col("epoch_end").alias("_ee"),
-        F.col("has_mask_rules").alias("_has_mask"), F.lit(True).alias("_active"))
-    sets = found.sets.select(*ep.SET_KEYS, "rules", "rules_json", "routes", "inject", F.col("has_headers").alias("_has_headers"))
-    req = requests.withColumn("_t", epoch_seconds("ts"))
-    joined = point_in_interval_join(req, e, ["client_id"], "_t", "_es", "_ee", SECONDS_PER_DAY, how="left")
-    return (joined.join(sets, ep.SET_KEYS, "left").withColumn("_active", F.coalesce(F.col("_active"), F.lit(False)))
-            .drop("_es", "_ee", "set_id"))
+    """Attach what was in force at floor(ts) and concerns the request (null columns when nothing does)."""
+    documents = ["body"] if "body" in requests.columns else []
+    joined = with_rules_in_force(requests, found.versions, epoch_seconds("ts"), documents, F.col("method"), F.col("path"))
+    return joined.withColumn("rules_json", F.when(F.col("rules").isNotNull(), rl.rules_json(F.col("rules"))))
 
 
 def maskable(content_type: Column) -> Column:
@@ -166,6 +161,31 @@ def route_block_first(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.col("_route.instruction_id").alias("instruction_id"))
 
 
+def matched_requests(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Requests that each blocked route matched while its instruction was in force.
+
+    Output: client_id, instruction_id, route_method, route_path, matched.  Requests are
+    counted along the time of each pattern; a range then holds the difference
+    of the totals at its ends, so that no request meets each route in force.
+    """
+    pattern = ["client_id", "method_u", "path_regex"]
+    # A route listed twice in one instruction matches a request once.
+    ranges = (versions.select("client_id", "instruction_id", "lo", "hi", F.explode("routes").alias("r"))
+              .select(*pattern[:1], "instruction_id", "lo", "hi", "r.method_u", "r.path_regex", F.col("r.path").alias("route_path"))
+              .where(F.col("path_regex").isNotNull()).distinct())
+    listed = ranges.groupBy("client_id").agg(F.collect_set(F.struct("method_u", "path_regex")).alias("patterns"))
+    hits = (requests.join(listed, "client_id")
+            .select("client_id", epoch_seconds("ts").alias("at"), F.explode(rl.matching_routes(F.col("patterns"), F.col("method"), F.col("path"))).alias("p"))
+            .groupBy("client_id", "p.method_u", "p.path_regex", "at").agg(F.count("*").alias("n")).withColumn("place", F.lit(1)))
+    # Totals just before the first second and just after the last one.
+    ends = ranges.select(*pattern, "instruction_id", "route_path", F.lit(0).cast("long").alias("n"), F.explode(F.array(
+        F.struct(F.col("lo").alias("at"), F.lit(0).alias("place")), F.struct(F.col("hi").alias("at"), F.lit(2).alias("place")))).alias("e"))
+    line = hits.unionByName(ends.select("*", "e.*").drop("e"), allowMissingColumns=True).withColumn("_day", bucket_of(F.col("at"), SECONDS_PER_DAY))
+    totals = with_running_sums(line, pattern, "_day", ["at", "place"], {"n": "total"}).where(F.col("place") != 1)
+    return (totals.groupBy("client_id", "instruction_id", F.col("method_u").alias("route_method"), "route_path")
+            .agg(F.sum(F.when(F.col("place") == 2, F.col("total")).otherwise(-F.col("total"))).alias("matched")))
+
+
 def route_block_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each blocked route ever stored, the requests it matched and those it decided while in force.
 
@@ -182,12 +202,12 @@ def route_block_effect(spark: SparkSession, base_dir: str) -> DataFrame:
                       F.coalesce("r.path", F.lit("")).alias("route_path")).distinct())
     requests = (read_table(spark, base_dir, "requests").select("request_id", "client_id", "ts", "method", "path")
                 .dropDuplicates(["request_id"]))
-    req = with_epoch(requests, replay_epochs(store, requests)).where(F.col("_active"))
-    # A route listed twice in one instruction matches a request once.
-    hit = F.array_distinct(F.transform(rl.matching_routes(F.col("routes"), F.col("method"), F.col("path")), lambda r: F.struct(
-        r["instruction_id"].alias("instruction_id"), r["method_u"].alias("route_method"), r["path"].alias("route_path"))))
-    counts = (req.select("client_id", F.posexplode(hit).alias("place", "r")).select("client_id", "place", "r.*")
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.col("place") == 0).alias("decided")))
+    found = replay_epochs(store, requests)
+    first = F.get("routes", 0)
+    decided = (with_epoch(requests, found).where(F.col("routes").isNotNull())
+               .groupBy("client_id", first["instruction_id"].alias("instruction_id"), first["method_u"].alias("route_method"),
+                        first["path"].alias("route_path")).agg(F.count("*").alias("decided")))
+    counts = matched_requests(requests, found.versions).join(decided, keys, "left")
     return (routes.join(counts, keys, "left")
             .select(*keys, F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
                     F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided")))
