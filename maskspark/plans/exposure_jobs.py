@@ -15,8 +15,8 @@ from maskspark.functions.jsonfields import addresses_udf, change_counts_udf, fie
 from maskspark.functions.jsonmask import mask_json_udf
 from maskspark.functions.timecols import SECONDS_PER_DAY, epoch_seconds, utc_day
 from maskspark.operators import breaker, masking
-from maskspark.operators import epochs as ep
 from maskspark.operators import rules as rl
+from maskspark.operators.in_force import with_rules_in_force
 from maskspark.operators.intervals import point_in_interval_join
 from maskspark.plans.ingest_jobs import accepted_instructions
 from maskspark.plans.masking_jobs import PROFILE_JSON, PROFILE_KEEP
@@ -93,10 +93,11 @@ def changed_values(rows: DataFrame, store: DataFrame, time_col: str, keep: tuple
     ``keep`` are left out.  Sums are formed per column before any row is shuffled.
     """
     found = replay_epochs(store, rows.select("client_id", F.col(time_col).alias("ts")))
-    sets, static = masking.with_static_matches(found.sets.select(*ep.SET_KEYS, "rules", "rules_json"), masking.static_keys(rows.schema))
-    epochs = found.epochs.select("client_id", "set_id", F.col("epoch_start").alias("_es"), F.col("epoch_end").alias("_ee"))
-    joined = (point_in_interval_join(rows.withColumn("_t", epoch_seconds(time_col)), epochs, ["client_id"], "_t", "_es", "_ee", SECONDS_PER_DAY)
-              .join(sets, ep.SET_KEYS, "left"))
+    # Names of columns and fields, map keys and list indexes are the keys of the row written as JSON.
+    typed = F.to_json(F.struct(*[c for c in rows.columns if c not in json_columns]))
+    joined = with_rules_in_force(rows.withColumn("_typed", typed), found.versions, epoch_seconds(time_col), ["_typed", *json_columns])
+    joined, static = masking.with_static_matches(joined.withColumn("rules_json", F.when(F.col("rules").isNotNull(), rl.rules_json(F.col("rules")))),
+                                                 masking.static_keys(rows.schema))
     masker = masking.DocumentMasker("rules", static)
     fields = [f for f in rows.schema.fields if f.name not in keep]
     both = {}
