@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from maskspark.llm import (alignment, bpe, collocations, decontamination, language, neighbours, pii, quality, repeats, secrets,
                            similarity, toxicity)
 from maskspark.llm.spans import list_spans
-from maskspark.llm.text import hex_sha256
+from maskspark.llm.text import bound_batches, hex_sha256
 from maskspark.sources.tables import read_table
 
 
@@ -119,9 +119,10 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", "quality")
-    # The sample has FIT_ROWS small rows at most.
-    sample = F.broadcast(toxicity.bounded_sample(labels, "doc_id", quality.FIT_ROWS))
-    model = quality.train(docs.join(sample, "doc_id"))
+    # Texts are measured before they meet their labels, so that no text is shuffled.
+    bound_batches(spark)
+    measured = docs.select("doc_id", quality.measures_udf(F.coalesce("text", F.lit(""))).alias("measures"))
+    model = quality.train_measured(measured.join(labels, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.ACCEPT_AT).cast("int"))
 

@@ -3,20 +3,22 @@
 A Bradley-Terry model gives every text a strength: the chance that one text is
 preferred to another is ``sigmoid(strength(a) - strength(b))``.  The strength is
 a weighted sum of features, so that a pair is judged by the difference of its
-features alone.  Each pair joins an accepted and a rejected text of a labelled
-sample.
+features alone.  Each pair joins an accepted and a rejected text.  Labelled texts
+are dealt into groups; weights are fitted on the pairs of each group and averaged,
+so that every labelled text counts, however many there are.
 
 The features describe how a text is written, not what it is about: shares of
 kinds of characters, lengths of words and lines, and repetition.  Each measure
 is cut into bins of equal numbers of texts with a weight for each bin, since both too
 little and too much of something can be a fault.
 
-A text is accepted when its strength lies above a quantile of the sample: the
-share of rejected texts there.
+A text is accepted when its strength lies above a quantile of all labelled texts:
+the share of rejected ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from operator import eq
 
 import numpy as np
@@ -26,10 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from maskspark.llm.text import bound_batches
+from maskspark.session import stage
 
 BINS = 16
-# Labelled rows that the weights are fitted on, at most.
-FIT_ROWS = 20_000
+# Labelled texts that one task fits weights on, about; all tasks together take every labelled text.
+GROUP_ROWS = 20_000
+# Ranks of quantiles are off by at most one in so many texts.
+QUANTILE_ACCURACY = 10_000
 # Score of a text whose strength is exactly the quantile.
 ACCEPT_AT = 0.7
 SHORT_WORD = 3
@@ -56,7 +61,7 @@ def measures_of(raw: bytes | None) -> np.ndarray:
 
 
 @F.arrow_udf(ArrayType(DoubleType()))
-def _measures(text: pa.Array) -> pa.Array:
+def measures_udf(text: pa.Array) -> pa.Array:
     return pa.array([measures_of(t) for t in text.cast(pa.binary()).to_pylist()], pa.list_(pa.float64()))
 
 
@@ -99,27 +104,56 @@ def fit_pairs(bins: np.ndarray, good: np.ndarray, n_bins: int, rounds: int = 600
     return weights.reshape(width, n_bins)
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Fit a model on texts labelled 1 (accepted) or 0; ``labelled`` must be a bounded sample.
+def _fit_group(edges: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Function that fits weights on one group of labelled texts; none for a group without pairs."""
+    def fit(group: pa.Table) -> pa.Table:
+        good = np.array(group["good"].to_pylist(), bool)
+        measures = np.array(group["measures"].to_pylist()).reshape(len(good), len(MEASURES))
+        # The order of rows must not decide which texts meet.
+        order = np.lexsort([*measures.T, good])
+        good, measures = good[order], measures[order]
+        found = []
+        if good.any() and not good.all():
+            bins = np.stack([np.searchsorted(e, m, side="right") for e, m in zip(edges, measures.T)], axis=1)
+            found = [fit_pairs(bins, good, BINS).ravel().tolist()]
+        return pa.table({"n": pa.array([len(good)] * len(found), pa.int64()), "weights": pa.array(found, pa.list_(pa.float64()))})
+
+    return fit
+
+
+def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id") -> QualityModel:
+    """Fit a model on all texts labelled 1 (accepted) or 0; see :func:`train_measured`."""
+    bound_batches(labelled.sparkSession)
+    return train_measured(labelled.select(id_col, label_col, measures_udf(F.coalesce(text_col, F.lit(""))).alias("measures")), label_col, id_col)
+
+
+def train_measured(labelled: DataFrame, label_col: str = "quality", id_col: str = "doc_id") -> QualityModel:
+    """Fit a model on all labelled rows of ``measures``.
 
     Rows without a label teach nothing and null texts are empty.  Without texts of
     both labels there is no pair to learn from, and all texts get the same score.
     """
-    bound_batches(labelled.sparkSession)
-    rows = (labelled.where(F.col(label_col).isNotNull())
-            .select((F.col(label_col) > 0).alias("good"), _measures(F.coalesce(F.col(text_col), F.lit(""))).alias("measures")).toArrow())
-    good = np.array(rows["good"].to_pylist(), bool)
-    measures = np.array(rows["measures"].to_pylist()).reshape(len(good), len(MEASURES))
-    # The order of rows must not decide which texts meet.
-    order = np.lexsort([*measures.T, good])
-    good, measures = good[order], measures[order]
-    if good.all() or not good.any():
+    rows = stage(labelled.where(F.col(label_col).isNotNull())
+                 .select(F.xxhash64(id_col).alias("key"), (F.col(label_col) > 0).alias("good"), "measures"), "measures")
+    cuts = [k / BINS for k in range(1, BINS)]
+    total = rows.agg(F.count("*").alias("n"), F.count_if("good").alias("good"), F.array(*[
+        F.percentile_approx(F.get("measures", i), cuts, QUANTILE_ACCURACY) for i in range(len(MEASURES))]).alias("edges")).first()
+    if total.good in (0, total.n):
         return QualityModel(np.zeros((len(MEASURES), 0)), np.zeros((len(MEASURES), 1)), 0.0)
-    edges = np.quantile(measures, np.arange(1, BINS) / BINS, axis=0).T
-    bins = np.stack([np.searchsorted(e, m, side="right") for e, m in zip(edges, measures.T)], axis=1)
-    model = QualityModel(edges, fit_pairs(bins, good, BINS), 0.0)
-    model.accepted_from = float(np.quantile(model.strengths(measures), 1 - good.mean()))
-    return model
+    edges = np.array(total.edges)
+    fitted = (rows.groupBy(F.pmod("key", F.lit(-(-total.n // GROUP_ROWS))).alias("part"))
+              .applyInArrow(_fit_group(edges), "n long, weights array<double>").collect())
+    weights = np.average([f.weights for f in fitted], axis=0, weights=[f.n for f in fitted])
+    model = QualityModel(edges, weights.reshape(len(MEASURES), BINS), 0.0)
+
+    @F.arrow_udf("double")
+    def strength(measures: pa.Array) -> pa.Array:
+        return pa.array(model.strengths(np.array(measures.to_pylist()).reshape(-1, len(MEASURES))))
+
+    strengths = stage(rows.select(strength("measures").alias("strength")), "strengths")
+    below = strengths.agg(F.percentile_approx("strength", 1 - total.good / total.n, QUANTILE_ACCURACY)).first()[0]
+    above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
+    return QualityModel(edges, model.weights, below if above is None else (below + above) / 2)
 
 
 def quality(text: Column, model: QualityModel, spark: SparkSession) -> Column:

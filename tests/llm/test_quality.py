@@ -34,6 +34,17 @@ def test_ranks_texts_it_has_not_seen(spark):
     assert np.mean([g > b for g in good for b in bad]) > 0.98
 
 
+def test_every_labelled_text_counts(spark, monkeypatch):
+    """More labelled texts than one task fits weights on: groups of about 50."""
+    monkeypatch.setattr(quality, "GROUP_ROWS", 50)
+    draw = random.Random(2)
+    rows = [(i, junk(draw) if i % 3 == 0 else prose(draw), int(i % 3 > 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    model = quality.train(table)
+    found = table.select("quality", quality.quality(F.col("text"), model, spark).alias("score")).collect()
+    assert np.mean([(r.score >= quality.ACCEPT_AT) == r.quality for r in found]) > 0.95
+
+
 def test_pair_fit_prefers_the_winning_bin():
     bins = np.array([[0, 1], [0, 0], [1, 1], [1, 0]] * 5)
     weights = quality.fit_pairs(bins, bins[:, 0] == 1, 2)
