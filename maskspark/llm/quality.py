@@ -153,7 +153,7 @@ def train_measured(labelled: DataFrame, label_col: str = "quality", id_col: str
     strengths = stage(rows.select(strength("measures").alias("strength")), "strengths")
     below = strengths.agg(F.percentile_approx("strength", 1 - total.good / total.n, QUANTILE_ACCURACY)).first()[0]
     above = strengths.where(F.col("strength") > below).agg(F.min("strength")).first()[0]
-    return QualityModel(edges, model.weights, below if above is None else (below + above) / 2)
+    return QualityModel(edges, model.weights, below if above is None else below + (above - below) * total.good / total.n)
 
 
 def quality(text: Column, model: QualityModel, spark: SparkSession) -> Column:
