@@ -54,9 +54,9 @@ def literal_rules(spec: list[tuple[str, str, str]], mask_char: str = "X", separa
 
 
 def client_rules_at(store: DataFrame, as_of: int) -> DataFrame:
-    """Resolved rule list per client at ``as_of``: client_id, rules, rules_json."""
+    """Rules per client that can mask something at ``as_of``, in scanning order: client_id, rules, rules_json."""
     active = stage(ins.active_at(store, as_of))
-    resolved = rl.resolve(active, ["client_id"])
+    resolved = rl.resolve(active, ["client_id"], with_shadowed=False)
     return stage(resolved.withColumn("rules_json", rl.rules_json(F.col("rules"))))
 
 

@@ -9,6 +9,7 @@ from maskspark.operators import instructions as ins
 from maskspark.operators import rules as rl
 from maskspark.operators.in_force import document_keys
 from maskspark.plans import replay_jobs
+from maskspark.plans.masking_jobs import client_rules_at
 
 T0 = 1772582400  # 2026-03-04 00:00:00 UTC
 STEP = 40_000  # Seconds between requests, so that they lie in several days.
@@ -54,6 +55,17 @@ def test_requests_get_only_the_rules_that_concern_them(spark):
             assert rows[n].out_headers == {"q": "1", **want.inject}
 
 
+def test_profiles_are_masked_by_one_rule_per_matcher(spark):
+    store, _, body = _tables(spark, 300, 12)
+    rules = client_rules_at(store, T0 + 6 * STEP).first()
+    whole = rl.resolve(ins.active_at(store, T0 + 6 * STEP), ["client_id"]).select("rules", rl.rules_json(F.col("rules")).alias("rules_json")).first()
+    # Four keys and three patterns.
+    assert len(rules.rules) == 7 < len(whole.rules)
+    by_short, by_whole = (mask_document(body, RuleSet(json.loads(r.rules_json))) for r in (rules, whole))
+    assert by_short[:3] == by_whole[:3]
+    assert [rules.rules[i].rule_id for i in by_short[3]] == [whole.rules[i].rule_id for i in by_whole[3]]
+
+
 def test_keys_at_any_depth():
     assert document_keys('{"a": [{"b": null}, 2], "c": {}}') == {"a", "0", "1", "b", "c"}
     assert document_keys("[" * 100_000) == document_keys("3") == document_keys(None) == set()
