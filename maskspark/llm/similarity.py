@@ -202,7 +202,17 @@ def _clusters(own: DataFrame, depth: int) -> DataFrame:
         tree, F.substring("labels", tree * (DEPTH * size) + 1, F.lit(depth * size))))
     nodes = own.select("text_id", F.explode(prefixes).alias("prefix"))
     shared = nodes.groupBy("prefix").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
-    return components(nodes.join(shared, "prefix").select("text_id", "low").distinct(), "text_id", "low")
+    return components(_star_edges(nodes.join(shared, "prefix").select("text_id", "low")), "text_id", "low")
+
+
+def _star_edges(meetings: DataFrame) -> DataFrame:
+    """Edges ``text_id``, ``low`` that connect the same texts as ``meetings`` does, with few for each text.
+
+    A text that meets a different ``low`` in every tree is tied to the smallest of them alone.  So are the
+    others, once for all texts that share them.
+    """
+    own = meetings.groupBy("text_id").agg(F.collect_set("low").alias("lows")).withColumn("low", F.array_min("lows"))
+    return own.select(F.explode(F.array_union(F.array("text_id"), "lows")).alias("text_id"), "low").distinct()
 
 
 def _links(texts: DataFrame, own: DataFrame, clusters: DataFrame, similarity: float, depths: range,
