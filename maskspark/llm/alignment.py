@@ -40,8 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskspark.llm.bpe import SPLIT_PATTERN
-from maskspark.llm.text import bound_batches
-from maskspark.session import stage
+from maskspark.session import bound_batches, stage
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"

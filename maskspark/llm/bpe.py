@@ -21,7 +21,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskspark.llm.text import bound_batches
+from maskspark.session import bound_batches
+
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Pre-tokens of the rank files: contractions, words, numbers, other marks and white space.

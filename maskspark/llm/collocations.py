@@ -35,8 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from maskspark.llm.text import bound_batches
-from maskspark.session import stage
+from maskspark.session import bound_batches, stage
 
 MIN_COUNT = 100
 MAX_WORDS = 5

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maskspark.llm.text import bound_batches, free_name, words_of
-from maskspark.session import stage
+from maskspark.llm.text import free_name, words_of
+from maskspark.session import bound_batches, stage
 
 WINDOW = 10
 # Bytes of distinct item text that one broadcast block holds.

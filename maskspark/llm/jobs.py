@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from maskspark.llm import (alignment, bpe, collocations, decontamination, language, neighbours, pii, quality, repeats, secrets,
                            similarity, toxicity)
 from maskspark.llm.spans import list_spans
-from maskspark.llm.text import bound_batches, hex_sha256
+from maskspark.llm.text import hex_sha256
 from maskspark.sources.tables import read_table
+from maskspark.session import bound_batches
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

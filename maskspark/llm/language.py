@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskspark.llm.text import bound_batches
+from maskspark.session import bound_batches
+
 
 WINDOW = 64
 HIDDEN = 8

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maskspark.llm.text import bound_batches
-from maskspark.session import stage
+from maskspark.session import bound_batches, stage
 
 # Vectors that the centroids are fitted on, at most, and those of them that measure the recall.
 FIT_ROWS = 20_000

@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from maskspark.llm.text import bound_batches
-from maskspark.session import stage
+from maskspark.session import bound_batches, stage
 
 BINS = 16
 # Labelled texts that one task fits weights on, about; all tasks together take every labelled text.

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskspark.llm.suffix_sort import suffix_array
-from maskspark.llm.text import bound_batches
-from maskspark.session import stage
+from maskspark.session import bound_batches, stage
 
 LENGTH = 200
 ANCHOR = 110

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maskspark.llm.components import components
-from maskspark.llm.text import bound_batches, words_of
-from maskspark.session import stage
+from maskspark.llm.text import words_of
+from maskspark.session import bound_batches, stage
 
 WORDS = 5
 SIMILARITY = 0.8

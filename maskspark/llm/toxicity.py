@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from maskspark.llm.text import bound_batches, words_of
-from maskspark.session import stage
+from maskspark.llm.text import words_of
+from maskspark.session import bound_batches, stage
 
 STEM = 4
 MIN_TEXTS = 5
