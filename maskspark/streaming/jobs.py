@@ -3,7 +3,7 @@
 Decisions that depend on other rows are kept in keyed state, so that a
 micro-batch only touches the keys it carries:
 
-* replay decisions per (client, nonce) (:mod:`maskspark.streaming.nonce_state`);
+* replay decisions per client and nonce (:mod:`maskspark.streaming.nonce_state`);
 * breaker windows per client (:mod:`maskspark.streaming.breaker_state`).
 
 Both follow event time, not arrival: state keeps the rows the watermark has

@@ -1,13 +1,13 @@
-"""Replay decisions over a message stream with keyed state per (client, nonce).
+"""Replay decisions over a message stream with keyed state.
 
 The rule is the batch one (:func:`maskspark.operators.verify.nonce_decisions`):
-uses of a pair are taken in order of (received_at, delivery_id, pos) and a use
-is accepted when the last accepted use lies 300 s or more before it (whole
-seconds); rejected uses do not extend the window.
+uses of a pair of client and nonce are taken in order of (received_at,
+delivery_id, pos) and a use is accepted when the last accepted use lies 300 s
+or more before it (whole seconds); rejected uses do not extend the window.
 
 The stream may deliver uses out of order, so a later micro-batch can hold a
-use that sorts before uses already decided and change their decisions.  The
-state of a pair therefore keeps the uses that can still be affected:
+use that sorts before uses already decided and change their decisions.  For
+each pair the state therefore keeps the uses that can still be affected:
 
 * ``carry``: the last accepted second among uses already folded away;
 * the uses at or after the watermark (second, delivery id, position) with
@@ -17,8 +17,12 @@ Each batch merges the new uses, refolds the kept ones from ``carry`` and
 emits every use whose decision is new or changed; a consumer keeps the last
 emitted decision per unit.  Uses older than the watermark are folded into
 ``carry``.  Once the watermark passes the last accepted second plus 300 s no
-later use can be rejected by the pair's history, and a timer drops the state:
-state lives 300 s of event time after the last accept.
+later use can be rejected by the pair's history, and a timer drops the pair:
+it is kept for 300 s of event time after its last accept.
+
+Most nonces are used once, and starting a group costs far more than deciding
+one.  Pairs are therefore dealt by hash to a fixed number of groups, each with
+one state row for all its pairs.
 
 A use may also arrive after the watermark has passed its time.  The engine
 does not hand it to the state, so it gets no decision; :func:`latest_decisions`
@@ -30,7 +34,9 @@ arrival order and batch split.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,8 +48,19 @@ from maskspark.operators.verify import NONCE_TTL_SECONDS, nonce_decisions
 from maskspark.session import stage
 
 DECISION_SCHEMA = "delivery_id long, pos int, client_id string, nonce string, accepted boolean, received_us long"
-STATE_SCHEMA = ("carry long, us array<long>, secs array<long>, dids array<long>, poss array<int>, "
-                "acc array<boolean>")
+# One item per pair, then one per kept use in the order of the pairs.
+STATE_SCHEMA = ("clients array<string>, nonces array<string>, carries array<long>, n_uses array<int>, "
+                "us array<long>, secs array<long>, dids array<long>, poss array<int>, acc array<boolean>")
+# Groups that the pairs are dealt to. A stream's checkpoint is tied to this number.
+STATE_GROUPS = 1024
+
+
+class _Pair(NamedTuple):
+    """What is kept of one pair: the last second folded away, and later uses with their decisions."""
+
+    carry: int | None = None
+    uses: list[tuple] = []
+    accepted: list[bool] = []
 
 
 def fold(carry: int | None, uses: list[tuple], ttl: int = NONCE_TTL_SECONDS) -> tuple[list[bool], int | None]:
@@ -58,45 +75,59 @@ def fold(carry: int | None, uses: list[tuple], ttl: int = NONCE_TTL_SECONDS) ->
     return out, last
 
 
+def _pairs_of(value: tuple) -> dict[tuple, _Pair]:
+    """Pairs by (client, nonce) from a state row."""
+    clients, nonces, carries, n_uses, us, secs, dids, poss, acc = value
+    uses, pairs, at = list(zip(us, secs, dids, poss)), {}, 0
+    for client_id, nonce, carry, n in zip(clients, nonces, carries, n_uses):
+        pairs[client_id, nonce] = _Pair(carry, uses[at:at + n], list(acc[at:at + n]))
+        at += n
+    return pairs
+
+
+def _state_row(pairs: dict[tuple, _Pair]) -> tuple:
+    uses = [use for pair in pairs.values() for use in pair.uses]
+    return ([client_id for client_id, _ in pairs], [nonce for _, nonce in pairs], [pair.carry for pair in pairs.values()],
+            [len(pair.uses) for pair in pairs.values()], *[[use[i] for use in uses] for i in range(4)],
+            [ok for pair in pairs.values() for ok in pair.accepted])
+
+
 def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    client_id, nonce = key
-    if state.exists:
-        carry, us, secs, dids, poss, acc = state.get
-        kept = list(zip(us, secs, dids, poss))
-        before = {(d, p): a for d, p, a in zip(dids, poss, acc)}
-    else:
-        carry, kept, before = None, [], {}
-    new = []
+    pairs = _pairs_of(state.get) if state.exists else {}
+    new = defaultdict(set)
     if not state.hasTimedOut:
         for pdf in batches:
-            new.extend(zip(pdf["us"].tolist(), pdf["sec"].tolist(), pdf["delivery_id"].tolist(),
-                           pdf["pos"].tolist()))
-    uses = sorted(set(kept) | set(new))
-    decisions, _ = fold(carry, uses)
-    changed = [(d, p, a, us) for (us, _, d, p), a in zip(uses, decisions) if before.get((d, p)) != a]
+            for client_id, nonce, *use in zip(*[pdf[c].tolist() for c in ("client_id", "nonce", "us", "sec", "delivery_id", "pos")]):
+                new[client_id, nonce].add(tuple(use))
+    changed = []
+    for (client_id, nonce), added in new.items():
+        pair = pairs.get((client_id, nonce), _Pair())
+        before = dict(zip(pair.uses, pair.accepted))
+        uses = sorted(added.union(pair.uses))
+        decisions, _ = fold(pair.carry, uses)
+        changed += [(use[2], use[3], client_id, nonce, ok, use[0]) for use, ok in zip(uses, decisions) if before.get(use) != ok]
+        pairs[client_id, nonce] = _Pair(pair.carry, uses, decisions)
 
     # Fold away the uses the watermark has passed; keep the rest with their decisions.
     watermark_ms = state.getCurrentWatermarkMs()
-    watermark_sec = watermark_ms // 1000
-    cut = 0
-    while cut < len(uses) and uses[cut][1] < watermark_sec:
-        cut += 1
-    _, carry = fold(carry, uses[:cut])
-    rest, rest_acc = uses[cut:], decisions[cut:]
-    accepts = [u[1] for u, a in zip(rest, rest_acc) if a] + ([carry] if carry is not None else [])
-    expired = not rest and (not accepts or (max(accepts) + NONCE_TTL_SECONDS) * 1000 <= watermark_ms)
-    if expired:
-        state.remove()
-    else:
-        state.update((carry, [u[0] for u in rest], [u[1] for u in rest], [u[2] for u in rest],
-                      [u[3] for u in rest], rest_acc))
+    kept, expiries = {}, []
+    for name, (carry, uses, decisions) in pairs.items():
+        cut = 0
+        while cut < len(uses) and uses[cut][1] < watermark_ms // 1000:
+            cut += 1
+        _, carry = fold(carry, uses[:cut])
+        accepts = [use[1] for use, ok in zip(uses[cut:], decisions[cut:]) if ok] + ([carry] if carry is not None else [])
         expiry_ms = (max(accepts) + NONCE_TTL_SECONDS) * 1000
-        state.setTimeoutTimestamp(max(expiry_ms, watermark_ms + 1))
+        if cut < len(uses) or expiry_ms > watermark_ms:
+            kept[name] = _Pair(carry, uses[cut:], decisions[cut:])
+            expiries.append(expiry_ms)
+    if kept:
+        state.update(_state_row(kept))
+        state.setTimeoutTimestamp(max(min(expiries), watermark_ms + 1))
+    elif state.exists:
+        state.remove()
     if changed:
-        yield pd.DataFrame({"delivery_id": [c[0] for c in changed], "pos": [c[1] for c in changed],
-                            "client_id": client_id, "nonce": nonce,
-                            "accepted": [c[2] for c in changed],
-                            "received_us": [c[3] for c in changed]})
+        yield pd.DataFrame(changed, columns=["delivery_id", "pos", "client_id", "nonce", "accepted", "received_us"])
 
 
 def stateful_nonce_decisions(uses: DataFrame, max_delay: str = "1 day") -> DataFrame:
@@ -106,9 +137,10 @@ def stateful_nonce_decisions(uses: DataFrame, max_delay: str = "1 day") -> DataF
     newest one get no decision here.
     """
     prepared = (uses.select("delivery_id", "pos", "client_id", "nonce", "received_at",
-                            F.unix_micros("received_at").alias("us"), epoch_seconds("received_at").alias("sec"))
+                            F.unix_micros("received_at").alias("us"), epoch_seconds("received_at").alias("sec"),
+                            F.pmod(F.xxhash64("client_id", "nonce"), F.lit(STATE_GROUPS)).alias("_group"))
                 .withWatermark("received_at", max_delay))
-    return (prepared.groupBy("client_id", "nonce")
+    return (prepared.groupBy("_group")
             .applyInPandasWithState(_step, DECISION_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from maskspark.plans import breaker_jobs, ingest_jobs, instruction_jobs
 from maskspark.streaming import jobs as sj
+from maskspark.streaming import nonce_state
 
 PARTS = 4
 
@@ -163,3 +164,23 @@ def test_streams_with_default_delay_equal_batch_when_newest_files_come_first(spa
     same(sj.quarantine_table(spark, work), spark.read.parquet(str(tmp_path / "batch-quarantine")))
     same(instruction_jobs.read_store(spark, f"{work}/store"), instruction_jobs.read_store(spark, str(tmp_path / "batch-store")))
     same(spark.read.parquet(f"{work}/audit"), spark.read.parquet(str(tmp_path / "batch-audit")))
+
+
+def test_nonce_state_holds_many_pairs_in_few_groups(spark, tmp_path):
+    """Each nonce is used at 0, 100 and 400 s; the second use comes in a later batch than the third."""
+    uses = spark.range(9000).select(
+        F.col("id").alias("delivery_id"), F.lit(0).alias("pos"), F.lit("a").alias("client_id"),
+        F.concat(F.lit("n"), F.floor(F.col("id") / 3)).alias("nonce"),
+        F.timestamp_seconds(F.lit(1_772_409_600) + F.element_at(F.array(*map(F.lit, (0, 100, 400))), (F.col("id") % 3 + 1).cast("int"))).alias("received_at"))
+    folder = str(tmp_path / "uses")
+    progress = []
+    for batch in ("delivery_id % 3 != 1", "delivery_id % 3 = 1"):
+        uses.where(batch).coalesce(1).write.mode("append").parquet(folder)
+        decisions = nonce_state.stateful_nonce_decisions(spark.readStream.schema(uses.schema).parquet(folder))
+        query = (decisions.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+                 .trigger(availableNow=True).start(str(tmp_path / "decisions")))
+        query.awaitTermination()
+        progress += query.recentProgress
+    rows = {(r.delivery_id, r.accepted) for r in spark.read.parquet(str(tmp_path / "decisions")).collect()}
+    assert rows == {(n, n % 3 != 1) for n in range(9000)}
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in progress) <= nonce_state.STATE_GROUPS
