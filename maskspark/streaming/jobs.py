@@ -352,7 +352,10 @@ def stream_request_replay(spark: SparkSession, base_dir: str, work_dir: str | No
     responses, telemetry = f"{work_dir}/responses", f"{work_dir}/telemetry"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        d = stage(replay_jobs.decide(batch, epochs, windows).withColumn("_batch", F.lit(batch_id).cast("long")))
+        # Stage only what the two outputs read, not the rules that each row met.
+        d = stage(replay_jobs.decide(batch, epochs, windows).select(
+            "request_id", "ts", "method", "path", "latency_ms", "outcome", "response_status", "out_headers", "out_body",
+            "telemetry", "primary_type", F.lit(batch_id).cast("long").alias("_batch")), "replay")
         out = d.select("request_id", "outcome", "response_status", F.col("out_headers").alias("headers"),
                        F.col("out_body").alias("body"), "telemetry", "_batch")
         _overwrite_partitions(out, responses, ["_batch"])

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from maskspark.plans import breaker_jobs, ingest_jobs, instruction_jobs
+from maskspark.session import stage
 from maskspark.streaming import jobs as sj
 from maskspark.streaming import nonce_state
 
@@ -184,3 +185,11 @@ def test_nonce_state_holds_many_pairs_in_few_groups(spark, tmp_path):
     rows = {(r.delivery_id, r.accepted) for r in spark.read.parquet(str(tmp_path / "decisions")).collect()}
     assert rows == {(n, n % 3 != 1) for n in range(9000)}
     assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in progress) <= nonce_state.STATE_GROUPS
+
+
+def test_streamed_replay_stages_no_rules(spark, data_root, monkeypatch):
+    staged = []
+    monkeypatch.setattr(sj, "stage", lambda df, *name: staged.append(df.columns) or stage(df, *name))
+    sj.stream_request_replay(spark, os.path.join(data_root, "sf0.001"))
+    (replayed,) = [columns for columns in staged if "request_id" in columns]
+    assert not {"rules", "rules_json", "routes", "inject", "body", "headers"} & set(replayed)
