@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskspark.functions.timecols import utc_day
-from maskspark.plans.replay_jobs import replay_frame, telemetry_type
+from maskspark.plans.replay_jobs import judged_frame, telemetry_type
 from maskspark.session import output_root
 
 TARGET_MS = 1.0
@@ -47,7 +47,7 @@ def rule_latency_report(spark: SparkSession, base_dir: str, output_dir: str | No
     Covers the requests that give a telemetry row.  The sketches are written to
     ``{output_dir}/latency_sketches`` (a new folder per run when not given).
     """
-    processed = replay_frame(spark, base_dir).where("telemetry").select("client_id", "ts", telemetry_type().alias("instruction_type"), "latency_ms")
+    processed = judged_frame(spark, base_dir).where("telemetry").select("client_id", "ts", telemetry_type().alias("instruction_type"), "latency_ms")
     path = f"{output_root(spark, 'latency', output_dir)}/latency_sketches"
     latency_sketches(processed).write.mode("overwrite").parquet(path)
     return merged_latency(spark.read.parquet(path), ["client_id", "day", "instruction_type"])

@@ -70,8 +70,8 @@ def primary_type(has_mask: Column, has_headers: Column) -> Column:
             .otherwise(F.lit("pii_mask")))
 
 
-def decide(requests: DataFrame, epochs: ep.RuleEpochs, windows: DataFrame | None) -> DataFrame:
-    """Per request row: outcome, block, headers, masked body and bookkeeping columns."""
+def judge(requests: DataFrame, epochs: ep.RuleEpochs, windows: DataFrame | None) -> DataFrame:
+    """Per request row: outcome, block and bookkeeping columns. Needs neither headers nor body."""
     req = breaker.gate(requests, windows) if windows is not None else requests.withColumn("bypassed", F.lit(False))
     req = with_epoch(req, epochs)
     route = F.when(F.col("_active"), rl.first_route(F.col("routes"), F.col("method"), F.col("path")))
@@ -80,31 +80,54 @@ def decide(requests: DataFrame, epochs: ep.RuleEpochs, windows: DataFrame | None
                .when(~F.col("_active"), F.lit("pass"))
                .when(F.col("_route").isNotNull(), F.lit("blocked"))
                .otherwise(F.lit("applied")))
-    req = req.withColumn("outcome", outcome)
-    applied = F.col("outcome") == "applied"
-    need_mask = applied & maskable(F.col("content_type")) & F.col("rules").isNotNull()
-    masked = mask_json_udf(F.when(need_mask, F.col("body")), F.when(need_mask, F.col("rules_json")))
-    req = req.withColumn("_m", F.when(need_mask, masked))
-    body = F.when(need_mask & F.col("_m.masked"), F.col("_m.text")).otherwise(F.col("body"))
-    headers = F.when(applied, rl.apply_headers(F.col("headers"), F.col("inject"))).otherwise(F.col("headers"))
     status = F.when(F.col("outcome") == "blocked",
                     F.coalesce(F.col("_route.response_status"), F.lit(DEFAULT_BLOCK_STATUS)))
-    return (req.withColumn("response_status", status.cast("int"))
-            .withColumn("out_headers", headers)
-            .withColumn("out_body", body)
-            .withColumn("mask_failed", F.coalesce(need_mask & F.col("_m.failed"), F.lit(False)))
+    return (req.withColumn("outcome", outcome)
+            .withColumn("response_status", status.cast("int"))
             .withColumn("telemetry", F.col("outcome").isin("blocked", "applied"))
             .withColumn("block_instruction_id", F.col("_route.instruction_id"))
             .withColumn("primary_type", primary_type(F.col("_has_mask"), F.col("_has_headers"))))
 
 
-def replay_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True) -> DataFrame:
+def response_headers_of() -> Column:
+    """Headers of a judged row's response."""
+    return F.when(F.col("outcome") == "applied", rl.apply_headers(F.col("headers"), F.col("inject"))).otherwise(F.col("headers"))
+
+
+def decide(requests: DataFrame, epochs: ep.RuleEpochs, windows: DataFrame | None) -> DataFrame:
+    """Per request row: outcome, block, headers, masked body and bookkeeping columns."""
+    req = judge(requests, epochs, windows)
+    need_mask = (F.col("outcome") == "applied") & maskable(F.col("content_type")) & F.col("rules").isNotNull()
+    masked = mask_json_udf(F.when(need_mask, F.col("body")), F.when(need_mask, F.col("rules_json")))
+    req = req.withColumn("_m", F.when(need_mask, masked))
+    body = F.when(need_mask & F.col("_m.masked"), F.col("_m.text")).otherwise(F.col("body"))
+    return (req.withColumn("out_headers", response_headers_of())
+            .withColumn("out_body", body)
+            .withColumn("mask_failed", F.coalesce(need_mask & F.col("_m.failed"), F.lit(False))))
+
+
+def _replay_inputs(spark: SparkSession, base_dir: str, with_breaker: bool) -> tuple[DataFrame, ep.RuleEpochs, DataFrame | None]:
     store = read_table(spark, base_dir, "instruction_store")
     windows = None
     if with_breaker:
         windows = stage(breaker.open_windows(read_table(spark, base_dir, "breaker_events"), with_resets=True))
     requests = read_table(spark, base_dir, "requests")
-    return decide(requests, replay_epochs(store, requests), windows)
+    return requests, replay_epochs(store, requests), windows
+
+
+def replay_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True) -> DataFrame:
+    return decide(*_replay_inputs(spark, base_dir, with_breaker))
+
+
+def judged_frame(spark: SparkSession, base_dir: str, with_breaker: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
+    """The replay's decisions for jobs that return no bodies.
+
+    The requests are sorted together with the rules, and Spark cannot tell which
+    columns that step needs.  Bodies, the bulk of the log, are left out here;
+    ``also`` names further columns to keep.
+    """
+    requests, epochs, windows = _replay_inputs(spark, base_dir, with_breaker)
+    return judge(requests.select("request_id", "client_id", "ts", "method", "path", "latency_ms", *also), epochs, windows)
 
 
 def request_replay(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,7 +158,7 @@ def write_replay(spark: SparkSession, base_dir: str, responses_path: str, teleme
 
 def request_block_phase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request phase alone: bypass, pass or blocked (applied rows count as pass)."""
-    d = replay_frame(spark, base_dir)
+    d = judged_frame(spark, base_dir)
     return d.select("request_id",
                     F.when(F.col("outcome") == "applied", F.lit("pass")).otherwise(F.col("outcome")).alias("outcome"),
                     "response_status")
@@ -213,25 +236,22 @@ def route_block_effect(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided")))
 
 
-def _phase_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = replay_frame(spark, base_dir, with_breaker=False)
-    return d.where(F.col("outcome") == "applied")
-
-
 def response_apply_phase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Response phase alone (breaker ignored): headers and bodies of unblocked responses."""
-    return _phase_frame(spark, base_dir).select("request_id", F.col("out_headers").alias("headers"),
-                                                F.col("out_body").alias("body"))
+    applied = replay_frame(spark, base_dir, with_breaker=False).where(F.col("outcome") == "applied")
+    return applied.select("request_id", F.col("out_headers").alias("headers"), F.col("out_body").alias("body"))
 
 
 def response_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged injected headers set over the request headers, names compared ignoring case."""
-    return _phase_frame(spark, base_dir).select("request_id", F.col("out_headers").alias("headers"))
+    applied = judged_frame(spark, base_dir, with_breaker=False, also=("headers",)).where(F.col("outcome") == "applied")
+    return applied.select("request_id", response_headers_of().alias("headers"))
 
 
 def primary_instruction_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Instruction type recorded for requests that had rules in force and were not blocked."""
-    return _phase_frame(spark, base_dir).select("request_id", F.col("primary_type").alias("type"))
+    applied = judged_frame(spark, base_dir, with_breaker=False).where(F.col("outcome") == "applied")
+    return applied.select("request_id", F.col("primary_type").alias("type"))
 
 
 # Reference SQL (DuckDB dialect) of the content-type gate.
@@ -274,7 +294,7 @@ def telemetry_rows(spark: SparkSession, base_dir: str, output_dir: str | None =
     The table is ``{output_dir}/telemetry`` (a new folder per run when not
     given); the rows of this run are returned.
     """
-    rows = stage(telemetry_of(replay_frame(spark, base_dir)), "telemetry")
+    rows = stage(telemetry_of(judged_frame(spark, base_dir)), "telemetry")
     rows.write.mode("append").parquet(f"{output_root(spark, 'telemetry', output_dir)}/telemetry")
     return rows
 
@@ -292,7 +312,7 @@ def fail_open_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blocked_route_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replayed requests per client, route and outcome, with first and last time."""
-    d = replay_frame(spark, base_dir)
+    d = judged_frame(spark, base_dir)
     return (d.groupBy("client_id", telemetry_route(F.col("path")).alias("route"), "outcome")
             .agg(F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 

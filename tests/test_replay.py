@@ -150,3 +150,9 @@ def test_epochs_equal_a_look_at_each_second(spark):
         merged = rl.header_map(ins.active_at(store, T0 + t), ["client_id"]).collect()
         want = {r.client_id: r.inject for r in merged}
         assert [out[2 * t + i].out_headers for i in (0, 1)] == [want.get(c, {}) for c in "AB"], t
+
+
+def test_jobs_without_bodies_do_not_read_them(spark, data_root):
+    for job in (replay_jobs.blocked_route_summary, replay_jobs.request_block_phase, replay_jobs.response_headers):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "request_id" in plan and "body" not in plan
