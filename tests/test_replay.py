@@ -152,7 +152,12 @@ def test_epochs_equal_a_look_at_each_second(spark):
         assert [out[2 * t + i].out_headers for i in (0, 1)] == [want.get(c, {}) for c in "AB"], t
 
 
-def test_jobs_without_bodies_do_not_read_them(spark, data_root):
+def test_jobs_without_bodies_do_not_read_them(spark, tmp_path):
+    store, requests = build(spark, [("a", "i1", ts(T0), stored("i1", 1, T0, T0 + 60))],
+                            [(1, ts(T0 + 5), "a", "GET", "/x", "application/json", "{}", {}, 0.5)])
+    events = spark.createDataFrame([(1, "a", ts(T0), "trip", None)], "event_id long, client_id string, ts timestamp, kind string, reason string")
+    for name, rows in (("instruction_store", store), ("requests", requests), ("breaker_events", events)):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (replay_jobs.blocked_route_summary, replay_jobs.request_block_phase, replay_jobs.response_headers):
-        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
         assert "request_id" in plan and "body" not in plan

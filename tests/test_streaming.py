@@ -187,9 +187,18 @@ def test_nonce_state_holds_many_pairs_in_few_groups(spark, tmp_path):
     assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in progress) <= nonce_state.STATE_GROUPS
 
 
-def test_streamed_replay_stages_no_rules(spark, data_root, monkeypatch):
+def test_streamed_replay_stages_no_rules(spark, tmp_path, monkeypatch):
+    at = F.timestamp_seconds(F.lit(1_772_409_600))
+    one = spark.range(1).select(F.lit("a").alias("client_id"), at.alias("ts"))
+    tables = {
+        "requests": one.selectExpr("1L AS request_id", "*", "'GET' AS method", "'/x' AS path", "'application/json' AS content_type",
+                                   "'{}' AS body", "map('a', 'b') AS headers", "0.5D AS latency_ms"),
+        "instruction_store": one.selectExpr("'instruction:a:i' AS store_key", "client_id", "'i' AS instruction_id", "ts AS written_at", "'{}' AS value"),
+        "breaker_events": one.selectExpr("1L AS event_id", "*", "'reset' AS kind", "'' AS reason")}
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     staged = []
     monkeypatch.setattr(sj, "stage", lambda df, *name: staged.append(df.columns) or stage(df, *name))
-    sj.stream_request_replay(spark, os.path.join(data_root, "sf0.001"))
+    assert sj.stream_request_replay(spark, str(tmp_path)).count() == 1
     (replayed,) = [columns for columns in staged if "request_id" in columns]
     assert not {"rules", "rules_json", "routes", "inject", "body", "headers"} & set(replayed)
