@@ -11,7 +11,9 @@ partitioning:
    them, so the union of the reports misses nothing.  What shards without a
    report can hold at most is known too, which rules out most of the phrases
    that reach the share of a single shard by chance.
-3. All tasks count the phrases that are left exactly.
+3. All tasks count the phrases that are left exactly.  There are as many tasks as
+   cores, and each adds up what it has counted before it reports, so that the
+   reports do not grow with the number of files as well as with that of phrases.
 
 Step 2 runs once for pairs of words and once for longer phrases, which must consist
 of such pairs.  In a very large corpus a shard's share is a single occurrence;
@@ -43,6 +45,8 @@ TOP = 2_000
 NO_LANGUAGE = "und"
 # Words of a shard: what a task mines at a time.
 SHARD_WORDS = 1 << 22
+# Different phrases whose counts a task adds up before it reports them.
+HELD_PHRASES = 1 << 21
 # Bits of the filter per phrase, and in all at most.
 BITS_PER_PHRASE = 16
 MAX_BITS = 1 << 28
@@ -147,7 +151,7 @@ class Shard:
             number[places] = np.repeat(np.where(kept, np.cumsum(kept) - 1, -1), counts)
 
 
-def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def shards_of(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[Shard]:
     """Shards of a bounded number of words from rows of lang, total and text."""
     numbers, ids, totals, held = defaultdict(WordNumbers), defaultdict(list), {}, 0
 
@@ -164,7 +168,7 @@ def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
             words = words_and_breaks(mine)
             ids[lang] += [np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)), np.zeros(1, np.int32)]
             held += len(words)
-        if held >= SHARD_WORDS:
+        if held >= most_words:
             yield from full()
             numbers, ids, held = defaultdict(WordNumbers), defaultdict(list), 0
     yield from full()
@@ -177,7 +181,7 @@ def _reported(lang: str, hashed: np.ndarray | None, counts: np.ndarray) -> pa.Re
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word, and of all words of each language."""
-    for shard in shards_of(batches):
+    for shard in shards_of(batches, SHARD_WORDS):
         yield _reported(shard.lang, None, np.array([np.count_nonzero(shard.ids)]))
         for _, _, hashed, counts in shard.phrases(1, lambda length, counts, hashed: counts > 0):
             yield _reported(shard.lang, hashed, counts)
@@ -190,7 +194,7 @@ def _mine(known, known_words: int, longest: int, min_count: int):
     report can hold; for the language it holds that most.
     """
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards_of(batches):
+        for shard in shards_of(batches, SHARD_WORDS):
             share = max(1, -(-min_count * np.count_nonzero(shard.ids) // max(shard.total, 1)))
 
             def keep(length: int, counts: np.ndarray, hashed: np.ndarray, share=share) -> np.ndarray:
@@ -203,15 +207,28 @@ def _mine(known, known_words: int, longest: int, min_count: int):
     return mine
 
 
-def _count(listed, longest: int):
-    """Task that counts the phrases of its shards that ``listed`` holds."""
+def _summed(counts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Counts with one row for each phrase."""
+    keys = ["lang", "n_words", "phrase"]
+    summed = pa.Table.from_batches(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    return summed.select([*keys, "n_sum"]).rename_columns([*keys, "n"]).to_batches()
+
+
+def _count(listed, longest: int, shard_words: int):
+    """Task that counts the phrases of its texts that ``listed`` holds."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards_of(batches):
+        held: list[pa.RecordBatch] = []
+        for shard in shards_of(batches, shard_words):
             for length, first, _, counts in shard.phrases(longest, lambda length, counts, hashed: listed.value.holds(hashed)):
                 phrases = [b" ".join([shard.spelled[i] for i in row]) for row in shard.ids[first[:, None] + np.arange(length)].tolist()]
-                yield pa.RecordBatch.from_arrays(
+                held.append(pa.RecordBatch.from_arrays(
                     [pa.array([shard.lang] * len(first), pa.string()), pa.array(np.full(len(first), length, np.int32)),
-                     pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)], ["lang", "n_words", "phrase", "n"])
+                     pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)], ["lang", "n_words", "phrase", "n"]))
+            held = _summed(held) if held else held
+            if sum(map(len, held)) >= HELD_PHRASES:
+                yield from held
+                held = []
+        yield from held
     return count
 
 
@@ -242,7 +259,8 @@ def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
             proposed = reports.where("hash is not null").join(unreported, "lang").where(F.col("n") + F.col("most") >= min_count)
             found = found.unionByName(proposed.select("hash"))
     listed = spark.sparkContext.broadcast(build_filter(found))
-    counted = (texts.mapInArrow(_count(listed, max_words), COUNTED).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
+    # Shards half as large as those that are mined leave room for the counts of a whole task.
+    counted = (texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_count(listed, max_words, SHARD_WORDS // 2), COUNTED).groupBy("lang", "n_words", "phrase").agg(F.sum("n").alias("n"))
                .where(F.col("n") >= min_count))
     return stage(counted, "phrases"), totals
 

@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from maskspark.llm import collocations
@@ -74,3 +76,12 @@ def test_filter_holds_what_was_put_in(spark):
     built = collocations.build_filter(table)
     assert isinstance(built, PhraseFilter) and built.holds(hashes[:1_000].view(np.uint64)).all()
     assert built.holds(hashes[1_000:].view(np.uint64)).mean() < 0.1
+
+
+def test_a_task_reports_each_phrase_once():
+    batch = pa.RecordBatch.from_pylist([{"lang": lang, "total": 99, "text": b"one two three"} for lang in ("en", "de", "en")])
+    everything = SimpleNamespace(value=SimpleNamespace(holds=lambda hashes: np.ones(len(hashes), bool)))
+    count = collocations._count(everything, 2, shard_words=5)
+    reported = [tuple(row.values()) for found in count(iter([batch] * 4)) for row in found.to_pylist()]
+    phrases = [(1, "one"), (1, "two"), (1, "three"), (2, "one two"), (2, "two three")]
+    assert sorted(reported) == sorted((lang, size, phrase, n) for lang, n in (("en", 8), ("de", 4)) for size, phrase in phrases)
